@@ -1,0 +1,43 @@
+WITH rules AS (
+  SELECT r.rule_pos, s.i - 1 AS pattern_pos, r.user_agents[s.i] AS pattern,
+         coalesce(r.app, 'Unknown') AS app, coalesce(r.device, 'Unknown') AS device,
+         coalesce(r.os, 'Unknown') AS os, coalesce(r.bot, false) AS bot
+  FROM ua_rules r, (SELECT unnest(range(1, 1000)) AS i) s
+  WHERE s.i <= len(r.user_agents) AND r.user_agents[s.i] IS NOT NULL
+),
+ev AS (
+  SELECT encoded_ip, coalesce(user_agent, '') AS user_agent, http_method, episode_id,
+         byte_range_start, byte_range_end,
+         timezone('UTC', try_cast(timestamp AS TIMESTAMPTZ)) AS ts
+  FROM prepared_events
+),
+agents AS (SELECT DISTINCT user_agent FROM ev),
+firsts AS (
+  SELECT a.user_agent, arg_min(struct_pack(app := r.app, device := r.device, os := r.os, bot := r.bot),
+                               r.rule_pos * 100000 + r.pattern_pos) AS m
+  FROM agents a JOIN rules r ON regexp_matches(a.user_agent, r.pattern)
+  GROUP BY a.user_agent
+),
+labels AS (
+  SELECT a.user_agent,
+         CASE WHEN regexp_matches(a.user_agent, '^[ \t\n\r\f\v]*$') THEN true ELSE coalesce(f.m.bot, false) END AS bot,
+         CASE WHEN regexp_matches(a.user_agent, '^[ \t\n\r\f\v]*$') OR f.m IS NULL THEN 'Unknown' ELSE f.m.app END AS app,
+         CASE WHEN regexp_matches(a.user_agent, '^[ \t\n\r\f\v]*$') OR f.m IS NULL THEN 'Unknown' ELSE f.m.device END AS device,
+         CASE WHEN regexp_matches(a.user_agent, '^[ \t\n\r\f\v]*$') OR f.m IS NULL THEN 'Unknown' ELSE f.m.os END AS os
+  FROM agents a LEFT JOIN firsts f USING (user_agent)
+),
+grp AS (
+  SELECT e.encoded_ip, e.user_agent, e.episode_id,
+         time_bucket(INTERVAL 1 DAY, e.ts) AS window_start,
+         min(e.ts) AS timestamp,
+         bool_or(lower(e.http_method) = 'get' AND (coalesce(e.byte_range_end, 0) = 0 OR
+                 (e.byte_range_end <> 1 AND e.byte_range_end IS DISTINCT FROM e.byte_range_start))) AS accepted
+  FROM ev e
+  WHERE e.encoded_ip IS NOT NULL AND e.episode_id IS NOT NULL AND e.ts IS NOT NULL
+  GROUP BY ALL
+)
+SELECT md5(g.encoded_ip || '^' || g.user_agent || '^' || g.episode_id) AS id,
+       g.encoded_ip, g.user_agent, g.episode_id, g.timestamp, g.window_start,
+       CASE WHEN l.app <> 'Unknown' THEN l.app ELSE l.device || '.' || l.os END AS app
+FROM grp g JOIN labels l USING (user_agent)
+WHERE g.accepted AND NOT l.bot
