@@ -7,7 +7,7 @@ recognised first and only then converted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import strip_whitespace
@@ -23,6 +23,21 @@ _MIN_EPOCH = -62135596800
 _MAX_EPOCH = 253402300799
 
 
+def parse_trimmed_instant(text: Column) -> Column:
+    """``parse_instant`` for text that is already trimmed.  Pass a column
+    reference: the text is read by several branches."""
+    as_date_time = F.when(text.rlike(HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    seconds = text.try_cast("long")
+    return (
+        F.when(text.rlike(DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp"))
+        .when(text.rlike(DATE_TIME), as_date_time.try_cast("timestamp"))
+        .when(
+            text.rlike(EPOCH_SECONDS) & seconds.between(_MIN_EPOCH, _MAX_EPOCH),
+            F.timestamp_seconds(seconds),
+        )
+    )
+
+
 def parse_instant(col: Column) -> Column:
     """Parse request-time text into a UTC instant (``TimestampType``).
 
@@ -32,20 +47,18 @@ def parse_instant(col: Column) -> Column:
     or digits only, read as Unix seconds.  Impossible dates, other text,
     ``''`` and null give null.  The result does not depend on the session
     time zone: zone-less text is read as UTC explicitly.
+
+    The trimmed text is used by several branches; ``with_instant`` computes
+    it once in its own projection, which is preferable inside larger plans.
     """
-    text = strip_whitespace(col)
-    as_date_time = F.when(
-        text.rlike(HAS_ZONE), text
-    ).otherwise(F.concat(text, F.lit("Z")))
-    seconds = text.try_cast("long")
-    return (
-        F.when(text.rlike(DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp"))
-        .when(text.rlike(DATE_TIME), as_date_time.try_cast("timestamp"))
-        .when(
-            text.rlike(EPOCH_SECONDS) & seconds.between(_MIN_EPOCH, _MAX_EPOCH),
-            F.timestamp_seconds(seconds),
-        )
-    )
+    return parse_trimmed_instant(strip_whitespace(col))
+
+
+def with_instant(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``, the instant parsed from ``text_col``, trimming once."""
+    trimmed = f"_{out_col}_text"
+    staged = df.withColumn(trimmed, strip_whitespace(F.col(text_col).cast("string")))
+    return staged.withColumn(out_col, parse_trimmed_instant(F.col(trimmed))).drop(trimmed)
 
 
 def _utc_wall_clock(ts: Column) -> Column:

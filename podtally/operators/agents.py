@@ -30,6 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.fence import with_fenced_columns
 from ..functions.keys import UNKNOWN, app_label
 from ..functions.text import EDGE_WHITESPACE, is_blank
 from ..sources.catalogs import load_ua_rules
@@ -110,26 +111,40 @@ class AgentCatalog:
         )
         return F.expr(f"array_compact(array({hits}))")
 
-    def rule_of_priority(self, priority: Column) -> Column:
-        """The ``rule_pos`` of a pattern priority."""
-        items = ", ".join(str(p.rule_pos) for p in self.patterns)
-        return F.element_at(F.expr(f"array({items})"), priority + 1)
+    def rule_of_priority(self) -> Column:
+        """The ``rule_pos`` of the first pattern found in ``_agent``; null
+        when none matches."""
+        if not self.patterns:
+            return F.lit(None).cast("int")
+        branches = " ".join(
+            f"WHEN {_AGENT} RLIKE {_sql_literal(p.pattern)} THEN {p.rule_pos}" for p in self.patterns
+        )
+        return F.expr(f"CASE {branches} END")
 
     def _label_sql(self) -> str:
+        """Label struct of ``_agent``.  The CASE yields only the priority and
+        the attributes come from one literal array, which keeps the generated
+        code small enough for whole-stage code generation."""
+
         def struct(app, device, os, bot):
             return "named_struct('app', {}, 'device', {}, 'os', {}, 'bot', {})".format(
                 _sql_literal(app), _sql_literal(device), _sql_literal(os), _sql_literal(bot)
             )
 
         blank = f"regexp_replace(coalesce({_AGENT}, ''), {_sql_literal(EDGE_WHITESPACE)}, '') = ''"
+        none = struct(UNKNOWN, UNKNOWN, UNKNOWN, False)
+        if not self.patterns:
+            return f"CASE WHEN {blank} THEN {struct(UNKNOWN, UNKNOWN, UNKNOWN, True)} ELSE {none} END"
+        # 1-based index into the attribute table; the last entry is "no
+        # match".  The index is never null: element_at over a literal array
+        # with a null index returns an element instead of null in this Spark
+        # version, so a null must not reach it.
+        table = "array(" + ", ".join(struct(p.app, p.device, p.os, p.bot) for p in self.patterns) + f", {none})"
         branches = " ".join(
-            f"WHEN {_AGENT} RLIKE {_sql_literal(p.pattern)} THEN {struct(p.app, p.device, p.os, p.bot)}"
-            for p in (self.patterns or [])
-        )
-        return (
-            f"CASE WHEN {blank} THEN {struct(UNKNOWN, UNKNOWN, UNKNOWN, True)} {branches} "
-            f"ELSE {struct(UNKNOWN, UNKNOWN, UNKNOWN, False)} END"
+            f"WHEN {_AGENT} RLIKE {_sql_literal(p.pattern)} THEN {p.priority + 1}" for p in self.patterns
         )
+        index = f"CASE {branches} ELSE {len(self.patterns) + 1} END"
+        return f"CASE WHEN {blank} THEN {struct(UNKNOWN, UNKNOWN, UNKNOWN, True)} ELSE element_at({table}, {index}) END"
 
     def label(self) -> Column:
         """The label struct (app, device, os, bot) of ``_agent``."""
@@ -153,7 +168,8 @@ class AgentCatalog:
         keep = [F.col(f"`{c}`") for c in df.columns if c not in LABEL_COLUMNS]
         ua = F.coalesce(F.col(ua_col), F.lit(""))
         if self.uses_expression:
-            labelled = df.withColumn(_AGENT, ua).withColumn("_label", self.label())
+            labelled = with_fenced_columns(df.withColumn(_AGENT, ua), [c for c in df.columns if c not in LABEL_COLUMNS],
+                                           [self.label().alias("_label")])
             return labelled.select(
                 *keep,
                 F.col("_label.app").alias("app"),
@@ -200,7 +216,8 @@ class AgentCatalog:
         """Keep rows whose agent is not a bot; null agents count as ``''``."""
         ua = F.coalesce(F.col(ua_col), F.lit(""))
         if self.uses_expression:
-            return df.withColumn(_AGENT, ua).where(~self.is_bot()).drop(_AGENT)
+            flagged = with_fenced_columns(df.withColumn(_AGENT, ua), df.columns, [self.is_bot().alias("_bot")])
+            return flagged.where(~F.col("_bot")).drop("_bot")
         labels = self.label_agents_by_join(df.select(ua.alias(_AGENT)).distinct())
         bots = labels.where("bot").select(_AGENT)
         return df.join(bots, ua == F.col(_AGENT), "left_anti")
@@ -262,9 +279,8 @@ def _observed_agents(events: DataFrame) -> DataFrame:
 def rule_hits(events: DataFrame, catalog: AgentCatalog) -> DataFrame:
     """Per rule: how many distinct non-blank agents it labels (its patterns
     are their first match) and how many requests those agents made."""
-    with_priority = _observed_agents(events).withColumn("_priority", catalog.first_match())
-    matched = with_priority.where(F.col("_priority").isNotNull())
-    return matched.groupBy(catalog.rule_of_priority(F.col("_priority")).cast("int").alias("rule_pos")).agg(
+    with_rule = _observed_agents(events).withColumn("rule_pos", catalog.rule_of_priority().cast("int"))
+    return with_rule.where(F.col("rule_pos").isNotNull()).groupBy("rule_pos").agg(
         F.count(F.lit(1)).alias("agents"), F.sum("events").alias("events")
     )
 

@@ -9,10 +9,10 @@ hash or sort-merge join on the bucket beyond that size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.netaddr import bucket_of, ipv4_number
+from ..functions.netaddr import bucket_of, with_ipv4_number
 from ..sources.catalogs import load_ip_ranges, merge_bucket_pieces, range_buckets
 
 BROADCAST_PIECE_LIMIT = 2_000_000
@@ -32,30 +32,60 @@ def coverage_intervals(ip_ranges: DataFrame) -> DataFrame:
     return merge_bucket_pieces(range_buckets(load_ip_ranges(ip_ranges)))
 
 
-def filter_ip_denylist(df: DataFrame, ip_ranges: DataFrame, ip_col: str) -> DataFrame:
+class Denylist:
+    """The datacenter range list prepared for lookups.
+
+    ``pieces`` (ranges cut at /16 boundaries, possibly overlapping) serve the
+    anti-join, where any covering piece drops the row; ``intervals`` (merged,
+    disjoint) serve lookups that must not duplicate rows.  Whether they are
+    small enough to broadcast is checked once, when the list is loaded."""
+
+    def __init__(self, ip_ranges: DataFrame, limit: int = BROADCAST_PIECE_LIMIT):
+        self.ip_ranges = ip_ranges
+        pieces = range_buckets(load_ip_ranges(ip_ranges)).select(
+            F.col("bucket").alias("_b"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi")
+        )
+        self.broadcastable = pieces.limit(limit + 1).count() <= limit
+        self.pieces = F.broadcast(pieces) if self.broadcastable else pieces
+        intervals = coverage_intervals(ip_ranges).select(
+            F.col("bucket").alias("_b"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi")
+        )
+        self.intervals = F.broadcast(intervals) if self.broadcastable else intervals
+
+    @staticmethod
+    def _keyed(df: DataFrame, ip_col: str) -> DataFrame:
+        return with_ipv4_number(df, ip_col, "_n").withColumn("_nb", bucket_of(F.col("_n")))
+
+    @staticmethod
+    def _covers() -> Column:
+        return (F.col("_nb") == F.col("_b")) & F.col("_n").between(F.col("_lo"), F.col("_hi"))
+
+    def drop_listed(self, df: DataFrame, ip_col: str) -> DataFrame:
+        """Rows whose address is not covered (see ``filter_ip_denylist``)."""
+        return self._keyed(df, ip_col).join(self.pieces, self._covers(), "left_anti").drop("_n", "_nb")
+
+    def flag_listed(self, df: DataFrame, ip_col: str, flag: str = "denylisted") -> DataFrame:
+        """Add a boolean column telling whether the address is covered."""
+        joined = self._keyed(df, ip_col).join(self.intervals, self._covers(), "left")
+        return joined.withColumn(flag, F.col("_b").isNotNull()).drop("_n", "_nb", "_b", "_lo", "_hi")
+
+
+def as_denylist(ip_ranges: "DataFrame | Denylist") -> Denylist:
+    return ip_ranges if isinstance(ip_ranges, Denylist) else Denylist(ip_ranges)
+
+
+def filter_ip_denylist(df: DataFrame, ip_ranges: "DataFrame | Denylist", ip_col: str) -> DataFrame:
     """Drop rows whose address (exactly as given) lies in a listed range.
 
     Null, empty, padded, malformed and IPv6 values are kept: they have no
-    number and so never match."""
-    pieces = _maybe_broadcast(coverage_intervals(ip_ranges)).select(
-        F.col("bucket").alias("_b"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi")
-    )
-    number = ipv4_number(F.col(ip_col))
-    keyed = df.withColumn("_n", number).withColumn("_nb", bucket_of(F.col("_n")))
-    cond = (F.col("_nb") == F.col("_b")) & F.col("_n").between(F.col("_lo"), F.col("_hi"))
-    return keyed.join(pieces, cond, "left_anti").drop("_n", "_nb")
+    number and so never match.  ``ip_ranges`` is the range table or a loaded
+    ``Denylist``."""
+    return as_denylist(ip_ranges).drop_listed(df, ip_col)
 
 
-def denylisted_flag(df: DataFrame, ip_ranges: DataFrame, ip_col: str, flag: str = "denylisted") -> DataFrame:
+def denylisted_flag(df: DataFrame, ip_ranges: "DataFrame | Denylist", ip_col: str, flag: str = "denylisted") -> DataFrame:
     """Add a boolean column telling whether the address is denylisted."""
-    pieces = _maybe_broadcast(coverage_intervals(ip_ranges)).select(
-        F.col("bucket").alias("_b"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi")
-    )
-    keyed = df.withColumn("_n", ipv4_number(F.col(ip_col))).withColumn("_nb", bucket_of(F.col("_n")))
-    cond = (F.col("_nb") == F.col("_b")) & F.col("_n").between(F.col("_lo"), F.col("_hi"))
-    return keyed.join(pieces, cond, "left").withColumn(flag, F.col("_b").isNotNull()).drop(
-        "_n", "_nb", "_b", "_lo", "_hi"
-    )
+    return as_denylist(ip_ranges).flag_listed(df, ip_col, flag)
 
 
 def denylist_hits_by_provider(log: DataFrame, ip_ranges: DataFrame, ip_col: str = "ipAddress") -> DataFrame:
@@ -68,9 +98,11 @@ def denylist_hits_by_provider(log: DataFrame, ip_ranges: DataFrame, ip_col: str
     pieces = _maybe_broadcast(per_provider).select(
         "provider", F.col("bucket").alias("_b"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi")
     )
-    keyed = log.select(F.col(ip_col).alias("_ip"), ipv4_number(F.col(ip_col)).alias("_n")).where(
-        F.col("_n").isNotNull()
-    ).withColumn("_nb", bucket_of(F.col("_n")))
+    keyed = (
+        with_ipv4_number(log.select(F.col(ip_col).alias("_ip")), "_ip", "_n")
+        .where(F.col("_n").isNotNull())
+        .withColumn("_nb", bucket_of(F.col("_n")))
+    )
     cond = (F.col("_nb") == F.col("_b")) & F.col("_n").between(F.col("_lo"), F.col("_hi"))
     hits = keyed.join(pieces, cond, "inner")
     per_ip = hits.groupBy("provider", "_ip").agg(F.count(F.lit(1)).alias("_rows"))

@@ -53,14 +53,19 @@ def event_groups(events: DataFrame, offset_seconds: int = 0) -> DataFrame:
 
     Columns: the group key, ``timestamp`` (earliest event), ``accepted``,
     ``has_get`` and ``events`` (rows, repeats included)."""
-    keyed = usable_events(events).select(
+    base = usable_events(events).select(
         "encoded_ip",
         F.coalesce(F.col("user_agent"), F.lit("")).alias("user_agent"),
         "episode_id",
         day_start(F.col("timestamp"), offset_seconds).alias("window_start"),
         "timestamp",
-        qualifies(F.col("http_method"), F.col("byte_range_start"), F.col("byte_range_end")).alias("_ok"),
         is_get(F.col("http_method")).alias("_get"),
+        "byte_range_start",
+        "byte_range_end",
+    )
+    keyed = base.withColumn(
+        "_ok",
+        F.col("_get") & F.coalesce(requests_bytes(F.col("byte_range_start"), F.col("byte_range_end")), F.lit(False)),
     )
     return keyed.groupBy(*GROUP_KEY).agg(
         F.min("timestamp").alias("timestamp"),

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.keys import pseudonym
-from ..functions.numbers import outside_int32, whole_number, whole_number_invalid
+from ..functions.fence import with_fenced_columns
+from ..functions.numbers import WHOLE_NUMBER, outside_int32, whole_number, whole_number_invalid
 from ..functions.text import snake_case, strip_whitespace
-from ..functions.times import parse_instant
+from ..functions.times import parse_instant, parse_trimmed_instant
 from ..schemas import EVENT_FIELDS
 from .denylist import filter_ip_denylist
 
@@ -77,18 +78,6 @@ def normalize_columns(raw: DataFrame, aliases: dict[str, str] | None = None) ->
     return raw.select(_normalized_select(raw.columns, aliases))
 
 
-def _range_value(col: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """A byte-range bound as a long, and whether its value is invalid."""
-    if isinstance(dtype, T.StringType):
-        value = whole_number(col)
-        return value, whole_number_invalid(col) | outside_int32(value)
-    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
-        value = col.try_cast("long")
-        return value, (col.isNotNull() & value.isNull()) | outside_int32(value)
-    value = col.cast("long")
-    return value, outside_int32(value)
-
-
 @dataclass
 class PreparedLog:
     """Valid events and the quarantined rows of one prepare run."""
@@ -124,39 +113,49 @@ def prepare_log(
     if has_ip and ip_ranges is not None:
         df = filter_ip_denylist(df, ip_ranges, "ip")
     types = {f.name: f.dataType for f in df.schema.fields}
-    if has_ip:
-        ip_check = F.col("ip")
-        encoded = pseudonym(F.col("ip"), salt)
-    else:
-        ip_check = F.col("encoded_ip")
-        encoded = F.col("encoded_ip").cast("string")
-    start, start_bad = _range_value(F.col("byte_range_start"), types["byte_range_start"])
-    end, end_bad = _range_value(F.col("byte_range_end"), types["byte_range_end"])
-    method = strip_whitespace(F.col("http_method").cast("string"))
-    episode = strip_whitespace(F.col("episode_id").cast("string"))
-    ts_col = F.col("timestamp")
-    ts = ts_col if isinstance(types["timestamp"], T.TimestampType) else parse_instant(ts_col.cast("string"))
+    carried = [F.col(f"_keep_{d}").alias(d) for d in keep.values()]
+
+    # Stage 1: hash, trim and pick each raw value once.
+    ip = F.col("ip") if has_ip else F.col("encoded_ip").cast("string")
+    stage1 = [
+        (ip.isNull() | (ip == "")).alias("_ip_missing"),
+        (pseudonym(F.col("ip"), salt) if has_ip else ip).alias("encoded_ip"),
+        strip_whitespace(F.coalesce(F.col("user_agent").cast("string"), F.lit(""))).alias("user_agent"),
+        strip_whitespace(F.col("http_method").cast("string")).alias("http_method"),
+        strip_whitespace(F.col("episode_id").cast("string")).alias("episode_id"),
+    ]
+    ts_is_instant = isinstance(types["timestamp"], T.TimestampType)
+    stage1.append(
+        (F.col("timestamp") if ts_is_instant else strip_whitespace(F.col("timestamp").cast("string"))).alias("_ts")
+    )
+    for name in ("byte_range_start", "byte_range_end"):
+        stage1.extend(_range_stage1(name, types[name]))
+    s1 = df.select(*stage1, *carried)
+
+    # Stage 2: parse the trimmed values.
+    names = list(keep.values())
+    s2 = s1.select(
+        "_ip_missing", "encoded_ip", "user_agent", "http_method", "episode_id",
+        (F.col("_ts") if ts_is_instant else parse_trimmed_instant(F.col("_ts"))).alias("timestamp"),
+        *_range_stage2("byte_range_start", types["byte_range_start"]),
+        *_range_stage2("byte_range_end", types["byte_range_end"]),
+        *names,
+    )
+
+    # Stage 3: the first failing field, in validation order.
     checks = {
-        "ip": ip_check.isNull() | (ip_check == ""),
-        "http_method": method.isNull() | (method == ""),
-        "timestamp": ts.isNull(),
-        "episode_id": episode.isNull() | (episode == ""),
-        "byte_range_start": start_bad,
-        "byte_range_end": end_bad,
+        "ip": F.col("_ip_missing"),
+        "http_method": F.col("http_method").isNull() | (F.col("http_method") == ""),
+        "timestamp": F.col("timestamp").isNull(),
+        "episode_id": F.col("episode_id").isNull() | (F.col("episode_id") == ""),
+        "byte_range_start": F.col("_byte_range_start_bad") | outside_int32(F.col("byte_range_start")),
+        "byte_range_end": F.col("_byte_range_end_bad") | outside_int32(F.col("byte_range_end")),
     }
     reason = None
     for name in VALIDATION_ORDER:
         reason = F.when(checks[name], F.lit(name)) if reason is None else reason.when(checks[name], F.lit(name))
-    cleaned = df.select(
-        encoded.alias("encoded_ip"),
-        strip_whitespace(F.coalesce(F.col("user_agent").cast("string"), F.lit(""))).alias("user_agent"),
-        method.alias("http_method"),
-        ts.alias("timestamp"),
-        episode.alias("episode_id"),
-        start.alias("byte_range_start"),
-        end.alias("byte_range_end"),
-        reason.alias("_reason"),
-        *[F.col(f"_keep_{d}").alias(d) for d in keep.values()],
+    cleaned = with_fenced_columns(
+        s2, [], [*[F.col(c).alias(c) for c in EVENT_FIELDS], reason.alias("_reason"), *[F.col(n).alias(n) for n in names]]
     )
     if not quarantine:
         failing = F.raise_error(F.concat(F.lit("invalid log row: bad "), F.col("_reason")))
@@ -164,14 +163,37 @@ def prepare_log(
             F.when(F.col("_reason").isNotNull(), failing).otherwise(F.col("encoded_ip")).alias("encoded_ip"),
             *EVENT_FIELDS[1:],
         )
-        return PreparedLog(events, cleaned.limit(0).select(*list(keep.values()), F.col("_reason").alias("reason")))
+        return PreparedLog(events, cleaned.limit(0).select(*names, F.col("_reason").alias("reason")))
     events = cleaned.where(F.col("_reason").isNull()).select(*EVENT_FIELDS)
-    rejected = cleaned.where(F.col("_reason").isNotNull()).select(
-        *list(keep.values()), F.col("_reason").alias("reason")
-    )
+    rejected = cleaned.where(F.col("_reason").isNotNull()).select(*names, F.col("_reason").alias("reason"))
     return PreparedLog(events, rejected)
 
 
+def _range_stage1(name: str, dtype: T.DataType) -> list[Column]:
+    """Raw byte-range value: trimmed text plus an is-empty flag for text,
+    the value itself otherwise."""
+    col = F.col(name)
+    if isinstance(dtype, T.StringType):
+        return [strip_whitespace(col).alias(f"_{name}_text"), (F.coalesce(col, F.lit("")) == "").alias(f"_{name}_empty")]
+    return [col.alias(f"_{name}_raw")]
+
+
+def _range_stage2(name: str, dtype: T.DataType) -> list[Column]:
+    """A byte-range bound as a long and whether its text is not a whole
+    number.  Text: ``''`` gives null; an optional ``-`` and digits give the
+    integer; anything else is invalid.  Floats are truncated."""
+    if isinstance(dtype, T.StringType):
+        text = F.col(f"_{name}_text")
+        value = F.when(text.rlike(WHOLE_NUMBER), text.try_cast("long"))
+        bad = ~F.col(f"_{name}_empty") & ~text.rlike(WHOLE_NUMBER) | (text.rlike(WHOLE_NUMBER) & text.try_cast("long").isNull())
+        return [value.alias(name), bad.alias(f"_{name}_bad")]
+    raw = F.col(f"_{name}_raw")
+    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        value = raw.try_cast("long")
+        return [value.alias(name), (raw.isNotNull() & value.isNull()).alias(f"_{name}_bad")]
+    return [raw.cast("long").alias(name), F.lit(False).alias(f"_{name}_bad")]
+
+
 def _normalized_select(columns: list[str], aliases: dict[str, str] | None) -> list[Column]:
     fields = resolve_columns(columns, aliases)
     cols = []

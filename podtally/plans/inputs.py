@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.agents import AgentCatalog
+from ..operators.denylist import Denylist
 from ..operators.prepare import PreparedLog, parse_exchange_events, prepare_log
 from ..session import configure
 from ..sources.tables import read_table
@@ -22,9 +23,27 @@ ACCESS_LOG_ALIASES = {"startedAt": "timestamp"}
 
 
 class Inputs:
-    """Lazily loaded tables and derived inputs of one data folder."""
+    """Lazily loaded tables and derived inputs of one data folder.
+
+    ``Inputs(spark, folder)`` returns the same object for the same session
+    and folder, so the two lookup lists (rule catalog and range list) are
+    loaded and size-checked once per session."""
+
+    _open: dict[tuple[int, str], "Inputs"] = {}
+
+    def __new__(cls, spark: SparkSession, folder: str):
+        key = (id(spark), folder)
+        found = cls._open.get(key)
+        if found is None or found.spark is not spark:
+            found = super().__new__(cls)
+            found._setup(spark, folder)
+            cls._open[key] = found
+        return found
 
     def __init__(self, spark: SparkSession, folder: str):
+        pass
+
+    def _setup(self, spark: SparkSession, folder: str) -> None:
         self.spark = configure(spark)
         self.folder = folder
 
@@ -35,6 +54,10 @@ class Inputs:
     def catalog(self) -> AgentCatalog:
         return AgentCatalog.from_rules(self.table("ua_rules"))
 
+    @cached_property
+    def denylist(self) -> Denylist:
+        return Denylist(self.table("ip_ranges"))
+
     @property
     def prepared_events(self) -> DataFrame:
         """The provider's prepared events with times parsed to instants."""
@@ -42,11 +65,11 @@ class Inputs:
 
     def prepare_access_log(self, salt: str = DEFAULT_SALT) -> PreparedLog:
         return prepare_log(
-            self.table("access_log"), self.table("ip_ranges"), salt,
+            self.table("access_log"), self.denylist, salt,
             aliases=ACCESS_LOG_ALIASES, keep={"eventId": "event_id"},
         )
 
     def prepare_csv_log(self, salt: str = DEFAULT_SALT) -> PreparedLog:
         return prepare_log(
-            self.table("csv_log"), self.table("ip_ranges"), salt, keep={"RequestID": "request_id"},
+            self.table("csv_log"), self.denylist, salt, keep={"RequestID": "request_id"},
         )

@@ -8,11 +8,16 @@ also a worked example of how to call them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import agents as ag
+from ..operators import audits as au
+from ..operators import denylist as dn
 from ..operators import downloads as dl
+from ..operators import prepare as pr
 from ..operators import reports as rp
-from .inputs import Inputs
+from ..sources import catalogs as ct
+from .inputs import ACCESS_LOG_ALIASES, DEFAULT_SALT, Inputs
 
 
 # --- user agents ----------------------------------------------------------
@@ -107,3 +112,119 @@ def downloads_by_user_agent(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_downloads(spark: SparkSession, folder: str) -> DataFrame:
     return rp.total_downloads(_downloads(spark, folder))
+
+
+# --- preparing raw logs -----------------------------------------------------
+
+def prepare_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The access log as validated, pseudonymised events (salt ``test``)."""
+    return Inputs(spark, folder).prepare_access_log().events
+
+
+def prepare_csv_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV export as validated, pseudonymised events (salt ``test``)."""
+    return Inputs(spark, folder).prepare_csv_log().events
+
+
+def invalid_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined CSV rows: request id and first failing field."""
+    rejected = Inputs(spark, folder).prepare_csv_log().rejected
+    return rejected.select(F.col("request_id").cast("long").alias("request_id"), "reason")
+
+
+def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV export with header names resolved to event fields."""
+    return pr.normalize_columns(Inputs(spark, folder).table("csv_log"))
+
+
+def clean_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """The access log's request times parsed to UTC instants."""
+    return pr.clean_timestamps(Inputs(spark, folder).table("access_log"))
+
+
+def clean_byte_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV export's byte-range text coerced to integers."""
+    return pr.clean_byte_ranges(Inputs(spark, folder).table("csv_log"))
+
+
+def pseudonymize_ip(spark: SparkSession, folder: str) -> DataFrame:
+    """The access log's addresses replaced by salted hashes."""
+    return pr.pseudonymize_ip(Inputs(spark, folder).table("access_log"), DEFAULT_SALT)
+
+
+# --- datacenter ranges --------------------------------------------------------
+
+def filter_ip_denylist(spark: SparkSession, folder: str) -> DataFrame:
+    """Access log rows whose address is not in a datacenter range."""
+    src = Inputs(spark, folder)
+    return dn.filter_ip_denylist(src.table("access_log"), src.denylist, "ipAddress")
+
+
+def denylist_hits_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and addresses each provider's ranges remove from the access log."""
+    src = Inputs(spark, folder)
+    return dn.denylist_hits_by_provider(src.table("access_log"), src.table("ip_ranges"))
+
+
+def overlapping_ip_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Datacenter ranges listed twice or overlapping others."""
+    return dn.overlapping_ip_ranges(Inputs(spark, folder).table("ip_ranges"))
+
+
+def load_ip_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The datacenter range list as numeric intervals."""
+    return ct.load_ip_ranges(Inputs(spark, folder).table("ip_ranges"))
+
+
+def load_ua_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule catalog as an ordered pattern table with defaults."""
+    flat = ct.load_ua_rules(Inputs(spark, folder).table("ua_rules"))
+    return flat.select("priority", "rule_pos", "pattern", "app", "device", "os", "bot")
+
+
+# --- audits -------------------------------------------------------------------
+
+def repeated_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Request ids delivered more than once, and whether copies agree."""
+    return au.repeated_log_rows(Inputs(spark, folder).table("access_log"))
+
+
+def filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows surviving each step from raw request to download."""
+    src = Inputs(spark, folder)
+    return au.filter_funnel(
+        src.table("access_log"), src.denylist, src.catalog, DEFAULT_SALT, ACCESS_LOG_ALIASES
+    )
+
+
+def ip_agent_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, agents, episodes and downloads per address."""
+    src = Inputs(spark, folder)
+    events = src.prepared_events
+    return au.ip_agent_fanout(events, dl.downloads(events, src.catalog))
+
+
+def bot_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of bot requests in the prepared events."""
+    src = Inputs(spark, folder)
+    return au.bot_share_by_day(src.prepared_events, src.catalog)
+
+
+def episode_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Episode download counts from each log source side by side."""
+    src = Inputs(spark, folder)
+    sources = {
+        "access_log": src.prepare_access_log().events,
+        "csv_log": src.prepare_csv_log().events,
+        "prepared_events": src.prepared_events,
+    }
+    per_source = [
+        rp.downloads_by_episode(dl.downloads(events, src.catalog)).select(
+            F.lit(name).alias("source"), "episode_id", "downloads"
+        )
+        for name, events in sources.items()
+    ]
+    result = per_source[0]
+    for other in per_source[1:]:
+        result = result.unionByName(other)
+    return result

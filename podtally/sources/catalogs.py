@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import UNKNOWN
-from ..functions.netaddr import BUCKET_BITS, ipv4_number
+from ..functions.netaddr import BUCKET_BITS, with_ipv4_number
 
 
 def load_ua_rules(ua_rules: DataFrame) -> DataFrame:
@@ -48,11 +48,9 @@ def load_ip_ranges(ip_ranges: DataFrame) -> DataFrame:
 
     Rows whose bounds are not both dotted quads, or whose start lies above
     the end, are left out; repeats are kept."""
-    lo = ipv4_number(F.col("range_start"))
-    hi = ipv4_number(F.col("range_end"))
-    return (
-        ip_ranges.select("range_start", "range_end", lo.alias("lo"), hi.alias("hi"), "provider")
-        .where(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")))
+    numbered = with_ipv4_number(with_ipv4_number(ip_ranges, "range_start", "lo"), "range_end", "hi")
+    return numbered.select("range_start", "range_end", "lo", "hi", "provider").where(
+        F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi"))
     )
 
 
