@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from ..operators import agents as ag
 from ..operators import audits as au
+from ..operators import components as cc
 from ..operators import denylist as dn
 from ..operators import downloads as dl
+from ..operators import learning as ml
+from ..operators import lookback as lb
+from ..operators import pairs as pa
 from ..operators import prepare as pr
 from ..operators import reports as rp
+from ..operators import sketches as sk
+from ..session import ensure_checkpoint_dir
 from ..sources import catalogs as ct
 from .inputs import ACCESS_LOG_ALIASES, DEFAULT_SALT, Inputs
 
@@ -228,3 +234,72 @@ def episode_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
     for other in per_source[1:]:
         result = result.unionByName(other)
     return result
+
+
+# --- address-level analyses -------------------------------------------------------
+
+def user_agent_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """Each prepared event with the informative agents seen at its address
+    in the previous five minutes."""
+    return lb.user_agent_lookback(Inputs(spark, folder).prepared_events)
+
+
+def lookback_app_hints(spark: SparkSession, folder: str) -> DataFrame:
+    """For generic-library downloads, the app that requested just before."""
+    src = Inputs(spark, folder)
+    events = src.prepared_events
+    return lb.lookback_app_hints(dl.downloads(events, src.catalog), events, src.catalog)
+
+
+def user_agent_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered pairs of agents sharing an address, with event-pair counts."""
+    return pa.user_agent_pairs(Inputs(spark, folder).table("prepared_events"))
+
+
+def top_user_agent_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty agent pairs most often seen at the same address."""
+    return pa.top_user_agent_pairs(pa.user_agent_pairs(Inputs(spark, folder).table("prepared_events")))
+
+
+def ua_ip_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Agents grouped into clusters linked through shared addresses."""
+    ensure_checkpoint_dir(spark)
+    return cc.ua_ip_components(Inputs(spark, folder).table("prepared_events"))
+
+
+# --- approximate counts -------------------------------------------------------------
+
+def approx_daily_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated downloads per day from per-agent sketches."""
+    src = Inputs(spark, folder)
+    return sk.approx_daily_downloads(src.prepared_events, src.catalog)
+
+
+def approx_listeners_by_episode(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct listening addresses per episode."""
+    src = Inputs(spark, folder)
+    return sk.approx_listeners_by_episode(dl.downloads(src.prepared_events, src.catalog))
+
+
+def approx_distinct_agents_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct user agents per UTC day."""
+    return sk.approx_distinct_agents_by_day(Inputs(spark, folder).prepared_events)
+
+
+def approx_top_user_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """The heaviest user agents by request share."""
+    return sk.approx_top_user_agents(Inputs(spark, folder).table("prepared_events"))
+
+
+# --- learned labels -----------------------------------------------------------------
+
+def bot_agent_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Bot probabilities for unmatched and held-out agents."""
+    src = Inputs(spark, folder)
+    return ml.bot_agent_classifier(src.table("prepared_events"), src.catalog)
+
+
+def app_guess_for_unknown_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """Guessed app, device and OS for agents the catalog does not know."""
+    src = Inputs(spark, folder)
+    return ml.app_guess_for_unknown_agents(src.table("prepared_events"), src.catalog)
