@@ -80,10 +80,29 @@ def normalize_columns(raw: DataFrame, aliases: dict[str, str] | None = None) ->
 
 @dataclass
 class PreparedLog:
-    """Valid events and the quarantined rows of one prepare run."""
+    """Valid events and the quarantined rows of one prepare run.
+
+    ``cleaned`` holds every non-denylisted row with its ``_reason`` (null
+    when valid) and the kept id columns ``kept``; both outputs are filters of
+    it."""
 
     events: DataFrame
     rejected: DataFrame
+    cleaned: DataFrame | None = None
+    kept: tuple[str, ...] = ()
+
+    def checkpointed(self) -> "PreparedLog":
+        """The same outputs, both read from one checkpoint of the cleaned
+        rows, so writing both passes over the raw log once."""
+        if self.cleaned is None:
+            return self
+        return split_cleaned(self.cleaned.checkpoint(), self.kept)
+
+
+def split_cleaned(cleaned: DataFrame, kept: tuple[str, ...]) -> PreparedLog:
+    events = cleaned.where(F.col("_reason").isNull()).select(*EVENT_FIELDS)
+    rejected = cleaned.where(F.col("_reason").isNotNull()).select(*kept, F.col("_reason").alias("reason"))
+    return PreparedLog(events, rejected, cleaned, kept)
 
 
 def prepare_log(
@@ -164,9 +183,7 @@ def prepare_log(
             *EVENT_FIELDS[1:],
         )
         return PreparedLog(events, cleaned.limit(0).select(*names, F.col("_reason").alias("reason")))
-    events = cleaned.where(F.col("_reason").isNull()).select(*EVENT_FIELDS)
-    rejected = cleaned.where(F.col("_reason").isNotNull()).select(*names, F.col("_reason").alias("reason"))
-    return PreparedLog(events, rejected)
+    return split_cleaned(cleaned, tuple(names))
 
 
 def _range_stage1(name: str, dtype: T.DataType) -> list[Column]:

@@ -21,7 +21,10 @@ from ..operators import pairs as pa
 from ..operators import prepare as pr
 from ..operators import reports as rp
 from ..operators import sketches as sk
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, new_work_dir
+from ..sources import exchange as ex
+from ..sources import reports as rs
+from . import end_to_end as ee
 from ..sources import catalogs as ct
 from .inputs import ACCESS_LOG_ALIASES, DEFAULT_SALT, Inputs
 
@@ -303,3 +306,47 @@ def app_guess_for_unknown_agents(spark: SparkSession, folder: str) -> DataFrame:
     """Guessed app, device and OS for agents the catalog does not know."""
     src = Inputs(spark, folder)
     return ml.app_guess_for_unknown_agents(src.table("prepared_events"), src.catalog)
+
+
+# --- files written and read back ------------------------------------------------------
+
+def write_exchange_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the prepared access log as exchange files; return them read back."""
+    out = new_work_dir(spark, "exchange-events")
+    ex.write_exchange_events(Inputs(spark, folder).prepare_access_log().events, out)
+    return ex.read_exchange_events(spark, f"{out}/*.avro")
+
+
+def write_download_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the downloads as download files; return them read back."""
+    out = new_work_dir(spark, "download-files")
+    ex.write_download_files(_downloads(spark, folder), out)
+    return ex.read_download_files(spark, f"{out}/downloads*")
+
+
+def write_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the per-episode report as one CSV file; return it parsed back."""
+    path = f"{new_work_dir(spark, 'report')}/episodes.csv"
+    rs.write_report_csv(spark, rp.downloads_by_episode(_downloads(spark, folder)), path)
+    return rs.read_report_csv(spark, path)
+
+
+def write_total_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the download total as a one-line text file; return it read back."""
+    path = f"{new_work_dir(spark, 'total')}/count.txt"
+    rs.write_total_text(spark, rp.total_downloads(_downloads(spark, folder)), path)
+    return rs.read_total_text(spark, path)
+
+
+def raw_logs_to_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepare both raw logs (salt ``test``), add the prepared events, count
+    downloads, write all outputs, and return the downloads."""
+    src = Inputs(spark, folder)
+    raw_logs = {
+        "access_log": (src.table("access_log"), ACCESS_LOG_ALIASES, {"eventId": "event_id"}),
+        "csv_log": (src.table("csv_log"), None, {"RequestID": "request_id"}),
+    }
+    return ee.raw_logs_to_reports(
+        spark, raw_logs, src.table("prepared_events"), src.denylist, src.catalog, DEFAULT_SALT,
+        new_work_dir(spark, "raw-logs-to-reports"),
+    )
