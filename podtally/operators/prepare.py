@@ -253,7 +253,7 @@ def clean_byte_ranges(log: DataFrame, id_col: str = "RequestID") -> DataFrame:
         F.col(id_col).cast("long").alias("request_id"),
         whole_number(start).alias("byte_range_start"),
         whole_number(end).alias("byte_range_end"),
-        ~(whole_number_invalid(start) | whole_number_invalid(end)).alias("valid"),
+        (~(whole_number_invalid(start) | whole_number_invalid(end))).alias("valid"),
     )
 
 

@@ -1,20 +1,225 @@
 """Independent SQL statements of job results, for testing.
 
-Each ``sql/<name>.sql`` file states, in DuckDB SQL over the tables of a data
-folder registered as views under their names, what the job of the same name
-returns.  They share no code with the Spark jobs, so agreement between the
-two is evidence that both follow the specification."""
+Each constant states, in DuckDB SQL over the tables of a data folder
+registered as views under their names, what the job of the same name
+returns.  They share no code with the Spark jobs (only common SQL fragments
+among themselves), so agreement between the two is evidence that both follow
+the specification."""
 
 from __future__ import annotations
 
-from importlib import resources
+# Rule catalog flattened to one row per non-null pattern, in catalog order.
+_RULES = """
+rules AS (
+  SELECT r.rule_pos, s.i - 1 AS pattern_pos, r.user_agents[s.i] AS pattern,
+         coalesce(r.app, 'Unknown') AS app, coalesce(r.device, 'Unknown') AS device,
+         coalesce(r.os, 'Unknown') AS os, coalesce(r.bot, false) AS bot
+  FROM ua_rules r, (SELECT unnest(range(1, 10000)) AS i) s
+  WHERE s.i <= len(r.user_agents) AND r.user_agents[s.i] IS NOT NULL
+)"""
+
+# First-match labels of every distinct agent of table {events}.
+_LABELS = _RULES + """,
+agents AS (SELECT DISTINCT coalesce(user_agent, '') AS user_agent FROM {events}),
+firsts AS (
+  SELECT a.user_agent,
+         arg_min(struct_pack(rule_pos := r.rule_pos, app := r.app, device := r.device, os := r.os, bot := r.bot),
+                 r.rule_pos * 100000 + r.pattern_pos) AS m
+  FROM agents a JOIN rules r ON regexp_matches(a.user_agent, r.pattern)
+  GROUP BY a.user_agent
+),
+labels AS (
+  SELECT a.user_agent, f.m.rule_pos AS rule_pos,
+         regexp_full_match(a.user_agent, '[ \\t\\n\\r\\f\\v]*') AS blank,
+         CASE WHEN regexp_full_match(a.user_agent, '[ \\t\\n\\r\\f\\v]*') THEN true ELSE coalesce(f.m.bot, false) END AS bot,
+         CASE WHEN regexp_full_match(a.user_agent, '[ \\t\\n\\r\\f\\v]*') OR f.m IS NULL THEN 'Unknown' ELSE f.m.app END AS app,
+         CASE WHEN regexp_full_match(a.user_agent, '[ \\t\\n\\r\\f\\v]*') OR f.m IS NULL THEN 'Unknown' ELSE f.m.device END AS device,
+         CASE WHEN regexp_full_match(a.user_agent, '[ \\t\\n\\r\\f\\v]*') OR f.m IS NULL THEN 'Unknown' ELSE f.m.os END AS os
+  FROM agents a LEFT JOIN firsts f USING (user_agent)
+)"""
+
+# Prepared events with times as UTC instants (naive timestamps in UTC).
+_EVENTS = """
+ev AS (
+  SELECT encoded_ip, coalesce(user_agent, '') AS user_agent, http_method, episode_id,
+         byte_range_start, byte_range_end,
+         timezone('UTC', try_cast(timestamp AS TIMESTAMPTZ)) AS ts
+  FROM prepared_events
+)"""
+
+# Listener-episode-day groups (offset 0) with their verdict, bots removed.
+_GROUPS = "WITH " + _EVENTS + "," + _LABELS.format(events="ev") + """,
+grp AS (
+  SELECT e.encoded_ip, e.user_agent, e.episode_id,
+         time_bucket(INTERVAL 1 DAY, e.ts) AS window_start,
+         min(e.ts) AS timestamp, count(*) AS events,
+         bool_or(lower(e.http_method) = 'get') AS has_get,
+         bool_or(lower(e.http_method) = 'get' AND (coalesce(e.byte_range_end, 0) = 0 OR
+                 (e.byte_range_end <> 1 AND e.byte_range_end IS DISTINCT FROM e.byte_range_start))) AS accepted
+  FROM ev e
+  WHERE e.encoded_ip IS NOT NULL AND e.episode_id IS NOT NULL AND e.ts IS NOT NULL
+  GROUP BY ALL
+),
+kept AS (
+  SELECT g.*, md5(g.encoded_ip || '^' || g.user_agent || '^' || g.episode_id) AS id,
+         CASE WHEN l.app <> 'Unknown' THEN l.app ELSE l.device || '.' || l.os END AS app
+  FROM grp g JOIN labels l USING (user_agent)
+  WHERE NOT l.bot
+),
+dl AS (
+  SELECT id, encoded_ip, user_agent, episode_id, timestamp, window_start, app FROM kept WHERE accepted
+)"""
+
+DOWNLOADS = _GROUPS + "\nSELECT * FROM dl"
+
+REJECTED_GROUPS = _GROUPS + """
+SELECT id, encoded_ip, user_agent, episode_id, window_start, events,
+       CASE WHEN has_get THEN 'no_bytes' ELSE 'no_get' END AS reason
+FROM kept WHERE NOT accepted"""
+
+GROUP_VERDICTS_BY_DAY = _GROUPS + """
+SELECT window_start,
+       CASE WHEN accepted THEN 'accepted' WHEN has_get THEN 'no_bytes' ELSE 'no_get' END AS verdict,
+       count(*) AS groups, sum(events) AS events
+FROM kept GROUP BY ALL"""
+
+TOTAL_DOWNLOADS = _GROUPS + "\nSELECT count(*) AS downloads FROM dl"
+
+DOWNLOADS_BY_HOUR = _GROUPS + "\nSELECT date_trunc('hour', timestamp) AS hour, count(*) AS downloads FROM dl GROUP BY ALL"
+
+DOWNLOADS_BY_EPISODE = _GROUPS + "\nSELECT episode_id, count(*) AS downloads FROM dl GROUP BY ALL"
+
+DOWNLOADS_BY_APP = _GROUPS + "\nSELECT app, count(*) AS downloads FROM dl GROUP BY ALL"
+
+DOWNLOADS_BY_EPISODE_DAY = _GROUPS + "\nSELECT episode_id, window_start, count(*) AS downloads FROM dl GROUP BY ALL"
+
+CLASSIFY_USER_AGENTS = "WITH " + _LABELS.format(events="prepared_events") + """
+SELECT l.user_agent, l.app, l.device, l.os, l.bot,
+       CASE WHEN l.app <> 'Unknown' THEN l.app ELSE l.device || '.' || l.os END AS app_label,
+       (SELECT count(*) FROM prepared_events p WHERE coalesce(p.user_agent, '') = l.user_agent) AS events
+FROM labels l"""
+
+RULE_HITS = "WITH " + _LABELS.format(events="prepared_events") + """,
+counts AS (SELECT coalesce(user_agent, '') AS user_agent, count(*) AS n FROM prepared_events GROUP BY 1)
+SELECT l.rule_pos, count(*) AS agents, sum(c.n) AS events
+FROM labels l JOIN counts c USING (user_agent)
+WHERE NOT l.blank AND l.rule_pos IS NOT NULL
+GROUP BY l.rule_pos"""
+
+USER_AGENT_PAIRS = """
+WITH n AS (SELECT encoded_ip, user_agent, count(*) AS n FROM prepared_events GROUP BY ALL)
+SELECT a.user_agent AS user_agent_a, b.user_agent AS user_agent_b, sum(a.n * b.n) AS pairs
+FROM n a JOIN n b ON a.encoded_ip = b.encoded_ip AND a.user_agent <> b.user_agent
+GROUP BY ALL"""
+
+PSEUDONYMIZE_IP = """
+SELECT eventId AS event_id,
+       CASE WHEN ipAddress IS NULL OR ipAddress = '' THEN NULL ELSE md5(ipAddress || '|test') END AS encoded_ip
+FROM access_log"""
+
+# Dotted-quad addresses as numbers (null for anything else).
+_QUAD = "'(0|[1-9][0-9]{0,2})\\.(0|[1-9][0-9]{0,2})\\.(0|[1-9][0-9]{0,2})\\.(0|[1-9][0-9]{0,2})'"
+
+
+def _quad_number(col: str) -> str:
+    parts = [f"CAST(string_split({col}, '.')[{i}] AS BIGINT)" for i in range(1, 5)]
+    ok = " AND ".join(f"{p} <= 255" for p in parts)
+    return (
+        f"(CASE WHEN regexp_full_match(coalesce({col}, ''), {_QUAD}) AND {ok} "
+        f"THEN {parts[0]} * 16777216 + {parts[1]} * 65536 + {parts[2]} * 256 + {parts[3]} END)"
+    )
+
+
+LOAD_IP_RANGES = f"""
+SELECT * FROM (
+  SELECT range_start, range_end, {_quad_number('range_start')} AS lo, {_quad_number('range_end')} AS hi, provider
+  FROM ip_ranges) r
+WHERE lo IS NOT NULL AND hi IS NOT NULL AND lo <= hi"""
+
+FILTER_IP_DENYLIST = f"""
+WITH r AS ({LOAD_IP_RANGES}),
+a AS (SELECT *, {_quad_number('ipAddress')} AS n FROM access_log)
+SELECT * EXCLUDE (n) FROM a
+WHERE n IS NULL OR NOT EXISTS (SELECT 1 FROM r WHERE a.n BETWEEN r.lo AND r.hi)"""
+
+DENYLIST_HITS_BY_PROVIDER = f"""
+WITH r AS ({LOAD_IP_RANGES}),
+a AS (SELECT row_number() OVER () AS rid, ipAddress, {_quad_number('ipAddress')} AS n FROM access_log),
+hits AS (SELECT DISTINCT a.rid, a.ipAddress, r.provider FROM a JOIN r ON a.n BETWEEN r.lo AND r.hi)
+SELECT provider, count(*) AS rows, count(DISTINCT ipAddress) AS distinct_ips FROM hits GROUP BY provider"""
+
+CLEAN_BYTE_RANGES = """
+WITH t AS (
+  SELECT RequestID, ByteRangeStart AS s, ByteRangeEnd AS e,
+         trim(ByteRangeStart, ' \t\n\r' || chr(12) || chr(11)) AS ts_, trim(ByteRangeEnd, ' \t\n\r' || chr(12) || chr(11)) AS te_
+  FROM csv_log)
+SELECT RequestID AS request_id,
+       CASE WHEN regexp_full_match(ts_, '-?[0-9]+') THEN try_cast(ts_ AS BIGINT) END AS byte_range_start,
+       CASE WHEN regexp_full_match(te_, '-?[0-9]+') THEN try_cast(te_ AS BIGINT) END AS byte_range_end,
+       (s = '' OR regexp_full_match(ts_, '-?[0-9]+')) AND (e = '' OR regexp_full_match(te_, '-?[0-9]+')) AS valid
+FROM t"""
+
+# Request-time text: date, date-time with optional fraction and zone, or Unix
+# seconds; the instant is assembled from its parts.
+CLEAN_TIMESTAMPS = """
+WITH t AS (SELECT eventId, startedAt, trim(startedAt, ' \t\n\r' || chr(12) || chr(11)) AS s FROM access_log),
+p AS (
+  SELECT *,
+    regexp_full_match(s, '\\d{4}-\\d{2}-\\d{2}') AS is_date,
+    regexp_full_match(s, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})?') AS is_dt,
+    regexp_full_match(s, '\\d+') AS is_epoch
+  FROM t),
+q AS (
+  SELECT *,
+    try_strptime(substr(s, 1, 19), '%Y-%m-%dT%H:%M:%S') AS base,
+    regexp_extract(s, '\\.(\\d{1,9})', 1) AS frac,
+    regexp_extract(s, '([+-])(\\d{2}):(\\d{2})$', ['sign', 'hh', 'mm']) AS z
+  FROM p)
+SELECT eventId AS event_id, startedAt AS raw,
+  CASE
+    WHEN is_date THEN CAST(try_strptime(s, '%Y-%m-%d') AS TIMESTAMP)
+    WHEN is_dt AND base IS NOT NULL THEN
+      base + to_microseconds(TRY_CAST(CASE WHEN frac = '' THEN '0' ELSE rpad(substr(frac, 1, 6), 6, '0') END AS BIGINT))
+           - CASE WHEN z.sign = '' THEN INTERVAL 0 MINUTE
+                  ELSE to_minutes(CAST((TRY_CAST(z.hh AS INT) * 60 + TRY_CAST(z.mm AS INT)) * (CASE WHEN z.sign = '-' THEN -1 ELSE 1 END) AS BIGINT)) END
+    WHEN is_epoch THEN CAST(to_timestamp(TRY_CAST(s AS BIGINT)) AT TIME ZONE 'UTC' AS TIMESTAMP)
+  END AS ts
+FROM q"""
+
+REPEATED_LOG_ROWS = """
+SELECT eventId AS event_id, count(*) AS copies, count(DISTINCT (city, isByteRangeRequest, byteRangeEnd, protocol,
+       referrer, country, region, longitude, byteRangeStart, userAgent, latitude, startedAt, enclosureUrl, ipAddress,
+       method)) = 1 AS identical
+FROM access_log WHERE eventId IS NOT NULL GROUP BY eventId HAVING count(*) > 1"""
+
+BOT_SHARE_BY_DAY = "WITH " + _EVENTS + "," + _LABELS.format(events="ev") + """
+SELECT date_trunc('day', e.ts) AS day, count(*) AS events,
+       sum(CASE WHEN l.bot THEN 1 ELSE 0 END) AS bot_events,
+       sum(CASE WHEN l.bot THEN 1 ELSE 0 END) / count(*) AS bot_share
+FROM ev e JOIN labels l USING (user_agent)
+WHERE e.ts IS NOT NULL GROUP BY ALL"""
 
 
 def oracle_queries() -> dict[str, str]:
     """Map job names to their SQL text."""
-    folder = resources.files(__package__) / "sql"
     return {
-        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
-        for entry in folder.iterdir()
-        if entry.name.endswith(".sql")
+        "downloads": DOWNLOADS,
+        "rejected_groups": REJECTED_GROUPS,
+        "group_verdicts_by_day": GROUP_VERDICTS_BY_DAY,
+        "total_downloads": TOTAL_DOWNLOADS,
+        "downloads_by_hour": DOWNLOADS_BY_HOUR,
+        "downloads_by_episode": DOWNLOADS_BY_EPISODE,
+        "downloads_by_app": DOWNLOADS_BY_APP,
+        "downloads_by_episode_day": DOWNLOADS_BY_EPISODE_DAY,
+        "classify_user_agents": CLASSIFY_USER_AGENTS,
+        "rule_hits": RULE_HITS,
+        "user_agent_pairs": USER_AGENT_PAIRS,
+        "pseudonymize_ip": PSEUDONYMIZE_IP,
+        "load_ip_ranges": LOAD_IP_RANGES,
+        "filter_ip_denylist": FILTER_IP_DENYLIST,
+        "denylist_hits_by_provider": DENYLIST_HITS_BY_PROVIDER,
+        "clean_byte_ranges": CLEAN_BYTE_RANGES,
+        "clean_timestamps": CLEAN_TIMESTAMPS,
+        "repeated_log_rows": REPEATED_LOG_ROWS,
+        "bot_share_by_day": BOT_SHARE_BY_DAY,
     }
