@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import download_id
 from ..operators.agents import AgentCatalog
+from ..session import ensure_checkpoint_dir
 from ..operators.downloads import GROUP_KEY, event_groups
 from ..schemas import DOWNLOAD_COLUMNS
 
@@ -40,6 +41,7 @@ class DownloadsTable:
         self.path = path.rstrip("/")
         self.catalog = catalog
         self.offset_seconds = offset_seconds
+        ensure_checkpoint_dir(spark)
 
     # storage helpers -----------------------------------------------------
     def _fs(self):
@@ -91,12 +93,14 @@ class DownloadsTable:
     def merge(self, events: DataFrame) -> None:
         """Upsert one batch of prepared events (times as instants)."""
         self._recover()
-        batch = self._batch_state(events)
+        batch = self._batch_state(events).checkpoint()
+        days = [r[0] for r in batch.select(DAY).distinct().collect()]
+        if not days:
+            return
         current = self.state()
         if current is None:
             combined = batch
         else:
-            days = [r[0] for r in batch.select(DAY).distinct().collect()]
             combined = current.where(F.col(DAY).isin(days)).select(*STATE_COLUMNS, DAY).unionByName(batch)
         merged = combined.groupBy(*GROUP_KEY, DAY).agg(
             F.min("timestamp").alias("timestamp"), F.bool_or("accepted").alias("accepted")
