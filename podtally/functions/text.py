@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 # Characters removed from both ends of user agents, methods and episode ids:
 # space, tab, newline, carriage return, form feed and vertical tab.
-EDGE_WHITESPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+EDGE_WHITESPACE_CHARS = " \t\n\r\f\x0b"
 
 
 def strip_whitespace(col: Column) -> Column:
     """Remove leading and trailing whitespace, tabs and line breaks included.
 
-    ``F.trim`` only removes spaces, so a regular expression is used."""
-    return F.regexp_replace(col, EDGE_WHITESPACE, "")
+    ``F.trim`` with no argument only removes spaces; given the character set
+    it trims all of them without a regular expression."""
+    return F.trim(col, F.lit(EDGE_WHITESPACE_CHARS))
 
 
 def is_blank(col: Column) -> Column:

@@ -29,8 +29,8 @@ def parse_trimmed_instant(text: Column) -> Column:
     as_date_time = F.when(text.rlike(HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
     seconds = text.try_cast("long")
     return (
-        F.when(text.rlike(DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp"))
-        .when(text.rlike(DATE_TIME), as_date_time.try_cast("timestamp"))
+        F.when(text.rlike(DATE_TIME), as_date_time.try_cast("timestamp"))
+        .when(text.rlike(DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp"))
         .when(
             text.rlike(EPOCH_SECONDS) & seconds.between(_MIN_EPOCH, _MAX_EPOCH),
             F.timestamp_seconds(seconds),

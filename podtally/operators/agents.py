@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..functions.fence import with_fenced_columns
 from ..functions.keys import UNKNOWN, app_label
-from ..functions.text import EDGE_WHITESPACE, is_blank
+from ..functions.text import EDGE_WHITESPACE_CHARS, is_blank
 from ..sources.catalogs import load_ua_rules
 
 EXPRESSION_PATTERN_LIMIT = 2_000
@@ -131,7 +131,7 @@ class AgentCatalog:
                 _sql_literal(app), _sql_literal(device), _sql_literal(os), _sql_literal(bot)
             )
 
-        blank = f"regexp_replace(coalesce({_AGENT}, ''), {_sql_literal(EDGE_WHITESPACE)}, '') = ''"
+        blank = f"btrim(coalesce({_AGENT}, ''), {_sql_literal(EDGE_WHITESPACE_CHARS)}) = ''"
         none = struct(UNKNOWN, UNKNOWN, UNKNOWN, False)
         if not self.patterns:
             return f"CASE WHEN {blank} THEN {struct(UNKNOWN, UNKNOWN, UNKNOWN, True)} ELSE {none} END"

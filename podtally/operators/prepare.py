@@ -225,15 +225,21 @@ def parse_exchange_events(events: DataFrame) -> DataFrame:
     """Exchange events (times as RFC 3339 text) as events with instants.
 
     Times that cannot be read become null; byte ranges become longs."""
-    return events.select(
+    trimmed = events.select(
         "encoded_ip",
         "user_agent",
         "http_method",
-        parse_instant(F.col("timestamp").cast("string")).alias("timestamp"),
+        strip_whitespace(F.col("timestamp").cast("string")).alias("_ts"),
         F.col("episode_id").cast("string").alias("episode_id"),
         F.col("byte_range_start").cast("long").alias("byte_range_start"),
         F.col("byte_range_end").cast("long").alias("byte_range_end"),
     )
+    return with_fenced_columns(
+        trimmed,
+        ["encoded_ip", "user_agent", "http_method"],
+        [parse_trimmed_instant(F.col("_ts")).alias("timestamp"), F.col("episode_id").alias("episode_id"),
+         F.col("byte_range_start").alias("byte_range_start"), F.col("byte_range_end").alias("byte_range_end")],
+    )
 
 
 def clean_timestamps(log: DataFrame, id_col: str = "eventId", time_col: str = "startedAt") -> DataFrame:

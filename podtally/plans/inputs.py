@@ -47,8 +47,12 @@ class Inputs:
         self.spark = configure(spark)
         self.folder = folder
 
+    # Request-level tables: per-row parsing and matching run before the first
+    # shuffle, so they are spread over the cores when they arrive in few splits.
+    LOGS = ("access_log", "csv_log", "prepared_events")
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.folder, name, spread=name in self.LOGS)
 
     @cached_property
     def catalog(self) -> AgentCatalog:

@@ -5,6 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``).
+
+    With ``spread``, see ``spread_over_cores``."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_over_cores(df) if spread else df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin an input that has fewer partitions than the cluster has
+    cores, so per-row work before the first shuffle runs on every core.
+
+    A large table read from many files or row groups already has far more
+    partitions than cores and is returned unchanged; only a small input that
+    arrives as one or a few splits pays the (small) extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
