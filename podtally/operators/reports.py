@@ -56,3 +56,30 @@ def downloads_by_user_agent(downloads: DataFrame) -> DataFrame:
 def total_downloads(downloads: DataFrame) -> DataFrame:
     """Exactly one row: the number of downloads (0 for empty input)."""
     return downloads.agg(F.count(F.lit(1)).alias("downloads"))
+
+
+# grouping_id of each set of ``report_counts`` over (hour, episode_id, app):
+# a bit is set for every column left out of the set.
+_HOURLY, _EPISODES, _APPS = 0b011, 0b101, 0b110
+
+
+def report_counts(downloads: DataFrame) -> DataFrame:
+    """The hourly, episode and app counts in one aggregation (grouping sets),
+    so the downloads are read and shuffled once for all three reports.
+
+    Columns: ``report`` (hourly, episodes or apps), ``value``, ``count``."""
+    keyed = downloads.select(hour_label(F.col("timestamp")).alias("hour"), "episode_id", "app")
+    grouped = keyed.groupingSets([["hour"], ["episode_id"], ["app"]], "hour", "episode_id", "app").agg(
+        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_set")
+    )
+    return grouped.select(
+        F.when(F.col("_set") == _HOURLY, F.lit("hourly"))
+        .when(F.col("_set") == _EPISODES, F.lit("episodes"))
+        .otherwise(F.lit("apps"))
+        .alias("report"),
+        F.when(F.col("_set") == _HOURLY, F.col("hour"))
+        .when(F.col("_set") == _EPISODES, F.col("episode_id"))
+        .otherwise(F.col("app"))
+        .alias("value"),
+        "count",
+    )

@@ -47,12 +47,11 @@ class Inputs:
         self.spark = configure(spark)
         self.folder = folder
 
-    # Request-level tables: per-row parsing and matching run before the first
-    # shuffle, so they are spread over the cores when they arrive in few splits.
-    LOGS = ("access_log", "csv_log", "prepared_events")
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name, spread=name in self.LOGS)
+    def table(self, name: str, spread: bool = False) -> DataFrame:
+        """A table of the folder.  ``spread`` suits jobs whose per-row work
+        (time parsing, validation) before the first shuffle is heavy: an input
+        that arrives in fewer splits than cores is spread over them."""
+        return read_table(self.spark, self.folder, name, spread=spread)
 
     @cached_property
     def catalog(self) -> AgentCatalog:
@@ -65,15 +64,15 @@ class Inputs:
     @property
     def prepared_events(self) -> DataFrame:
         """The provider's prepared events with times parsed to instants."""
-        return parse_exchange_events(self.table("prepared_events"))
+        return parse_exchange_events(self.table("prepared_events", spread=True))
 
     def prepare_access_log(self, salt: str = DEFAULT_SALT) -> PreparedLog:
         return prepare_log(
-            self.table("access_log"), self.denylist, salt,
+            self.table("access_log", spread=True), self.denylist, salt,
             aliases=ACCESS_LOG_ALIASES, keep={"eventId": "event_id"},
         )
 
     def prepare_csv_log(self, salt: str = DEFAULT_SALT) -> PreparedLog:
         return prepare_log(
-            self.table("csv_log"), self.denylist, salt, keep={"RequestID": "request_id"},
+            self.table("csv_log", spread=True), self.denylist, salt, keep={"RequestID": "request_id"},
         )

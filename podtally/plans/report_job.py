@@ -16,11 +16,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.agents import AgentCatalog
 from ..operators.downloads import downloads as count_downloads
 from ..operators.prepare import parse_exchange_events
-from ..operators.reports import downloads_by_app, downloads_by_episode, hourly_report, total_downloads
+from ..operators.reports import report_counts
 from ..session import ensure_checkpoint_dir
 from ..sources.exchange import read_exchange_events, write_download_files
 from ..sources.reports import write_report_csv, write_total_text
@@ -54,13 +55,18 @@ class ReportPaths:
 
 
 def write_reports(spark: SparkSession, downloads: DataFrame, out_dir: str) -> ReportPaths:
-    """Write the download files, the three reports and the total."""
+    """Write the download files, the three reports and the total.
+
+    The three reports come from one grouping-sets aggregation, checkpointed
+    (it has one row per hour, episode and app); each report file and the
+    total are then cut from that small table."""
     paths = ReportPaths(out_dir.rstrip("/"))
     write_download_files(downloads, paths.downloads)
-    write_report_csv(spark, hourly_report(downloads), paths.hourly)
-    write_report_csv(spark, downloads_by_episode(downloads), paths.episodes)
-    write_report_csv(spark, downloads_by_app(downloads), paths.apps)
-    write_total_text(spark, total_downloads(downloads), paths.total)
+    counts = report_counts(downloads).checkpoint()
+    for name, path in (("hourly", paths.hourly), ("episodes", paths.episodes), ("apps", paths.apps)):
+        write_report_csv(spark, counts.where(F.col("report") == name).select("value", "count"), path)
+    total = counts.where(F.col("report") == "hourly").agg(F.sum("count").alias("downloads"))
+    write_total_text(spark, total, paths.total)
     return paths
 
 
