@@ -200,6 +200,115 @@ FROM ev e JOIN labels l USING (user_agent)
 WHERE e.ts IS NOT NULL GROUP BY ALL"""
 
 
+_WS = "' \t\n\r' || chr(12) || chr(11)"
+
+
+def _trim(col: str) -> str:
+    return f"trim({col}, {_WS})"
+
+
+def _instant(col: str) -> str:
+    """DuckDB expression for the request-time grammar: date; date-time with
+    1-9 fraction digits (kept to the microsecond) and optional zone (none is
+    UTC); or Unix seconds."""
+    s = _trim(col)
+    base = f"try_strptime(substr({s}, 1, 19), '%Y-%m-%dT%H:%M:%S')"
+    frac = f"regexp_extract({s}, '\\.(\\d{{1,9}})', 1)"
+    micros = f"TRY_CAST(CASE WHEN {frac} = '' THEN '0' ELSE rpad(substr({frac}, 1, 6), 6, '0') END AS BIGINT)"
+    zone = "'([+-])(\\d{2}):(\\d{2})$'"
+    sign = f"regexp_extract({s}, {zone}, 1)"
+    hh = f"TRY_CAST(regexp_extract({s}, {zone}, 2) AS BIGINT)"
+    mm = f"TRY_CAST(regexp_extract({s}, {zone}, 3) AS BIGINT)"
+    minutes = f"(CASE WHEN {sign} = '' THEN 0 ELSE ({hh} * 60 + {mm}) * (CASE WHEN {sign} = '-' THEN -1 ELSE 1 END) END)"
+    dt_shape = "'\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})?'"
+    epoch = f"TRY_CAST({s} AS BIGINT)"
+    return (
+        f"(CASE WHEN regexp_full_match({s}, {dt_shape}) AND {base} IS NOT NULL "
+        f"THEN {base} + to_microseconds({micros}) - to_minutes({minutes}) "
+        f"WHEN regexp_full_match({s}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime({s}, '%Y-%m-%d') AS TIMESTAMP) "
+        f"WHEN regexp_full_match({s}, '\\d+') AND {epoch} BETWEEN -62135596800 AND 253402300799 "
+        f"THEN CAST(to_timestamp({epoch}) AT TIME ZONE 'UTC' AS TIMESTAMP) END)"
+    )
+
+
+def _whole(col: str) -> str:
+    t = _trim(col)
+    return f"(CASE WHEN regexp_full_match({t}, '-?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END)"
+
+
+def _whole_bad(col: str) -> str:
+    return f"({col} <> '' AND {_whole(col)} IS NULL)"
+
+
+def _int32_bad(value: str) -> str:
+    return f"({value} IS NOT NULL AND {value} NOT BETWEEN -2147483648 AND 2147483647)"
+
+
+def _prepared(table: str, ip: str, agent: str, method: str, time: str, url: str,
+              start_value: str, end_value: str, start_bad: str, end_bad: str, keep: str) -> str:
+    """Rows of a raw log after the denylist, with cleaned fields and reason."""
+    return f"""
+r AS ({LOAD_IP_RANGES}),
+a AS (
+  SELECT {keep} AS kept, {ip} AS ip, {_quad_number(ip)} AS n,
+         {_trim(f"coalesce({agent}, '')")} AS user_agent, {_trim(method)} AS http_method,
+         {_instant(time)} AS timestamp, {_trim(f"CAST({url} AS VARCHAR)")} AS episode_id,
+         {start_value} AS byte_range_start, {end_value} AS byte_range_end,
+         {start_bad} AS start_bad, {end_bad} AS end_bad
+  FROM {table}),
+v AS (SELECT * FROM a WHERE n IS NULL OR NOT EXISTS (SELECT 1 FROM r WHERE a.n BETWEEN r.lo AND r.hi)),
+c AS (
+  SELECT *, CASE
+      WHEN ip IS NULL OR ip = '' THEN 'ip'
+      WHEN http_method IS NULL OR http_method = '' THEN 'http_method'
+      WHEN timestamp IS NULL THEN 'timestamp'
+      WHEN episode_id IS NULL OR episode_id = '' THEN 'episode_id'
+      WHEN start_bad OR {_int32_bad('byte_range_start')} THEN 'byte_range_start'
+      WHEN end_bad OR {_int32_bad('byte_range_end')} THEN 'byte_range_end'
+    END AS reason
+  FROM v)"""
+
+
+_ACCESS = _prepared("access_log", "ipAddress", "userAgent", "method", "startedAt", "enclosureUrl",
+                    "byteRangeStart", "byteRangeEnd", "false", "false", "eventId")
+_CSV = _prepared("csv_log", "IPAddress", "UserAgent", "HTTPMethod", "Timestamp", "EnclosureURL",
+                 _whole("ByteRangeStart"), _whole("ByteRangeEnd"), _whole_bad("ByteRangeStart"),
+                 _whole_bad("ByteRangeEnd"), "RequestID")
+_EVENT_OUT = """md5(ip || '|test') AS encoded_ip, user_agent, http_method, timestamp, episode_id,
+       byte_range_start, byte_range_end"""
+
+PREPARE_ACCESS_LOG = f"WITH {_ACCESS}\nSELECT {_EVENT_OUT} FROM c WHERE reason IS NULL"
+PREPARE_CSV_LOG = f"WITH {_CSV}\nSELECT {_EVENT_OUT} FROM c WHERE reason IS NULL"
+INVALID_LOG_ROWS = f"WITH {_CSV}\nSELECT kept AS request_id, reason FROM c WHERE reason IS NOT NULL"
+
+USER_AGENT_LOOKBACK = """
+WITH e AS (
+  SELECT encoded_ip, user_agent, http_method, timezone('UTC', try_cast(timestamp AS TIMESTAMPTZ)) AS timestamp,
+         episode_id, CAST(byte_range_start AS BIGINT) AS byte_range_start, CAST(byte_range_end AS BIGINT) AS byte_range_end
+  FROM prepared_events),
+t AS (SELECT *, CAST(floor(epoch(timestamp)) AS BIGINT) AS u FROM e WHERE timestamp IS NOT NULL)
+SELECT x.encoded_ip, x.user_agent, x.http_method, x.timestamp, x.episode_id, x.byte_range_start, x.byte_range_end,
+       coalesce((SELECT list(struct_pack(user_agent := y.user_agent, unix := y.u) ORDER BY y.u DESC)
+                 FROM t y
+                 WHERE y.encoded_ip = x.encoded_ip AND y.user_agent IS DISTINCT FROM x.user_agent
+                   AND NOT contains(y.user_agent, 'okhttp') AND NOT contains(y.user_agent, 'AppleCoreMedia')
+                   AND y.u > x.u - 300 AND y.u < x.u), []) AS ip_user_agents
+FROM t x"""
+
+TOP_USER_AGENT_PAIRS = f"""
+WITH p AS ({USER_AGENT_PAIRS})
+SELECT CAST(row_number() OVER (ORDER BY pairs DESC, user_agent_a, user_agent_b) AS INT) AS rank, *
+FROM p WHERE user_agent_a < user_agent_b
+ORDER BY pairs DESC, user_agent_a, user_agent_b LIMIT 20"""
+
+IP_AGENT_FANOUT = _GROUPS + """,
+per_ip AS (
+  SELECT encoded_ip, count(*) AS events, count(DISTINCT coalesce(user_agent, '')) AS agents,
+         count(DISTINCT episode_id) AS episodes
+  FROM prepared_events WHERE encoded_ip IS NOT NULL GROUP BY encoded_ip)
+SELECT p.*, coalesce((SELECT count(*) FROM dl WHERE dl.encoded_ip = p.encoded_ip), 0) AS downloads FROM per_ip p"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Map job names to their SQL text."""
     return {
@@ -222,4 +331,10 @@ def oracle_queries() -> dict[str, str]:
         "clean_timestamps": CLEAN_TIMESTAMPS,
         "repeated_log_rows": REPEATED_LOG_ROWS,
         "bot_share_by_day": BOT_SHARE_BY_DAY,
+        "prepare_access_log": PREPARE_ACCESS_LOG,
+        "prepare_csv_log": PREPARE_CSV_LOG,
+        "invalid_log_rows": INVALID_LOG_ROWS,
+        "user_agent_lookback": USER_AGENT_LOOKBACK,
+        "top_user_agent_pairs": TOP_USER_AGENT_PAIRS,
+        "ip_agent_fanout": IP_AGENT_FANOUT,
     }
