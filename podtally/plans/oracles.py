@@ -309,6 +309,68 @@ per_ip AS (
 SELECT p.*, coalesce((SELECT count(*) FROM dl WHERE dl.encoded_ip = p.encoded_ip), 0) AS downloads FROM per_ip p"""
 
 
+DOWNLOADS_BY_USER_AGENT = _GROUPS + "\nSELECT user_agent, count(*) AS downloads FROM dl GROUP BY ALL"
+DOWNLOADS_BY_DAY = _GROUPS + "\nSELECT window_start, count(*) AS downloads FROM dl GROUP BY ALL"
+DOWNLOADS_BY_APP_DAY = _GROUPS + "\nSELECT app, window_start, count(*) AS downloads FROM dl GROUP BY ALL"
+
+FILTER_BOTS = "WITH " + _LABELS.format(events="prepared_events") + """
+SELECT p.* FROM prepared_events p JOIN labels l ON coalesce(p.user_agent, '') = l.user_agent WHERE NOT l.bot"""
+
+UNRECOGNIZED_USER_AGENTS = "WITH " + _LABELS.format(events="prepared_events") + """
+SELECT l.user_agent, count(*) AS events
+FROM labels l JOIN prepared_events p ON coalesce(p.user_agent, '') = l.user_agent
+WHERE NOT l.bot AND l.app = 'Unknown' AND l.os = 'Unknown' GROUP BY l.user_agent"""
+
+UNRECOGNIZED_AGENT_SHARE = "WITH " + _LABELS.format(events="agent_shares") + """
+SELECT s.user_agent, TRY_CAST(s.percent AS DOUBLE) AS percent
+FROM agent_shares s JOIN labels l ON coalesce(s.user_agent, '') = l.user_agent
+WHERE NOT l.bot AND l.app = 'Unknown' AND l.os = 'Unknown'"""
+
+LOAD_UA_RULES = "WITH " + _RULES + """
+SELECT CAST(row_number() OVER (ORDER BY rule_pos, pattern_pos) - 1 AS INT) AS priority, rule_pos, pattern,
+       app, device, os, bot
+FROM rules"""
+
+SHADOWED_RULES = "WITH " + _RULES + """,
+agents AS (SELECT DISTINCT coalesce(user_agent, '') AS user_agent FROM prepared_events
+           WHERE NOT regexp_full_match(coalesce(user_agent, ''), '[ \\t\\n\\r\\f\\v]*')),
+hits AS (SELECT a.user_agent, r.rule_pos, r.pattern_pos, r.pattern,
+                row_number() OVER (PARTITION BY a.user_agent ORDER BY r.rule_pos, r.pattern_pos) AS k
+         FROM agents a JOIN rules r ON regexp_matches(a.user_agent, r.pattern))
+SELECT rule_pos, CAST(pattern_pos AS INT) AS pattern_pos, pattern, count(*) AS agents_matched
+FROM hits GROUP BY rule_pos, pattern_pos, pattern HAVING sum(CASE WHEN k = 1 THEN 1 ELSE 0 END) = 0"""
+
+OVERLAPPING_IP_RANGES = f"""
+WITH v AS ({LOAD_IP_RANGES}),
+d AS (SELECT range_start, range_end, provider, lo, hi, count(*) AS copies FROM v GROUP BY ALL),
+o AS (SELECT a.range_start, a.range_end, a.provider, count(*) AS overlaps
+      FROM d a JOIN d b ON (a.range_start, a.range_end, a.provider) <> (b.range_start, b.range_end, b.provider)
+                       AND a.lo <= b.hi AND b.lo <= a.hi
+      GROUP BY ALL)
+SELECT d.range_start, d.range_end, d.provider, d.copies, coalesce(o.overlaps, 0) AS overlaps
+FROM d LEFT JOIN o USING (range_start, range_end, provider)
+WHERE d.copies > 1 OR coalesce(o.overlaps, 0) > 0"""
+
+NORMALIZE_COLUMNS = """
+SELECT IPAddress AS ip, UserAgent AS user_agent, HTTPMethod AS http_method, Timestamp AS timestamp,
+       EnclosureURL AS episode_id, ByteRangeStart AS byte_range_start, ByteRangeEnd AS byte_range_end
+FROM csv_log"""
+
+LOOKBACK_APP_HINTS = _GROUPS + """,
+t AS (SELECT encoded_ip, user_agent, CAST(floor(epoch(ts)) AS BIGINT) AS u FROM ev WHERE ts IS NOT NULL),
+g AS (SELECT *, CAST(floor(epoch(timestamp)) AS BIGINT) AS u FROM dl
+      WHERE contains(user_agent, 'AppleCoreMedia') OR contains(user_agent, 'okhttp')),
+h AS (SELECT g.id, g.window_start, g.user_agent, g.app,
+             (SELECT y.user_agent FROM t y
+              WHERE y.encoded_ip = g.encoded_ip AND y.user_agent <> g.user_agent
+                AND NOT contains(y.user_agent, 'okhttp') AND NOT contains(y.user_agent, 'AppleCoreMedia')
+                AND y.u > g.u - 300 AND y.u < g.u
+              ORDER BY y.u DESC, y.user_agent LIMIT 1) AS hint_user_agent
+      FROM g)
+SELECT h.*, CASE WHEN l.app <> 'Unknown' THEN l.app ELSE l.device || '.' || l.os END AS hint_app
+FROM h LEFT JOIN labels l ON l.user_agent = h.hint_user_agent"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Map job names to their SQL text."""
     return {
@@ -337,4 +399,15 @@ def oracle_queries() -> dict[str, str]:
         "user_agent_lookback": USER_AGENT_LOOKBACK,
         "top_user_agent_pairs": TOP_USER_AGENT_PAIRS,
         "ip_agent_fanout": IP_AGENT_FANOUT,
+        "downloads_by_user_agent": DOWNLOADS_BY_USER_AGENT,
+        "downloads_by_day": DOWNLOADS_BY_DAY,
+        "downloads_by_app_day": DOWNLOADS_BY_APP_DAY,
+        "filter_bots": FILTER_BOTS,
+        "unrecognized_user_agents": UNRECOGNIZED_USER_AGENTS,
+        "unrecognized_agent_share": UNRECOGNIZED_AGENT_SHARE,
+        "load_ua_rules": LOAD_UA_RULES,
+        "shadowed_rules": SHADOWED_RULES,
+        "overlapping_ip_ranges": OVERLAPPING_IP_RANGES,
+        "normalize_columns": NORMALIZE_COLUMNS,
+        "lookback_app_hints": LOOKBACK_APP_HINTS,
     }
