@@ -13,7 +13,7 @@ from podtally.sources import exchange as ex
 from podtally.sources import logs
 from podtally.sources import reports as rs
 
-# Text that stresses quoting: commas, quotes, line breaks, padding, non-ASCII.
+# Made-up text that stresses quoting: commas, quotes, line breaks, padding, non-ASCII.
 AWKWARD = ['plain', 'a,b', 'say "hi"', 'two\nlines', '  padded  ', 'café 收听', '', '"', ',', 'tab\there']
 
 
