@@ -7,10 +7,10 @@ with ``t - 300 < u < t``.
 
 Plan: a range-framed window partitioned by (address, time bucket) and ordered
 by seconds.  Partitioning by address alone would put a gateway address that
-carries a large share of all traffic into one task; with buckets every task
-holds at most one bucket of one address.  Informative events in the last 299
-seconds of a bucket are also copied into the next bucket as candidates only,
-so frames that cross a bucket boundary are complete.
+carries a large share of all traffic into one task; with buckets every window
+partition holds at most one hour of one address.  Informative events in the
+last 299 seconds of a bucket are also copied into the next bucket as
+candidates only, so frames that cross a bucket boundary are complete.
 """
 
 from __future__ import annotations
@@ -41,18 +41,26 @@ def _bucketed(rows: DataFrame, candidates: DataFrame, bucket_seconds: int) -> Da
 def user_agent_lookback(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Every event (unreadable times skipped) with ``ip_user_agents``: the
     candidate (user_agent, unix) entries, newest first, repeats kept; the list
-    is empty, never null, when there are none."""
+    is empty, never null, when there are none.
+
+    Each event is read once and is both a query row (in its own bucket) and a
+    candidate for later rows; an informative event in the last 299 seconds of
+    its bucket is also copied, as a candidate only, into the next bucket."""
+    reach = LOOKBACK_SECONDS - 1
     timed = events.where(F.col("timestamp").isNotNull()).withColumn("_t", F.unix_seconds("timestamp"))
-    rows = timed.select(*EVENT_FIELDS, "_t", F.lit(True).alias("_query"))
-    candidates = timed.where(~is_generic_agent(F.col("user_agent"))).select(
-        "encoded_ip", F.col("user_agent").alias("_cand_ua"), "_t", F.lit(False).alias("_query")
-    )
-    both = _bucketed(rows, candidates, bucket_seconds)
-    frame = (
-        Window.partitionBy("encoded_ip", "_bucket").orderBy("_t").rangeBetween(-(LOOKBACK_SECONDS - 1), -1)
-    )
+    own = F.floor(F.col("_t") / bucket_seconds)
+    informative = ~is_generic_agent(F.col("user_agent"))
+    spills = informative & (F.col("_t") - own * bucket_seconds >= bucket_seconds - reach)
+    both = timed.select(
+        *EVENT_FIELDS,
+        "_t",
+        informative.alias("_informative"),
+        own.alias("_own"),
+        F.explode(F.when(spills, F.array(own, own + 1)).otherwise(F.array(own))).alias("_bucket"),
+    ).withColumn("_query", F.col("_bucket") == F.col("_own"))
+    frame = Window.partitionBy("encoded_ip", "_bucket").orderBy("_t").rangeBetween(-reach, -1)
     seen = F.collect_list(
-        F.when(~F.col("_query"), F.struct(F.col("_t").alias("unix"), F.col("_cand_ua").alias("user_agent")))
+        F.when(F.col("_informative"), F.struct(F.col("_t").alias("unix"), F.col("user_agent").alias("user_agent")))
     ).over(frame)
     listed = both.withColumn("_seen", seen).where(F.col("_query"))
     others = F.filter(F.col("_seen"), lambda x: ~x["user_agent"].eqNullSafe(F.col("user_agent")))
