@@ -9,10 +9,10 @@ hash or sort-merge join on the bucket beyond that size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.netaddr import bucket_of, with_ipv4_number
+from ..functions.netaddr import BUCKET_BITS, bucket_of, with_ipv4_number
 from ..sources.catalogs import load_ip_ranges, merge_bucket_pieces, range_buckets
 
 BROADCAST_PIECE_LIMIT = 2_000_000
@@ -111,37 +111,56 @@ def denylist_hits_by_provider(log: DataFrame, ip_ranges: DataFrame, ip_col: str
     )
 
 
+def _marks_before(marks: DataFrame, queries: DataFrame, strict: bool) -> DataFrame:
+    """For each query row (``_key``, ``_v``), ``_below``: the number of mark
+    values (``_v``) below it, strictly (``<``) or not (``<=``).
+
+    Exact rank counting without pairs: a running sum of marks per /16 bucket
+    of the value, ordered so that ties fall on the right side, plus the
+    marks of all lower buckets.  The per-bucket totals have at most one row
+    per /16 bucket of the address space (65,536), so their prefix sum runs
+    in one small window and the result is broadcast."""
+    both = marks.select(F.lit(None).cast("struct<range_start:string,range_end:string,provider:string>").alias("_key"),
+                        "_v", F.lit(1).alias("_mark")).unionByName(
+        queries.select("_key", "_v", F.lit(0).alias("_mark"))
+    ).withColumn("_vb", F.shiftright("_v", BUCKET_BITS))
+    tie = F.col("_mark").asc() if strict else F.col("_mark").desc()
+    running = Window.partitionBy("_vb").orderBy(F.col("_v").asc(), tie).rowsBetween(Window.unboundedPreceding, 0)
+    within = both.withColumn("_in_bucket", F.sum("_mark").over(running)).where(F.col("_mark") == 0)
+    totals = both.groupBy("_vb").agg(F.sum("_mark").alias("_marks"))
+    lower = totals.select(
+        "_vb", F.coalesce(F.sum("_marks").over(Window.orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)),
+                          F.lit(0)).alias("_lower")
+    )
+    return within.join(F.broadcast(lower), "_vb").select(
+        "_key", (F.col("_lower") + F.col("_in_bucket")).alias("_below")
+    )
+
+
 def overlapping_ip_ranges(ip_ranges: DataFrame) -> DataFrame:
     """Ranges listed more than once or sharing an address with another
     distinct range, with their copy count and number of overlapping ranges.
 
-    A range is a distinct (range_start, range_end, provider).  Overlap
-    candidates meet in a shared /16 bucket; pairs seen in several buckets are
-    counted once."""
+    A range is a distinct (range_start, range_end, provider).  Range b shares
+    an address with a exactly when ``b.lo <= a.hi`` and ``b.hi >= a.lo``, and
+    every b with ``b.hi < a.lo`` also has ``b.lo <= a.hi``, so
+
+        overlaps(a) = #{b: b.lo <= a.hi} - #{b: b.hi < a.lo} - 1
+
+    (the 1 is a itself).  Both counts are ranks, found by sorting, so no pair
+    of ranges is ever built, however many ranges share a bucket."""
     valid = load_ip_ranges(ip_ranges)
     ranges = valid.groupBy("range_start", "range_end", "provider", "lo", "hi").agg(
         F.count(F.lit(1)).alias("copies")
-    )
-    pieces = range_buckets(ranges.select("range_start", "range_end", "provider", "lo", "hi"),
-                           "range_start", "range_end", "provider")
-    key = F.struct("range_start", "range_end", "provider")
-    a = pieces.select(key.alias("a"), "bucket", F.col("lo").alias("alo"), F.col("hi").alias("ahi"))
-    b = pieces.select(key.alias("b"), "bucket", F.col("lo").alias("blo"), F.col("hi").alias("bhi"))
-    pairs = (
-        a.join(b, "bucket")
-        .where((F.col("a") != F.col("b")) & (F.col("alo") <= F.col("bhi")) & (F.col("blo") <= F.col("ahi")))
-        .select("a", "b")
-        .distinct()
-    )
-    overlaps = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("overlaps")).select(
-        F.col("a.range_start").alias("range_start"),
-        F.col("a.range_end").alias("range_end"),
-        F.col("a.provider").alias("provider"),
-        "overlaps",
-    )
-    return (
-        ranges.join(overlaps, ["range_start", "range_end", "provider"], "left")
-        .select("range_start", "range_end", "provider", "copies",
-                F.coalesce("overlaps", F.lit(0)).cast("long").alias("overlaps"))
-        .where((F.col("copies") > 1) | (F.col("overlaps") > 0))
-    )
+    ).withColumn("_key", F.struct("range_start", "range_end", "provider"))
+    starts_upto_end = _marks_before(
+        ranges.select(F.col("lo").alias("_v")), ranges.select("_key", F.col("hi").alias("_v")), strict=False
+    ).withColumnRenamed("_below", "_reach")
+    ends_before_start = _marks_before(
+        ranges.select(F.col("hi").alias("_v")), ranges.select("_key", F.col("lo").alias("_v")), strict=True
+    ).withColumnRenamed("_below", "_clear")
+    counted = ranges.join(starts_upto_end, "_key").join(ends_before_start, "_key")
+    return counted.select(
+        "range_start", "range_end", "provider", "copies",
+        (F.col("_reach") - F.col("_clear") - 1).cast("long").alias("overlaps"),
+    ).where((F.col("copies") > 1) | (F.col("overlaps") > 0))

@@ -57,6 +57,40 @@ def test_overlapping_ranges(spark, ranges):
     }
 
 
+def test_overlap_counts_match_brute_force(spark):
+    rows = [
+        ("1.0.0.0", "1.0.0.9", "A"),
+        ("1.0.0.9", "1.0.0.20", "B"),      # touches the first at one address
+        ("1.0.0.21", "1.0.0.30", "A"),     # adjacent to the second, no overlap
+        ("1.0.0.21", "1.0.0.30", None),    # same numbers, no provider
+        ("1.0.0.21", "1.0.0.30", None),
+        ("0.255.0.0", "2.0.0.0", "C"),     # spans many /16 buckets, covers all above
+        ("5.5.5.5", "5.5.5.5", "D"),
+        ("5.5.5.6", "5.5.5.4", "D"),       # start above end: left out
+        ("x", "5.5.5.5", "D"),             # not an address: left out
+        ("255.255.255.255", "255.255.255.255", "E"),
+    ]
+    df = spark.createDataFrame(rows, "range_start string, range_end string, provider string")
+
+    def number(text):
+        return sum(int(part) << shift for part, shift in zip(text.split("."), (24, 16, 8, 0)))
+
+    valid = [r for r in rows if r[0] != "x" and number(r[0]) <= number(r[1])]
+    distinct = set(valid)
+    expected = {}
+    for a in distinct:
+        overlaps = sum(1 for b in distinct
+                       if b != a and number(b[0]) <= number(a[1]) and number(b[1]) >= number(a[0]))
+        if valid.count(a) > 1 or overlaps:
+            expected[a] = (valid.count(a), overlaps)
+    got = {(r.range_start, r.range_end, r.provider): (r.copies, r.overlaps)
+           for r in dn.overlapping_ip_ranges(df).collect()}
+    assert got == expected
+    assert got[("0.255.0.0", "2.0.0.0", "C")] == (1, 4)
+    plan = dn.overlapping_ip_ranges(df)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
 def test_denylist_plan_is_an_equi_join(spark, ranges):
     df = spark.createDataFrame([("3.121.0.5",)], "ip string")
     plan = dn.filter_ip_denylist(df, ranges, "ip")._jdf.queryExecution().executedPlan().toString()
