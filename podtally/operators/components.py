@@ -4,12 +4,22 @@ Nodes are distinct agents and distinct addresses; an edge joins an address
 and an agent that occur in the same request.  Each agent is labelled with the
 smallest agent (code-point order) of its connected component.
 
-Plan: min-label propagation over the de-duplicated edge table, alternating
-agent -> address -> agent, each half-step one aggregation with map-side
-partial minima (a gateway address with many agents costs one row per task).
-The loop stops when no label changes; every round's labels are checkpointed
-to the cluster's checkpoint folder so lineage stays short and a lost executor
-only recomputes one round.
+Plan: the alternating large-star / small-star algorithm (Kiveris et al.,
+"Connected Components in MapReduce and Beyond", 2014), which reaches a
+forest of stars, each star one component with its smallest node at the
+centre, in O(log^2 n) rounds and in practice about log n, whatever the
+graph's shape.  Node ids put every agent before every address (``0`` and
+``1`` prefixes), so a centre is always the component's smallest agent.
+
+Every step is one aggregation of each node's smallest neighbour (map-side
+partial minima, so a gateway address or a star centre with millions of
+edges costs one row per task in the shuffle) and one join of the edges with
+those minima; the edges emitted are never more than the edges read, and no
+pairs of neighbours are built.  Each round's edges are written as a table in
+a fresh folder under the cluster's shared folder (``spark.checkpoint.dir``)
+and read back, so neither lineage nor plan grows with the rounds and a lost
+executor only recomputes one round.  A round's folder is removed once the
+next round is written.
 """
 
 from __future__ import annotations
@@ -17,36 +27,79 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir, remove_work_dir
+
 MAX_ROUNDS = 200
 
 
+def _node_minima(edges: DataFrame) -> DataFrame:
+    """``u, m``: each node and the smallest of itself and its neighbours."""
+    return edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect each node's larger neighbours to its neighbourhood minimum.
+
+    ``edges`` holds each undirected edge once as ``hi > lo``; the result too."""
+    both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
+    )
+    larger = both.where(F.col("v") > F.col("u"))
+    return larger.join(_node_minima(both), "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect each node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
+    keyed = down.join(_node_minima(down), "u")
+    moved = keyed.where(F.col("v") != F.col("m")).select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+    own = keyed.select(F.col("u").alias("hi"), F.col("m").alias("lo"))
+    return moved.unionByName(own).distinct()
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node has at most one parent and every parent is a
+    centre (has no parent itself)."""
+    parents = edges.select(F.col("lo").alias("hi"))
+    deep = parents.join(edges.select("hi"), "hi", "left_semi").limit(1).count()
+    if deep:
+        return False
+    return edges.groupBy("hi").count().where(F.col("count") > 1).limit(1).count() == 0
+
+
 def ua_ip_components(events: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """One row per distinct agent: ``user_agent, component,
     component_agents``."""
-    edges = (
+    spark = events.sparkSession
+    work = new_work_dir(spark, "components")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    edges = stored(
         events.where(F.col("encoded_ip").isNotNull())
-        .select("encoded_ip", F.coalesce("user_agent", F.lit("")).alias("user_agent"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = edges.select("user_agent").distinct().withColumn("label", F.col("user_agent")).checkpoint()
-    for _ in range(max_rounds):
-        per_address = edges.join(labels, "user_agent").groupBy("encoded_ip").agg(F.min("label").alias("address_label"))
-        proposed = edges.join(per_address, "encoded_ip").groupBy("user_agent").agg(
-            F.min("address_label").alias("proposed")
-        )
-        updated = (
-            labels.join(proposed, "user_agent", "left")
-            .select("user_agent", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                    (F.coalesce("proposed", "label") < F.col("label")).alias("_changed"))
-            .checkpoint()
+        .select(
+            F.concat(F.lit("1"), F.col("encoded_ip")).alias("hi"),
+            F.concat(F.lit("0"), F.coalesce("user_agent", F.lit(""))).alias("lo"),
         )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+        .distinct(),
+        "round-0",
+    )
+    agents = edges.select(F.col("lo").alias("node")).distinct()
+    for round_ in range(1, max_rounds + 1):
+        if _is_star_forest(edges):
             break
+        edges = stored(_small_star(_large_star(edges)), f"round-{round_}")
+        if round_ > 1:
+            remove_work_dir(spark, f"{work}/round-{round_ - 1}")
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    centre = agents.join(edges.select(F.col("hi").alias("node"), F.col("lo").alias("centre")), "node", "left")
+    labels = centre.select(
+        F.substring(F.col("node"), 2, 1 << 30).alias("user_agent"),
+        F.substring(F.coalesce("centre", "node"), 2, 1 << 30).alias("label"),
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_agents"))
     return labels.join(sizes, "label").select(
         "user_agent", F.col("label").alias("component"), "component_agents"

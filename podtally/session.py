@@ -58,3 +58,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return spark.sparkContext.getCheckpointDir()
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder made by ``new_work_dir`` earlier in the same run.
+
+    Callers pass only folders they created themselves, never a path that
+    came from an argument, a setting or the data."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

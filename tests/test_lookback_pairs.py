@@ -105,6 +105,21 @@ def test_components_match_union_find(spark):
     assert got == brute_components(rows)
 
 
+def test_long_chains_converge_in_few_rounds(spark):
+    import random
+
+    ascending = [f"n{i:04d}" for i in range(600)]
+    shuffled = [f"m{i:04d}" for i in range(400)]
+    random.Random(3).shuffle(shuffled)
+    rows = []
+    for chain, tag in ((ascending, "a"), (shuffled, "s")):
+        rows += [(f"{tag}{i}", chain[i]) for i in range(len(chain))]
+        rows += [(f"{tag}{i}", chain[i + 1]) for i in range(len(chain) - 1)]
+    df = spark.createDataFrame(rows, "encoded_ip string, user_agent string")
+    got = {r.user_agent: (r.component, r.component_agents) for r in cc.ua_ip_components(df, max_rounds=25).collect()}
+    assert got == brute_components(rows)
+
+
 def test_app_hints(spark):
     cat = catalog(spark)
     ev = events(spark, [
