@@ -59,12 +59,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every node has at most one parent and every parent is a
-    centre (has no parent itself)."""
-    parents = edges.select(F.col("lo").alias("hi"))
-    deep = parents.join(edges.select("hi"), "hi", "left_semi").limit(1).count()
-    if deep:
-        return False
-    return edges.groupBy("hi").count().where(F.col("count") > 1).limit(1).count() == 0
+    centre (has no parent itself); one aggregation over the edges."""
+    roles = edges.select(F.col("hi").alias("node"), F.lit(1).alias("_child"), F.lit(False).alias("_parent")).unionByName(
+        edges.select(F.col("lo").alias("node"), F.lit(0).alias("_child"), F.lit(True).alias("_parent"))
+    )
+    per_node = roles.groupBy("node").agg(F.sum("_child").alias("_parents"), F.bool_or("_parent").alias("_is_parent"))
+    broken = per_node.where((F.col("_parents") > 1) | ((F.col("_parents") == 1) & F.col("_is_parent")))
+    return broken.limit(1).count() == 0
 
 
 def ua_ip_components(events: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
