@@ -113,3 +113,21 @@ def group_verdicts_by_day(events: DataFrame, catalog: AgentCatalog, offset_secon
     return groups.groupBy(
         "window_start", verdict(F.col("accepted"), F.col("has_get")).alias("verdict")
     ).agg(F.count(F.lit(1)).alias("groups"), F.sum("events").alias("events"))
+
+
+def rejected_groups_by_app(events: DataFrame, catalog: AgentCatalog, offset_seconds: int = 0) -> DataFrame:
+    """Per app label and reason (``no_get``, ``no_bytes``): rejected groups,
+    their events and distinct agents.
+
+    An app with many ``no_bytes`` groups is a player whose requests look like
+    probes only; its listeners are not counted, so its probe pattern is worth
+    a look.  The aggregation runs on the group rows, with partial counts
+    before the shuffle."""
+    groups = labelled_groups(events, catalog, offset_seconds).where(~F.col("accepted"))
+    return groups.groupBy(
+        F.col("app_label").alias("app"), verdict(F.col("accepted"), F.col("has_get")).alias("reason")
+    ).agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.sum("events").alias("events"),
+        F.countDistinct("user_agent").alias("user_agents"),
+    )

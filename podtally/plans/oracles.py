@@ -77,6 +77,11 @@ SELECT id, encoded_ip, user_agent, episode_id, window_start, events,
        CASE WHEN has_get THEN 'no_bytes' ELSE 'no_get' END AS reason
 FROM kept WHERE NOT accepted"""
 
+REJECTED_GROUPS_BY_APP = _GROUPS + """
+SELECT app, CASE WHEN has_get THEN 'no_bytes' ELSE 'no_get' END AS reason,
+       count(*) AS groups, sum(events) AS events, count(DISTINCT user_agent) AS user_agents
+FROM kept WHERE NOT accepted GROUP BY ALL"""
+
 GROUP_VERDICTS_BY_DAY = _GROUPS + """
 SELECT window_start,
        CASE WHEN accepted THEN 'accepted' WHEN has_get THEN 'no_bytes' ELSE 'no_get' END AS verdict,
@@ -377,6 +382,7 @@ def oracle_queries() -> dict[str, str]:
         "downloads": DOWNLOADS,
         "rejected_groups": REJECTED_GROUPS,
         "group_verdicts_by_day": GROUP_VERDICTS_BY_DAY,
+        "rejected_groups_by_app": REJECTED_GROUPS_BY_APP,
         "total_downloads": TOTAL_DOWNLOADS,
         "downloads_by_hour": DOWNLOADS_BY_HOUR,
         "downloads_by_episode": DOWNLOADS_BY_EPISODE,

@@ -85,6 +85,12 @@ def rejected_groups(spark: SparkSession, folder: str) -> DataFrame:
     return dl.rejected_groups(src.prepared_events, src.catalog)
 
 
+def rejected_groups_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected groups per app label and reason, with events and agents."""
+    src = Inputs(spark, folder)
+    return dl.rejected_groups_by_app(src.prepared_events, src.catalog)
+
+
 def group_verdicts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and rejected groups per day, with their event counts."""
     src = Inputs(spark, folder)

@@ -84,6 +84,18 @@ def test_rejected_groups_and_their_reasons(golden, cat):
     assert rejected == {("c", "no_bytes", 1), ("d", "no_get", 1), ("f", "no_bytes", 1)}
 
 
+def test_rejected_groups_by_app(spark, golden, cat):
+    extra = events(spark, [
+        ("c2", PODCASTS + " extra", "GET", utc(22, 12), "e1", 0, 1),
+        ("c3", OVERCAST, "HEAD", utc(22, 12), "e1", None, None),
+        ("c3", OVERCAST, "HEAD", utc(22, 12, 1), "e1", None, None),
+    ])
+    got = {(r.app, r.reason): (r.groups, r.events, r.user_agents)
+           for r in dl.rejected_groups_by_app(golden.unionByName(extra), cat).collect()}
+    assert got == {("Apple Podcasts", "no_bytes"): (3, 3, 2), ("Apple Podcasts", "no_get"): (1, 1, 1),
+                   ("Overcast", "no_get"): (1, 2, 1)}
+
+
 @pytest.mark.parametrize(
     "start, end, accepted",
     [(None, None, True), (0, 0, True), (0, None, True), (None, 0, True), (5, 1, False), (0, 1, False),
