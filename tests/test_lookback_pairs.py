@@ -46,6 +46,33 @@ def test_lookback_edges(spark):
         assert rel[(300, "AppleCoreMedia/1.0 (iPhone)")] == [("Podcasts/1.0", 1)]
 
 
+def test_lookback_matches_brute_force_across_buckets(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(11)
+    agents = ["Overcast/3.0", "Podcasts/1.0", "okhttp/3.12", "AppleCoreMedia/1.0 (iPhone)", "Pocket Casts", "X/1"]
+    boundary = 1_700_002_800  # a whole hour in Unix seconds
+    rows = []
+    for _ in range(400):
+        second = boundary + rng.choice([0, 3_600]) + rng.randint(-700, 700)
+        rows.append((rng.choice(["a", "b"]), rng.choice(agents), "GET",
+                     dt.datetime.fromtimestamp(second, dt.timezone.utc), "e1", None, None))
+    rows += rows[:30]  # repeated rows
+    got = sorted(
+        (r.encoded_ip, r.user_agent, int(r.timestamp.timestamp()), tuple((x.user_agent, x.unix) for x in r.ip_user_agents))
+        for r in lb.user_agent_lookback(events(spark, rows)).collect()
+    )
+    plain = [(ip, ua, int(ts.timestamp())) for ip, ua, _, ts, *_ in rows]
+    expected = []
+    for ip, ua, t in plain:
+        seen = sorted(((u, other) for ip2, other, u in plain
+                       if ip2 == ip and other != ua and t - 300 < u < t
+                       and "okhttp" not in other and "AppleCoreMedia" not in other), reverse=True)
+        expected.append((ip, ua, t, tuple((other, u) for u, other in seen)))
+    assert got == sorted(expected)
+
+
 def test_pairs_count_event_pairs(spark):
     got = {(r.user_agent_a, r.user_agent_b): r.pairs for r in pa.user_agent_pairs(five(spark)).collect()}
     assert len(got) == 12
