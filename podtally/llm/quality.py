@@ -95,10 +95,11 @@ def prose_rules() -> list[QualityRule]:
     """What running prose doesn't look like, whatever its language."""
     text, n_words = F.coalesce("text", F.lit("")), F.col("n_words")
     letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
+    lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     capitals = F.length(F.regexp_replace(text, r"\P{Lu}+", ""))
     return [
         QualityRule("symbols", 10 * F.col("n_symbols") > n_words),
-        QualityRule("repeated_lines", 100 * F.col("n_dup_lines") > 30 * (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1)),
+        QualityRule("repeated_lines", (F.col("n_dup_lines") >= 3) & (100 * F.col("n_dup_lines") > 30 * lines)),
         QualityRule("word_length", (F.col("word_chars") < 2 * n_words) | (F.col("word_chars") > 20 * n_words)),
         QualityRule("capitals", 2 * capitals > letters),
         QualityRule("few_letters", 10 * letters < 6 * F.col("word_chars")),
@@ -118,8 +119,9 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def order_rules(docs: DataFrame, rules: list[QualityRule]) -> list[QualityRule]:
-    """``rules`` by rejected share per second on a sample of ``docs`` (as ``measured`` gives them)."""
-    sample = docs.limit(SAMPLE_ROWS).persist()
+    """``rules`` by rejected share per second on the first ``SAMPLE_ROWS`` of ``docs`` (``doc_id, text``)."""
+    texts = docs.select("doc_id", "text")
+    sample = measured(docs.sparkSession.createDataFrame(texts.take(SAMPLE_ROWS), texts.schema)).persist()
     try:
         rows = sample.count()
         worth = {}
@@ -148,6 +150,6 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     base = F.lit(False)
     for rule in base_rules():
         base = base | rule.rejects
-    cascade = order_rules(rows, base_rules() + prose_rules())
+    cascade = order_rules(docs, base_rules() + prose_rules())
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return rows.select("doc_id", *counts, base.alias("base_failed"), keeps(cascade).alias("kept"))

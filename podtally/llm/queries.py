@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from ..session import new_work_dir
 from ..sources.tables import read_table
 from .chat import format_conversations, read_marked_turn, unescaped
+from .decontamination import find_leaks
 from .packing import pack_documents
 from .quality import judge_quality
 from .secrets import SECRET_RULES, scan_secrets
+from .simhash import near_duplicates
 from .token_counts import count_tokens
 from .tokens import vocabulary_path
 from .toxicity import learn_toxicity, score_documents
@@ -95,3 +97,14 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict for every document."""
     return judge_quality(read_table(spark, folder, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = near_duplicates(read_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
