@@ -68,34 +68,40 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return broken.limit(1).count() == 0
 
 
-def ua_ip_components(events: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """One row per distinct agent: ``user_agent, component,
-    component_agents``."""
-    spark = events.sparkSession
-    work = new_work_dir(spark, "components")
+def star_forest(edges: DataFrame, work: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Contract ``edges`` (``hi > lo``, each once) to one star per component.
+
+    Returns ``hi, lo``: each node but the centres with its component's
+    smallest node.  Rounds are written below ``work``, a folder made by
+    ``new_work_dir``."""
+    spark = edges.sparkSession
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+
+    edges = stored(edges, "round-0")
+    for round_ in range(1, max_rounds + 1):
+        if _is_star_forest(edges):
+            return edges
+        edges = stored(_small_star(_large_star(edges)), f"round-{round_}")
+        remove_work_dir(spark, f"{work}/round-{round_ - 1}")
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
-    edges = stored(
+
+def ua_ip_components(events: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """One row per distinct agent: ``user_agent, component,
+    component_agents``."""
+    edges = (
         events.where(F.col("encoded_ip").isNotNull())
         .select(
             F.concat(F.lit("1"), F.col("encoded_ip")).alias("hi"),
             F.concat(F.lit("0"), F.coalesce("user_agent", F.lit(""))).alias("lo"),
         )
-        .distinct(),
-        "round-0",
+        .distinct()
     )
     agents = edges.select(F.col("lo").alias("node")).distinct()
-    for round_ in range(1, max_rounds + 1):
-        if _is_star_forest(edges):
-            break
-        edges = stored(_small_star(_large_star(edges)), f"round-{round_}")
-        if round_ > 1:
-            remove_work_dir(spark, f"{work}/round-{round_ - 1}")
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    edges = star_forest(edges, new_work_dir(events.sparkSession, "components"), max_rounds)
     centre = agents.join(edges.select(F.col("hi").alias("node"), F.col("lo").alias("centre")), "node", "left")
     labels = centre.select(
         F.substring(F.col("node"), 2, 1 << 30).alias("user_agent"),
