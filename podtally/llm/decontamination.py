@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
+#: White space and punctuation.
+SEPARATORS = r"[\s\p{Punct}\u00A0\u00AB\u00BB\u2000-\u206F\u3000-\u303F]+"
 #: Words selected (1) and ignored (0).
 MASKS = ("111011", "1101011", "11001101")
 #: A passage is a leak if so many words in a row have at least this share in common.
@@ -20,38 +24,24 @@ BROADCAST_SEEDS = 2_000_000
 
 
 def normal_words(text: Column) -> Column:
-    """Lower-case runs of letters, marks and digits; none for null."""
-    plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " "))
-    return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))
-
-
-def _places(words: Column, mask: str) -> Column:
-    return F.greatest(F.size(words) - (len(mask) - 1), F.lit(0))
-
-
-def _seeds(words: Column) -> Column:
-    """The hashes of all masks at all places, one mask after the other."""
-
-    def of(number: int, mask: str) -> Column:
-        chosen = [i for i, bit in enumerate(mask) if bit == "1"]
-        hashed = lambda _, at: F.xxhash64(F.lit(number), *[F.get(words, at + i) for i in chosen])
-        return F.transform(F.slice(words, F.lit(1), _places(words, mask)), hashed)
-
-    return F.flatten(F.array(*[of(number, mask) for number, mask in enumerate(MASKS)]))
+    """Lower-case words without punctuation; an empty word may stand at either end."""
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS)
 
 
 def _with_seeds(rows: DataFrame, key: str) -> DataFrame:
-    """One row per seed: ``key, words, at, seed``; ``at`` counts through all masks."""
+    """``key, words, at, seed``: for every place and mask the hash of the words selected.
+
+    Only functions that Spark compiles are used here, no lambdas: this part
+    runs for every word of the corpus."""
     words = rows.select(key, F.inline(F.array(F.struct(normal_words(F.col("text")).alias("words")))))
-    return words.select(key, "words", F.posexplode(_seeds(F.col("words"))).alias("at", "seed"))
+    places = words.select(key, "words", F.posexplode("words").alias("at", "_word"))
 
+    def seed(number: int, mask: str) -> Column:
+        chosen = [F.get("words", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]
+        return F.when(chosen[-1].isNotNull(), F.xxhash64(F.lit(number), *chosen))
 
-def _place_in_mask(words: Column, at: Column) -> Column:
-    place, before = at, F.lit(0)
-    for mask in MASKS[:-1]:
-        before = before + _places(words, mask)
-        place = F.when(at >= before, at - before).otherwise(place)
-    return place
+    seeds = F.array(*[seed(number, mask) for number, mask in enumerate(MASKS)])
+    return places.select(key, "words", "at", F.explode(seeds).alias("seed"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -61,25 +51,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     fewer than ``PASSAGE_WORDS`` words must occur whole; those of fewer than
     six, and null or empty texts on either side, give no leaks."""
     items = _with_seeds(benchmark.select("item_id", "text").distinct(), "item_id").select(
-        "item_id", "seed", F.col("words").alias("item"), _place_in_mask(F.col("words"), F.col("at")).alias("item_at")
-    )
+        "item_id", "seed", F.col("words").alias("item"), F.col("at").alias("item_at")
+    ).where("seed is not null")
     if items.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
         items = F.broadcast(items)
-    places = _with_seeds(docs, "doc_id")
-    hits = places.join(items, "seed").select(
-        "doc_id", "item_id", "item", "words", (_place_in_mask(F.col("words"), F.col("at")) - F.col("item_at")).alias("shift")
-    )
+    seeds = _with_seeds(docs, "doc_id").select("doc_id", "at", "seed")
+    ensure_checkpoint_dir(docs.sparkSession)
+    shift = (F.col("at") - F.col("item_at")).alias("shift")
+    hits = seeds.join(items, "seed").select("doc_id", "item_id", "item", shift).distinct().checkpoint()
+
+    hit = docs.select("doc_id", "text").join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
+    words = hit.select("doc_id", F.inline(F.array(F.struct(normal_words(F.col("text")).alias("words")))))
     # The part of the item that lies on the document when both are laid on one another.
     first = F.greatest(F.lit(0), -F.col("shift"))
     length = F.least(F.size("item"), F.size("words") - F.col("shift")) - first
-    laid = hits.select(
-        "doc_id", "item_id", "shift", F.slice("item", first + 1, length).alias("item"),
-        F.slice("words", F.col("shift") + first + 1, length).alias("words"), F.least(F.size("item"), F.lit(PASSAGE_WORDS)).alias("least"),
-    ).distinct()
-    same = laid.select("doc_id", "item_id", "least", F.zip_with("item", "words", lambda a, b: (a == b).cast("int")).alias("same"))
+    parts = F.struct(
+        F.slice("item", first + 1, length).alias("ours"), F.slice("words", F.col("shift") + first + 1, length).alias("theirs"),
+        F.least(F.size("item"), F.lit(PASSAGE_WORDS)).alias("least"),
+    )
+    laid = words.join(hits, "doc_id").select("doc_id", "item_id", F.inline(F.array(parts)))
+    same = laid.select("doc_id", "item_id", "least", F.zip_with("ours", "theirs", lambda a, b: (a == b).cast("int")).alias("same"))
     total = lambda flags: F.aggregate(flags, F.lit(0), lambda count, flag: count + flag)
     starts = F.slice("same", F.lit(1), F.greatest(F.size("same") - F.col("least") + 1, F.lit(0)))
-    alike = F.exists(
-        F.transform(starts, lambda _, at: total(F.slice("same", at + 1, F.col("least")))), lambda common: common >= F.ceil(SIMILARITY * F.col("least"))
-    )
+    common = F.transform(starts, lambda _, at: total(F.slice("same", at + 1, F.col("least"))))
+    alike = F.exists(common, lambda count: count >= F.ceil(SIMILARITY * F.col("least")))
     return same.where(alike).groupBy("doc_id", "item_id").agg(F.max(total(F.col("same"))).alias("common_words"))
