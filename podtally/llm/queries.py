@@ -18,6 +18,7 @@ from .chat import format_conversations, read_marked_turn, unescaped
 from .decontamination import find_leaks
 from .packing import pack_documents
 from .quality import judge_quality
+from .repeats import remove_repeats
 from .secrets import SECRET_RULES, scan_secrets
 from .simhash import near_duplicates
 from .token_counts import count_tokens
@@ -108,3 +109,10 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item."""
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of the rest."""
+    cut = remove_repeats(read_table(spark, folder, "documents"))
+    removed = (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed")
+    return cut.select("doc_id", "n_bytes", removed, F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
