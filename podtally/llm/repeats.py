@@ -204,6 +204,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
+                if places is None:
+                    continue
                 data = text.encode()
                 for at in places.tolist():
                     suffix = data[at : at + PASSAGE]
@@ -235,7 +237,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     own = texts.mapInPandas(_anchor_rows, "doc_id long, place int, gram long")
     again = own.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     places = own.join(again, "gram").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    sorted_runs = texts.join(places, "doc_id").mapInPandas(runs, RUN_SCHEMA)
+    # A left join, as at the end, so that Spark shuffles the texts once for both.
+    sorted_runs = texts.join(places, "doc_id", "left").mapInPandas(runs, RUN_SCHEMA)
     spans = sorted_runs.groupBy("bucket").applyInPandas(_merge_bucket, "doc_id long, start int, end int")
     by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary"
