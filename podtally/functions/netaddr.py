@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A dotted quad: four decimal parts without signs, spaces or leading zeros
 # (a lone '0' is allowed).  The 0..255 limit is checked numerically.
 _OCTET = r"(0|[1-9][0-9]{0,2})"
-DOTTED_QUAD = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+DOTTED_QUAD = rf"\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 # Width of the equi-join bucket of the range lookup: one bucket per /16.
 BUCKET_BITS = 16

@@ -61,10 +61,17 @@ def with_instant(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     return staged.withColumn(out_col, parse_trimmed_instant(F.col(trimmed))).drop(trimmed)
 
 
-def _utc_wall_clock(ts: Column) -> Column:
-    """Shift an instant so that formatting it in the session time zone
-    prints its UTC wall-clock time."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
+def utc_date(ts: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def _utc_text(ts: Column) -> Column:
+    """``YYYY-MM-DDThh:mm:ss`` in UTC, whatever the session's time zone."""
+    seconds = F.pmod(F.floor(F.unix_micros(ts) / F.lit(1_000_000)), F.lit(86_400)).cast("int")
+    two = lambda n: F.lpad(F.floor(n).cast("string"), 2, "0")
+    clock = F.concat_ws(":", two(seconds / 3_600), two(F.pmod(seconds, F.lit(3_600)) / 60), two(F.pmod(seconds, F.lit(60))))
+    return F.concat(utc_date(ts).cast("string"), F.lit("T"), clock)
 
 
 def rfc3339_utc(ts: Column) -> Column:
@@ -72,7 +79,7 @@ def rfc3339_utc(ts: Column) -> Column:
     ``.`` and six digits only when the microseconds are not zero, then
     ``+00:00``."""
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
-    whole = F.date_format(_utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss")
+    whole = _utc_text(ts)
     fraction = F.when(
         micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
     ).otherwise(F.lit(""))
@@ -88,7 +95,7 @@ def hour_start(ts: Column) -> Column:
 
 def hour_label(ts: Column) -> Column:
     """Label of the UTC hour holding ``ts``: ``YYYY-MM-DDTHH:00:00+00:00``."""
-    return F.date_format(_utc_wall_clock(ts), "yyyy-MM-dd'T'HH:00:00'+00:00'")
+    return F.concat(_utc_text(hour_start(ts)), F.lit("+00:00"))
 
 
 def day_start(ts: Column, offset_seconds: int = 0) -> Column:

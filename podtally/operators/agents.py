@@ -25,6 +25,7 @@ traffic; it is read to the driver once (size-checked) to build the expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,8 +36,8 @@ from ..functions.keys import UNKNOWN, app_label
 from ..functions.text import EDGE_WHITESPACE_CHARS, is_blank
 from ..sources.catalogs import load_ua_rules
 
-EXPRESSION_PATTERN_LIMIT = 2_000
-BROADCAST_PATTERN_LIMIT = 1_000_000
+# Patterns in one CASE; longer catalogs become several that are tried in turn.
+PATTERNS_PER_CASE = 500
 LABEL_COLUMNS = ["app", "device", "os", "bot", "app_label"]
 # Agents holding these are generic media libraries: they carry no app.
 GENERIC_AGENT_MARKERS = ("okhttp", "AppleCoreMedia")
@@ -72,35 +73,32 @@ def _sql_literal(value) -> str:
 class AgentCatalog:
     """The flattened rule catalog and the expressions built from it."""
 
-    def __init__(self, patterns: list[Pattern] | None, table: DataFrame):
+    def __init__(self, patterns: list[Pattern], table: DataFrame, per_case: int = PATTERNS_PER_CASE):
         self.patterns = patterns
         self.table = table
+        self.per_case = per_case
 
     @classmethod
-    def from_rules(cls, ua_rules: DataFrame, limit: int = EXPRESSION_PATTERN_LIMIT) -> "AgentCatalog":
-        """Build from a ``ua_rules`` table (see ``load_ua_rules``)."""
+    def from_rules(cls, ua_rules: DataFrame, per_case: int = PATTERNS_PER_CASE) -> "AgentCatalog":
+        """Build from a ``ua_rules`` table (see ``load_ua_rules``), a list kept
+        by hand that doesn't grow with the traffic."""
         flat = load_ua_rules(ua_rules)
-        rows = flat.limit(limit + 1).collect()
-        if len(rows) > limit:
-            return cls(None, flat)
-        return cls(sorted((Pattern(**r.asDict()) for r in rows), key=lambda p: p.priority), flat)
-
-    @property
-    def uses_expression(self) -> bool:
-        return self.patterns is not None
+        patterns = sorted((Pattern(**r.asDict()) for r in flat.collect()), key=lambda p: p.priority)
+        return cls(patterns, flat, per_case)
 
     # expressions over a column named ``_agent`` ----------------------------
-    def _first_match_sql(self) -> str:
-        if not self.patterns:
-            return "CAST(NULL AS INT)"
-        branches = " ".join(
-            f"WHEN {_AGENT} RLIKE {_sql_literal(p.pattern)} THEN {p.priority}" for p in self.patterns
-        )
-        return f"CASE {branches} END"
+    def _first_sql(self, value: Callable[[Pattern], object], otherwise: str, patterns: list[Pattern] | None = None) -> str:
+        """``value`` of the first pattern found in ``_agent``, else ``otherwise``."""
+        patterns = self.patterns if patterns is None else patterns
+        cases = [
+            " ".join(f"WHEN {_AGENT} RLIKE {_sql_literal(p.pattern)} THEN {_sql_literal(value(p))}" for p in patterns[i : i + self.per_case])
+            for i in range(0, len(patterns), self.per_case)
+        ]
+        return f"coalesce({', '.join([*(f'CASE {case} END' for case in cases), otherwise])})"
 
     def first_match(self) -> Column:
         """Priority of the first pattern found in ``_agent``; null when none."""
-        return F.expr(self._first_match_sql())
+        return F.expr(self._first_sql(lambda p: p.priority, "CAST(NULL AS INT)"))
 
     def all_matches(self) -> Column:
         """Priorities of every pattern found in ``_agent``, ascending."""
@@ -114,12 +112,7 @@ class AgentCatalog:
     def rule_of_priority(self) -> Column:
         """The ``rule_pos`` of the first pattern found in ``_agent``; null
         when none matches."""
-        if not self.patterns:
-            return F.lit(None).cast("int")
-        branches = " ".join(
-            f"WHEN {_AGENT} RLIKE {_sql_literal(p.pattern)} THEN {p.rule_pos}" for p in self.patterns
-        )
-        return F.expr(f"CASE {branches} END")
+        return F.expr(self._first_sql(lambda p: p.rule_pos, "CAST(NULL AS INT)"))
 
     def _label_sql(self) -> str:
         """Label struct of ``_agent``.  The CASE yields only the priority and
@@ -140,10 +133,7 @@ class AgentCatalog:
         # with a null index returns an element instead of null in this Spark
         # version, so a null must not reach it.
         table = "array(" + ", ".join(struct(p.app, p.device, p.os, p.bot) for p in self.patterns) + f", {none})"
-        branches = " ".join(
-            f"WHEN {_AGENT} RLIKE {_sql_literal(p.pattern)} THEN {p.priority + 1}" for p in self.patterns
-        )
-        index = f"CASE {branches} ELSE {len(self.patterns) + 1} END"
+        index = self._first_sql(lambda p: p.priority + 1, str(len(self.patterns) + 1))
         return f"CASE WHEN {blank} THEN {struct(UNKNOWN, UNKNOWN, UNKNOWN, True)} ELSE element_at({table}, {index}) END"
 
     def label(self) -> Column:
@@ -154,11 +144,7 @@ class AgentCatalog:
         """Bot flag of ``_agent``.  Patterns after the last bot pattern cannot
         make an agent a bot, so the chain stops there."""
         last_bot = max((i for i, p in enumerate(self.patterns) if p.bot), default=-1)
-        branches = " ".join(
-            f"WHEN {_AGENT} RLIKE {_sql_literal(p.pattern)} THEN {_sql_literal(p.bot)}"
-            for p in self.patterns[: last_bot + 1]
-        )
-        chain = F.expr(f"CASE {branches} ELSE false END") if branches else F.lit(False)
+        chain = F.expr(self._first_sql(lambda p: p.bot, "false", self.patterns[: last_bot + 1]))
         return F.when(is_blank(F.col(_AGENT)), F.lit(True)).otherwise(chain)
 
     # table operators ------------------------------------------------------
@@ -167,60 +153,23 @@ class AgentCatalog:
         (null agents count as ``''``)."""
         keep = [F.col(f"`{c}`") for c in df.columns if c not in LABEL_COLUMNS]
         ua = F.coalesce(F.col(ua_col), F.lit(""))
-        if self.uses_expression:
-            labelled = with_fenced_columns(df.withColumn(_AGENT, ua), [c for c in df.columns if c not in LABEL_COLUMNS],
-                                           [self.label().alias("_label")])
-            return labelled.select(
-                *keep,
-                F.col("_label.app").alias("app"),
-                F.col("_label.device").alias("device"),
-                F.col("_label.os").alias("os"),
-                F.col("_label.bot").alias("bot"),
-                app_label(F.col("_label.app"), F.col("_label.device"), F.col("_label.os")).alias("app_label"),
-            )
-        labels = self.label_agents_by_join(df.select(ua.alias(_AGENT)).distinct())
-        return df.join(labels, ua == F.col(_AGENT), "left").select(*keep, *LABEL_COLUMNS)
-
-    def label_agents_by_join(self, agents: DataFrame) -> DataFrame:
-        """Join strategy: label a table of distinct agents (column ``_agent``)
-        by joining it to the pattern table on ``regexp_like`` and keeping the
-        lowest priority."""
-        rules = self.table
-        if rules.limit(BROADCAST_PATTERN_LIMIT + 1).count() <= BROADCAST_PATTERN_LIMIT:
-            rules = F.broadcast(rules)
-        ua = F.col(_AGENT)
-        matched = (
-            agents.join(rules, F.regexp_like(ua, F.col("pattern")), "left")
-            .groupBy(_AGENT)
-            .agg(
-                F.min_by(F.struct("app", "device", "os", "bot"), F.col("priority")).alias("_m"),
-                F.min("priority").alias("_p"),
-            )
+        labelled = with_fenced_columns(
+            df.withColumn(_AGENT, ua), [c for c in df.columns if c not in LABEL_COLUMNS], [self.label().alias("_label")]
         )
-        fixed = {
-            b: F.struct(F.lit(UNKNOWN).alias("app"), F.lit(UNKNOWN).alias("device"),
-                        F.lit(UNKNOWN).alias("os"), F.lit(b).alias("bot"))
-            for b in (True, False)
-        }
-        lab = F.when(is_blank(ua), fixed[True]).when(F.col("_p").isNull(), fixed[False]).otherwise(F.col("_m"))
-        return matched.select(
-            _AGENT,
-            lab.app.alias("app"),
-            lab.device.alias("device"),
-            lab.os.alias("os"),
-            lab.bot.alias("bot"),
-            app_label(lab.app, lab.device, lab.os).alias("app_label"),
+        return labelled.select(
+            *keep,
+            F.col("_label.app").alias("app"),
+            F.col("_label.device").alias("device"),
+            F.col("_label.os").alias("os"),
+            F.col("_label.bot").alias("bot"),
+            app_label(F.col("_label.app"), F.col("_label.device"), F.col("_label.os")).alias("app_label"),
         )
 
     def drop_bots(self, df: DataFrame, ua_col: str = "user_agent") -> DataFrame:
         """Keep rows whose agent is not a bot; null agents count as ``''``."""
         ua = F.coalesce(F.col(ua_col), F.lit(""))
-        if self.uses_expression:
-            flagged = with_fenced_columns(df.withColumn(_AGENT, ua), df.columns, [self.is_bot().alias("_bot")])
-            return flagged.where(~F.col("_bot")).drop("_bot")
-        labels = self.label_agents_by_join(df.select(ua.alias(_AGENT)).distinct())
-        bots = labels.where("bot").select(_AGENT)
-        return df.join(bots, ua == F.col(_AGENT), "left_anti")
+        flagged = with_fenced_columns(df.withColumn(_AGENT, ua), df.columns, [self.is_bot().alias("_bot")])
+        return flagged.where(~F.col("_bot")).drop("_bot")
 
 
 def is_generic_agent(ua: Column) -> Column:

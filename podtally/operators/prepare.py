@@ -178,10 +178,9 @@ def prepare_log(
     )
     if not quarantine:
         failing = F.raise_error(F.concat(F.lit("invalid log row: bad "), F.col("_reason")))
-        events = cleaned.select(
-            F.when(F.col("_reason").isNotNull(), failing).otherwise(F.col("encoded_ip")).alias("encoded_ip"),
-            *EVENT_FIELDS[1:],
-        )
+        # In a filter, so that no choice of columns leaves the check out.
+        valid = F.when(F.col("_reason").isNull(), True).otherwise(failing.cast("boolean"))
+        events = cleaned.where(valid).select(*EVENT_FIELDS)
         return PreparedLog(events, cleaned.limit(0).select(*names, F.col("_reason").alias("reason")))
     return split_cleaned(cleaned, tuple(names))
 

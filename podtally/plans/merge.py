@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import download_id
+from ..functions.times import utc_date
 from ..operators.agents import AgentCatalog
 from ..session import ensure_checkpoint_dir
 from ..operators.downloads import GROUP_KEY, event_groups
@@ -65,7 +66,7 @@ class DownloadsTable:
     # merging ---------------------------------------------------------------
     def _batch_state(self, events: DataFrame) -> DataFrame:
         groups = self.catalog.drop_bots(event_groups(events, self.offset_seconds))
-        return groups.select(*STATE_COLUMNS).withColumn(DAY, F.date_format("window_start", "yyyy-MM-dd"))
+        return groups.select(*STATE_COLUMNS).withColumn(DAY, utc_date(F.col("window_start")).cast("string"))
 
     def _replace_days(self, staged_path: str) -> None:
         staged = self.spark.read.parquet(staged_path)

@@ -54,6 +54,7 @@ def write_report_csv(spark: SparkSession, report: DataFrame, path: str) -> None:
             .write.option("header", False)
             .option("quote", '"')
             .option("escape", '"')
+            .option("comment", "\x01")  # a character that values don't start with; else '#' is quoted
             .option("emptyValue", "")
             .option("nullValue", "")
             .option("ignoreLeadingWhiteSpace", False)
@@ -76,6 +77,7 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")

@@ -1,5 +1,5 @@
-"""User-agent labelling: rule order, blank agents, defaults and the two
-labelling strategies."""
+"""User-agent labelling: rule order, blank agents, defaults and long
+catalogs."""
 
 from __future__ import annotations
 
@@ -63,13 +63,12 @@ def test_patterns_are_case_sensitive_and_unanchored(spark):
     assert got["xFjördx"].app == "Fjörd"
 
 
-def test_join_strategy_agrees_with_expression(spark):
-    expr = catalog(spark)
-    joined = AgentCatalog(None, expr.table)
-    a, b = labels(spark, expr), labels(spark, joined)
-    for agent in AGENTS:
-        assert (a[agent].app, a[agent].device, a[agent].os, a[agent].bot, a[agent].app_label) == (
-            b[agent].app, b[agent].device, b[agent].os, b[agent].bot, b[agent].app_label)
+def test_a_catalog_of_many_cases_gives_the_same_labels(spark):
+    events = spark.createDataFrame([(a,) for a in AGENTS * 2], "user_agent string")
+    whole, parts = catalog(spark), AgentCatalog.from_rules(rules(spark), per_case=2)
+    assert labels(spark, parts) == labels(spark, whole)
+    for job in (ag.rule_hits, ag.shadowed_rules, ag.filter_bots):
+        assert sorted(job(events, parts).collect()) == sorted(job(events, whole).collect())
 
 
 def test_load_ua_rules_numbers_patterns_in_order(spark):

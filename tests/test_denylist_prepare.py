@@ -172,6 +172,18 @@ def test_strict_prepare_fails_on_invalid_rows(spark, raw, ranges):
         strict.events.collect()
 
 
+def test_no_choice_of_columns_avoids_the_strict_check(spark, raw, ranges):
+    strict = prepare_log(raw, ranges, "test", aliases={"startedAt": "timestamp"}, quarantine=False)
+    for job in (strict.events.count, strict.events.select("episode_id").collect):
+        with pytest.raises(Exception, match="invalid log row"):
+            job()
+
+
+def test_an_address_that_ends_in_a_line_break_is_no_address(spark, ranges):
+    logs = spark.createDataFrame([("3.120.0.7",), ("3.120.0.7\n",)], "ip string")
+    assert [r.ip for r in dn.filter_ip_denylist(logs, ranges, "ip").collect()] == ["3.120.0.7\n"]
+
+
 def test_text_byte_ranges(spark, ranges):
     rows = [("1.1.1.1", "a", "GET", "2019-07-22", "e", " 12 ", ""), ("1.1.1.1", "a", "GET", "2019-07-22", "e", "12.9", "1"),
             ("1.1.1.1", "a", "GET", "2019-07-22", "e", "0", "n/a")]

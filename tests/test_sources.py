@@ -123,3 +123,32 @@ def test_timestamps_written_as_utc_whatever_the_session_zone(spark, scratch):
         assert df.select(ex.rfc3339_utc(F.col("t"))).first()[0] == "2019-07-22T23:00:00+00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_report_values_are_quoted_only_when_needed(spark, scratch):
+    rows = [("#x", 1), ("a\rb", 2), ("a,b", 3), ("", 4), (" c ", 5)]
+    path = os.path.join(scratch, "report.csv")
+    rs.write_report_csv(spark, spark.createDataFrame(rows, "value string, count long"), path)
+    with open(path, newline="") as file:
+        assert "#x,1\n" in file.read()
+    assert sorted(tuple(r) for r in rs.read_report_csv(spark, path).collect()) == sorted(rows)
+
+
+def test_csv_files_with_other_header_orders_never_mix_columns(spark, scratch):
+    for name, text in (("a", "x,y\n1,2\n"), ("b", "y,x\n2,1\n")):
+        with open(os.path.join(scratch, f"{name}.csv"), "w") as file:
+            file.write(text)
+    with pytest.raises(Exception, match="header"):
+        logs.read_csv_log(spark, scratch).collect()
+
+
+def test_utc_texts_in_the_hour_that_a_zone_skips(spark):
+    from podtally.functions.times import hour_label, rfc3339_utc, utc_date
+
+    moment = F.timestamp_micros(F.lit(1_772_937_000_000_001))  # 2026-03-08 02:30 UTC
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(rfc3339_utc(moment), hour_label(moment), utc_date(moment).cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(row) == ("2026-03-08T02:30:00.000001+00:00", "2026-03-08T02:00:00+00:00", "2026-03-08")
