@@ -38,8 +38,13 @@ URL_RULES = [
 BASE_SECRETS = ("assign", "access", "hex")
 
 
+DIGEST_SCHEMA = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+
+
 def _conversation_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [field.split()[0] for field in DIGEST_SCHEMA.split(", ")]
     rows = (row for batch in batches for row in batch.itertuples(index=False))
+    out = []
     for conv_id, own in groupby(rows, key=lambda row: row.conv_id):
         turns, loss, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
         for row in own:
@@ -50,15 +55,17 @@ def _conversation_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
                 learned = unescaped(row.formatted[row.text_start : row.text_end])
                 loss.update(learned.encode())
                 loss_chars += len(learned)
-        row = (conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars)
-        yield pd.DataFrame([row], columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+        out.append((conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars))
+        if len(out) == 1_000:
+            yield pd.DataFrame(out, columns=names)
+            out = []
+    yield pd.DataFrame(out, columns=names)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format ``turns`` and read them back: sizes and digests of the turns and
     of the assistant's texts, which a model learns from, for each conversation."""
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return format_conversations(turns).mapInPandas(_conversation_digests, schema)
+    return format_conversations(turns).mapInPandas(_conversation_digests, DIGEST_SCHEMA)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
