@@ -1,4 +1,4 @@
-"""Hash keys and labels: address pseudonyms, download ids, app labels."""
+"""Hash keys and labels: address pseudonyms, download ids, app labels, shows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
+SHORT_ID = r"(?s)\Aep-(.+)-([0-9]+)\z"
 
 
 def pseudonym(ip: Column, salt: str) -> Column:
@@ -29,3 +30,19 @@ def download_id(encoded_ip: Column, user_agent: Column, episode_id: Column) -> C
 def app_label(app: Column, device: Column, os: Column) -> Column:
     """The app name, or ``device.os`` when the app is unknown."""
     return F.when(app != F.lit(UNKNOWN), app).otherwise(F.concat_ws(".", device, os))
+
+
+def show_and_episode(episode_id: Column) -> Column:
+    """A struct ``show, episode``; null for a null id.
+
+    An episode appears under several ids: with a tracking prefix before its
+    URL, with a query string behind it, or as a short id.  Without its query string, a URL ends in ``<show>/<episode>`` and a short id
+    reads ``ep-<show>-<number>``.  Any other id is an episode without a show."""
+    plain = F.substring_index(episode_id, "?", 1)
+    parts = F.split(plain, "/")
+    short = plain.rlike(SHORT_ID)
+    show = F.when(plain.contains("/"), F.get(parts, F.size(parts) - 2)).when(short, F.regexp_extract(plain, SHORT_ID, 1))
+    episode = (
+        F.when(plain.contains("/"), F.get(parts, F.size(parts) - 1)).when(short, F.regexp_extract(plain, SHORT_ID, 2)).otherwise(plain)
+    )
+    return F.when(episode_id.isNotNull(), F.struct(show.alias("show"), episode.alias("episode")))

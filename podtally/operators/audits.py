@@ -16,11 +16,13 @@ def repeated_log_rows(log: DataFrame, id_col: str = "eventId") -> DataFrame:
     """Request ids held by more than one row, with the number of copies and
     whether all copies are equal in every column (nulls equal nulls).
 
-    Copies are compared through the smallest and largest whole row of each
-    id, which combine map-side like any other aggregate."""
+    Ids are counted first, so that whole rows are read only for the few that
+    repeat.  Their copies are compared through the smallest and largest row of
+    each id, which combine map-side like any other aggregate."""
     row = F.struct(*[F.col(f"`{c}`") for c in log.columns])
+    again = log.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(id_col)
     return (
-        log.where(F.col(id_col).isNotNull())
+        log.join(again, id_col, "left_semi")
         .groupBy(F.col(id_col).alias("event_id"))
         .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
         .where(F.col("copies") > 1)
@@ -50,34 +52,22 @@ def ip_agent_fanout(events: DataFrame, downloads: DataFrame) -> DataFrame:
     """Per pseudonymised address: requests, distinct agents, distinct
     episodes and downloads (0 when none).
 
-    Each distinct count is computed from its own pre-aggregated (address,
-    value) table, so a gateway address with many agents costs one row per
-    distinct value rather than one task holding all its requests."""
-    ev = events.where(F.col("encoded_ip").isNotNull())
-    requests = ev.groupBy("encoded_ip").agg(F.count(F.lit(1)).alias("events"))
-    agents = (
-        ev.select("encoded_ip", F.coalesce("user_agent", F.lit("")).alias("ua"))
-        .distinct()
-        .groupBy("encoded_ip")
-        .agg(F.count(F.lit(1)).alias("agents"))
-    )
-    episodes = (
-        ev.where(F.col("episode_id").isNotNull())
-        .select("encoded_ip", "episode_id")
-        .distinct()
-        .groupBy("encoded_ip")
-        .agg(F.count(F.lit(1)).alias("episodes"))
+    Requests are counted per address, agent and episode first, and all other
+    counts come from that table, so a gateway address costs one row per agent
+    and episode rather than one task holding all its requests."""
+    agent = F.coalesce("user_agent", F.lit("")).alias("ua")
+    grouped = events.where(F.col("encoded_ip").isNotNull()).groupBy("encoded_ip", agent, "episode_id").agg(F.count(F.lit(1)).alias("n"))
+    requests = grouped.groupBy("encoded_ip").agg(
+        F.sum("n").alias("events"), F.count_distinct("ua").alias("agents"), F.count_distinct("episode_id").alias("episodes")
     )
     counted = downloads.groupBy("encoded_ip").agg(F.count(F.lit(1)).alias("downloads"))
     return (
-        requests.join(agents, "encoded_ip", "left")
-        .join(episodes, "encoded_ip", "left")
-        .join(counted, "encoded_ip", "left")
+        requests.join(counted, "encoded_ip", "left")
         .select(
             "encoded_ip",
             "events",
-            F.coalesce("agents", F.lit(0)).cast("long").alias("agents"),
-            F.coalesce("episodes", F.lit(0)).cast("long").alias("episodes"),
+            "agents",
+            "episodes",
             F.coalesce("downloads", F.lit(0)).cast("long").alias("downloads"),
         )
     )
@@ -96,8 +86,7 @@ def filter_funnel(
 ) -> DataFrame:
     """Rows surviving each step from raw request to counted download.
 
-    One pass: every raw row is tagged with the first step that drops it,
-    valid rows are grouped into listener-episode-day groups (all other rows
+    Every raw row is tagged with the first step that drops it, valid rows are grouped into listener-episode-day groups (all other rows
     fall into one group per tag), and the stage counts are sums over that
     small grouped table."""
     flagged = _with_denylist_flag(raw, ip_ranges, aliases)

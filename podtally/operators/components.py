@@ -1,19 +1,21 @@
 """Clusters of user agents linked through shared addresses.
 
-Nodes are distinct agents and distinct addresses; an edge joins an address
-and an agent that occur in the same request.  Each agent is labelled with the
-smallest agent (code-point order) of its connected component.
+Two agents are linked when they occur at one address.  Each agent is labelled
+with the smallest agent (code-point order) of its connected component.
+
+The graph holds agents only: each address links its agents to the smallest of
+them.  Addresses that share their agents give the same few links, so the graph
+grows with the number of agents and not with the traffic.
 
 Plan: the alternating large-star / small-star algorithm (Kiveris et al.,
 "Connected Components in MapReduce and Beyond", 2014), which reaches a
 forest of stars, each star one component with its smallest node at the
 centre, in O(log^2 n) rounds and in practice about log n, whatever the
-graph's shape.  Node ids put every agent before every address (``0`` and
-``1`` prefixes), so a centre is always the component's smallest agent.
+graph's shape.
 
 Every step is one aggregation of each node's smallest neighbour (map-side
-partial minima, so a gateway address or a star centre with millions of
-edges costs one row per task in the shuffle) and one join of the edges with
+partial minima, so a star centre with millions of edges costs one row per
+task in the shuffle) and one join of the edges with
 those minima; the edges emitted are never more than the edges read, and no
 pairs of neighbours are built.  Each round's edges are written as a table in
 a fresh folder under the cluster's shared folder (``spark.checkpoint.dir``)
@@ -92,20 +94,13 @@ def star_forest(edges: DataFrame, work: str, max_rounds: int = MAX_ROUNDS) -> Da
 def ua_ip_components(events: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """One row per distinct agent: ``user_agent, component,
     component_agents``."""
-    edges = (
-        events.where(F.col("encoded_ip").isNotNull())
-        .select(
-            F.concat(F.lit("1"), F.col("encoded_ip")).alias("hi"),
-            F.concat(F.lit("0"), F.coalesce("user_agent", F.lit(""))).alias("lo"),
-        )
-        .distinct()
-    )
-    agents = edges.select(F.col("lo").alias("node")).distinct()
-    edges = star_forest(edges, new_work_dir(events.sparkSession, "components"), max_rounds)
-    centre = agents.join(edges.select(F.col("hi").alias("node"), F.col("lo").alias("centre")), "node", "left")
-    labels = centre.select(
-        F.substring(F.col("node"), 2, 1 << 30).alias("user_agent"),
-        F.substring(F.coalesce("centre", "node"), 2, 1 << 30).alias("label"),
+    seen = events.where(F.col("encoded_ip").isNotNull()).select("encoded_ip", F.coalesce("user_agent", F.lit("")).alias("hi")).distinct()
+    smallest = seen.groupBy("encoded_ip").agg(F.min("hi").alias("lo"))
+    edges = seen.join(smallest, "encoded_ip").where("hi > lo").select("hi", "lo").distinct()
+    forest = star_forest(edges, new_work_dir(events.sparkSession, "components"), max_rounds)
+    agents = seen.select(F.col("hi").alias("user_agent")).distinct()
+    labels = agents.join(forest.select(F.col("hi").alias("user_agent"), "lo"), "user_agent", "left").select(
+        "user_agent", F.coalesce("lo", "user_agent").alias("label")
     )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_agents"))
     return labels.join(sizes, "label").select(

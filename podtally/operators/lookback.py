@@ -82,20 +82,20 @@ def lookback_app_hints(
         "_t", F.unix_seconds("timestamp")
     )
     rows = generic.select("id", "encoded_ip", "window_start", "user_agent", "app", "_t", F.lit(True).alias("_query"))
+    # One candidate for each second is enough: the smallest agent.
     candidates = (
         events.where(F.col("timestamp").isNotNull() & ~is_generic_agent(F.col("user_agent")))
-        .select("encoded_ip", F.col("user_agent").alias("_cand_ua"), F.unix_seconds("timestamp").alias("_t"))
+        .groupBy("encoded_ip", F.unix_seconds("timestamp").alias("_t"))
+        .agg(F.min(F.coalesce("user_agent", F.lit(""))).alias("_cand_ua"))
         .withColumn("_query", F.lit(False))
     )
     both = _bucketed(rows, candidates, bucket_seconds)
-    frame = (
-        Window.partitionBy("encoded_ip", "_bucket").orderBy("_t").rangeBetween(-(LOOKBACK_SECONDS - 1), -1)
-    )
-    best = F.min(F.when(~F.col("_query"), F.struct((-F.col("_t")).alias("neg_t"), F.col("_cand_ua").alias("ua")))).over(
-        frame
-    )
-    hinted = both.withColumn("_best", best).where(F.col("_query")).select(
-        "id", "window_start", "user_agent", F.col("app").alias("_download_app"), F.col("_best.ua").alias("hint_user_agent")
+    # The latest candidate so far is carried forward; its age is checked afterwards.
+    frame = Window.partitionBy("encoded_ip", "_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    latest = F.max(F.when(~F.col("_query"), F.struct(F.col("_t").alias("t"), F.col("_cand_ua").alias("ua")))).over(frame)
+    recent = F.when(F.col("_latest.t") > F.col("_t") - LOOKBACK_SECONDS, F.col("_latest.ua"))
+    hinted = both.withColumn("_latest", latest).where(F.col("_query")).select(
+        "id", "window_start", "user_agent", F.col("app").alias("_download_app"), recent.alias("hint_user_agent")
     )
     labelled = catalog.with_labels(hinted.withColumn("_hint", F.coalesce("hint_user_agent", F.lit(""))), "_hint")
     return labelled.select(

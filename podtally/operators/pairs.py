@@ -28,9 +28,10 @@ def user_agent_pairs(events: DataFrame, chunk_agents: int = CHUNK_AGENTS) -> Dat
         .groupBy("encoded_ip", "user_agent")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    sized = counts.withColumn(
-        "_chunks", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("encoded_ip")) / F.lit(chunk_agents))
-    )
+    # Only addresses with many agents need chunks: a short list, joined back.
+    chunks = F.ceil(F.count(F.lit(1)) / F.lit(chunk_agents))
+    crowded = counts.groupBy("encoded_ip").agg(chunks.alias("_chunks")).where("_chunks > 1")
+    sized = counts.join(crowded, "encoded_ip", "left").withColumn("_chunks", F.coalesce("_chunks", F.lit(1).cast("long")))
     left = sized.select(
         "encoded_ip",
         F.col("user_agent").alias("user_agent_a"),

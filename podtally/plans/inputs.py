@@ -25,25 +25,10 @@ ACCESS_LOG_ALIASES = {"startedAt": "timestamp"}
 class Inputs:
     """Lazily loaded tables and derived inputs of one data folder.
 
-    ``Inputs(spark, folder)`` returns the same object for the same session
-    and folder, so the two lookup lists (rule catalog and range list) are
-    loaded and size-checked once per session."""
-
-    _open: dict[tuple[int, str], "Inputs"] = {}
-
-    def __new__(cls, spark: SparkSession, folder: str):
-        key = (id(spark), folder)
-        found = cls._open.get(key)
-        if found is None or found.spark is not spark:
-            found = super().__new__(cls)
-            found._setup(spark, folder)
-            cls._open[key] = found
-        return found
+    The two lookup lists (rule catalog and range list) are loaded once for each
+    object, so a job sees them as they are when it starts."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        pass
-
-    def _setup(self, spark: SparkSession, folder: str) -> None:
         self.spark = configure(spark)
         self.folder = folder
 

@@ -376,6 +376,44 @@ SELECT h.*, CASE WHEN l.app <> 'Unknown' THEN l.app ELSE l.device || '.' || l.os
 FROM h LEFT JOIN labels l ON l.user_agent = h.hint_user_agent"""
 
 
+EPISODE_LAUNCH_CURVE = _GROUPS + """,
+d AS (SELECT episode_id, window_start, count(*) AS downloads FROM dl GROUP BY ALL)
+SELECT episode_id, date_diff('day', (SELECT min(window_start) FROM d f WHERE f.episode_id = d.episode_id), window_start) AS day_number,
+       downloads, (SELECT sum(downloads) FROM d b WHERE b.episode_id = d.episode_id AND b.window_start <= d.window_start) AS cumulative
+FROM d"""
+
+HANDOFF_DOUBLE_COUNTS = _GROUPS + """,
+d AS (SELECT *, CAST(floor(epoch(timestamp)) AS BIGINT) AS t,
+             contains(user_agent, 'AppleCoreMedia') OR contains(user_agent, 'okhttp') AS generic FROM dl),
+h AS (SELECT d.episode_id, d.generic AND EXISTS (
+        SELECT 1 FROM d y WHERE NOT y.generic AND y.encoded_ip = d.encoded_ip AND y.episode_id = d.episode_id
+                            AND y.t > d.t - 300 AND y.t < d.t) AS handoff FROM d)
+SELECT episode_id, count(*) AS downloads, count(*) FILTER (WHERE handoff) AS handoffs FROM h GROUP BY ALL"""
+
+SHOW_AUDIENCE_OVERLAP = _GROUPS + """,
+p AS (SELECT encoded_ip, user_agent, split_part(episode_id, '?', 1) AS plain FROM dl),
+s AS (SELECT DISTINCT encoded_ip, user_agent,
+             CASE WHEN contains(plain, '/') THEN string_split(plain, '/')[-2]
+                  WHEN regexp_full_match(plain, 'ep-.+-[0-9]+') THEN regexp_extract(plain, '^ep-(.+)-[0-9]+$', 1) END AS title
+      FROM p),
+n AS (SELECT title, count(*) AS listeners FROM s GROUP BY title)
+SELECT a.title AS show_a, b.title AS show_b,
+       (SELECT listeners FROM n WHERE n.title = a.title) AS listeners_a,
+       (SELECT listeners FROM n WHERE n.title = b.title) AS listeners_b, count(*) AS shared
+FROM s a JOIN s b ON a.encoded_ip = b.encoded_ip AND a.user_agent = b.user_agent AND a.title < b.title
+GROUP BY ALL"""
+
+RECONCILE_DOWNLOAD_FILES = """
+WITH f AS (
+  SELECT DISTINCT side, id, timezone('UTC', try_cast(timestamp AS TIMESTAMPTZ)) AS timestamp, encoded_ip, user_agent, episode_id, app
+  FROM (SELECT 'host' AS side, * FROM host_downloads UNION ALL BY NAME SELECT 'prefix' AS side, * FROM prefix_downloads)
+)
+SELECT f.*, (SELECT min(o.timestamp) FROM f o WHERE o.side <> f.side AND o.id = f.id
+                AND date_trunc('day', o.timestamp) = date_trunc('day', f.timestamp)) AS other_timestamp
+FROM f WHERE f.timestamp IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM f o WHERE o.side <> f.side AND o.id = f.id AND o.timestamp = f.timestamp)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Map job names to their SQL text."""
     return {
@@ -416,4 +454,8 @@ def oracle_queries() -> dict[str, str]:
         "overlapping_ip_ranges": OVERLAPPING_IP_RANGES,
         "normalize_columns": NORMALIZE_COLUMNS,
         "lookback_app_hints": LOOKBACK_APP_HINTS,
+        "episode_launch_curve": EPISODE_LAUNCH_CURVE,
+        "handoff_double_counts": HANDOFF_DOUBLE_COUNTS,
+        "show_audience_overlap": SHOW_AUDIENCE_OVERLAP,
+        "reconcile_download_files": RECONCILE_DOWNLOAD_FILES,
     }

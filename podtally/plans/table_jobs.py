@@ -19,7 +19,9 @@ from ..operators import learning as ml
 from ..operators import lookback as lb
 from ..operators import pairs as pa
 from ..operators import prepare as pr
+from ..operators import reconcile as rc
 from ..operators import reports as rp
+from ..operators import shows as sh
 from ..operators import sketches as sk
 from ..session import ensure_checkpoint_dir, new_work_dir
 from ..sources import exchange as ex
@@ -97,6 +99,34 @@ def group_verdicts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return dl.group_verdicts_by_day(src.prepared_events, src.catalog)
 
 
+def downloads_by_show(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloads per show over both raw logs and the prepared events."""
+    src = Inputs(spark, folder)
+    logs = src.prepare_access_log().events.unionByName(src.prepare_csv_log().events)
+    return sh.downloads_by_show(logs.unionByName(src.prepared_events), src.catalog)
+
+
+def show_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two shows how many listeners they share."""
+    return sh.show_audience_overlap(_downloads(spark, folder))
+
+
+def episode_launch_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative downloads of each episode by days since its first one."""
+    return sh.episode_launch_curve(_downloads(spark, folder))
+
+
+def handoff_double_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per episode, downloads that count a play again that an app had begun."""
+    return sh.handoff_double_counts(_downloads(spark, folder))
+
+
+def reconcile_download_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloads that only the host or only the analytics prefix counted."""
+    src = Inputs(spark, folder)
+    return rc.reconcile_downloads({"host": src.table("host_downloads"), "prefix": src.table("prefix_downloads")})
+
+
 def downloads_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return rp.downloads_by_hour(_downloads(spark, folder))
 
@@ -323,6 +353,13 @@ def write_exchange_events(spark: SparkSession, folder: str) -> DataFrame:
     return ex.read_exchange_events(spark, f"{out}/*.avro")
 
 
+def export_show_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the prepared access log as one folder of exchange files per show; return all read back."""
+    out = new_work_dir(spark, "show-logs")
+    ex.write_show_events(Inputs(spark, folder).prepare_access_log().events, out)
+    return ex.read_show_events(spark, out)
+
+
 def write_download_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the downloads as download files; return them read back."""
     out = new_work_dir(spark, "download-files")

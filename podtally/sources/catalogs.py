@@ -3,13 +3,38 @@ address ranges."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import UNKNOWN
 from ..functions.netaddr import BUCKET_BITS, with_ipv4_number
 
 
+AGENT_LIST = "array<struct<user_agents:array<string>,app:string,device:string,os:string,bot:boolean,description:string>>"
+DATACENTER_LIST = "range_start string, range_end string, provider string, provider_url string"
+
+
+def read_agent_list(spark: SparkSession, path: str) -> DataFrame:
+    """Read a public user-agent list, one JSON file with an array of rules, as
+    the table that ``load_ua_rules`` takes; ``rule_pos`` is a rule's place in it.
+
+    Keys other than the rule's fields are ignored; text that isn't such an array
+    fails the job."""
+    rules = F.from_json("value", AGENT_LIST, {"mode": "FAILFAST"})
+    placed = spark.read.text(path, wholetext=True).select(F.posexplode(rules).alias("rule_pos", "rule"))
+    return placed.select("rule_pos", "rule.*")
+
+
+def read_datacenter_list(spark: SparkSession, path: str) -> DataFrame:
+    """Read a public datacenter list, CSV without a header line, as the table
+    that ``load_ip_ranges`` takes.  An empty provider is ``''``, never null."""
+    rows = spark.read.csv(
+        path, schema=DATACENTER_LIST, sep=",", quote='"', escape='"', multiLine=True, lineSep="\n", encoding="UTF-8",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST",
+    )
+    return rows.withColumn("provider", F.coalesce("provider", F.lit("")))
+
+
 def load_ua_rules(ua_rules: DataFrame) -> DataFrame:
     """Flatten the rule catalog into one row per pattern.
 

@@ -11,7 +11,7 @@ import pytest
 from podtally.plans import table_jobs
 from podtally.plans.oracles import oracle_queries
 
-TABLES = ["prepared_events", "ua_rules", "access_log", "csv_log", "ip_ranges", "agent_shares"]
+TABLES = ["prepared_events", "ua_rules", "access_log", "csv_log", "ip_ranges", "agent_shares", "host_downloads", "prefix_downloads"]
 
 
 @pytest.fixture(scope="module")
