@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # How byte-level vocabularies of this family split a text before merging bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -45,9 +46,15 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+_tokenizer = lru_cache(maxsize=4)(Tokenizer.from_file)
+
+
 def token_ids(text: str, path: str) -> np.ndarray:
     """The ids of ``text`` as unsigned 32-bit numbers.
 
     No begin or end tokens are added; the string of a special token inside
     the text becomes that token, as the vocabulary's own library does it."""
-    return _encoding(path).encode_to_numpy(text, allowed_special="all")
+    try:
+        return _encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # a run of about a million spaces is too long for its splitter; the slower library takes any
+        return np.array(_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)

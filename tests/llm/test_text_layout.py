@@ -38,6 +38,12 @@ def test_ids_are_those_of_the_vocabularys_own_library(vocabulary):
         assert token_ids(text, vocabulary).tolist() == expected.ids, text
 
 
+def test_very_long_runs_of_white_space_are_encoded(vocabulary):
+    own = Tokenizer.from_file(vocabulary)
+    for text in ("a" + " " * 1_500_000 + "b <|endoftext|>", "\n" * 1_500_000):
+        assert token_ids(text, vocabulary).tolist() == own.encode(text, add_special_tokens=False).ids
+
+
 def test_only_texts_without_a_stored_count_are_encoded(docs, vocabulary, scratch, spark):
     own = Tokenizer.from_file(vocabulary)
     expected = {i: (len((t or "").encode()), len(own.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(TEXTS)}
