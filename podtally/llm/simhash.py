@@ -27,8 +27,8 @@ from ..session import ensure_checkpoint_dir, new_work_dir, remove_work_dir
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
-#: Distinct fingerprints that the trees are built from, about; all are placed in them.
-TREE_SAMPLE = 200_000
+#: Distinct fingerprints that the trees are built from: this share, and no more than about so many.  All are placed in them.
+TREE_SHARE, TREE_SAMPLE = 1 / 16, 200_000
 #: Distinct fingerprints at home in a shard, about.
 SHARD_ROWS = 2_048
 HALVES = 2
@@ -127,7 +127,7 @@ def _links(distinct: DataFrame, bits: int) -> DataFrame:
     """``hi, lo``: links that connect all of ``distinct`` (``fingerprint``) that are
     within ``bits`` of one another, directly or through others."""
     count, reach = distinct.count(), bits // HALVES
-    chosen = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20)) < int(min(1.0, TREE_SAMPLE / max(count, 1)) * (1 << 20)))
+    chosen = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20)) < int(min(TREE_SHARE, TREE_SAMPLE / max(count, 1)) * (1 << 20)))
     sample = np.array([row[0] for row in chosen.collect()], np.int64).view(np.uint64)
     numbers, pick = iter(range(1 << 31)), np.random.default_rng(SEED)
     rows = SHARD_ROWS * len(sample) / max(count, 1)
