@@ -7,7 +7,9 @@ again.  Each task sorts its suffixes and sends them as front-coded runs: of a
 suffix only what differs from the one before, and how much is shared.  The
 receiving task merges runs with a loser tree that starts each comparison behind
 the prefix that is already known to be equal.  The shared lengths it gives and
-the bytes left of the anchors tell which passages are equal."""
+the bytes left of the anchors tell which passages are equal.  Copies that a task
+finds among its own suffixes are settled there and all but one stay behind, so a
+passage that a third of all texts share costs the merge one suffix for each run."""
 
 from __future__ import annotations
 
@@ -18,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ BEFORE = PASSAGE - GRAM
 RUN_ROWS = 200_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 PLACE = np.uint64((1 << 28) - 1)
-RUN_SCHEMA = "bucket int, shared binary, sizes binary, tails binary, before_sizes binary, before binary, copies binary, docs binary, places binary"
+RUN_SCHEMA = "bucket int, shared binary, sizes binary, tails binary, before_sizes binary, before binary, copies binary, docs binary, places binary, ends binary"
 
 
 @lru_cache(maxsize=2)
@@ -113,22 +116,31 @@ def _front_coded(bucket: int, found: dict[tuple[bytes, bytes], list[tuple[int, i
     for suffix, _ in rows:
         shared.append(shared_length(last, suffix))
         last = suffix
-    owners = [owner for row in rows for owner in found[row]]
+    owners = [found[row][0] for row in rows]
     return (
         bucket, bytes(shared), bytes(len(s) - n for (s, _), n in zip(rows, shared)), b"".join(s[n:] for (s, _), n in zip(rows, shared)),
-        bytes(len(b) for _, b in rows), b"".join(b for _, b in rows), np.array([len(found[row]) for row in rows], "<u4").tobytes(),
-        np.array([doc for doc, _ in owners], "<i8").tobytes(), np.array([at for _, at in owners], "<u4").tobytes(),
+        bytes(len(b) for _, b in rows), b"".join(b for _, b in rows), bytes(min(len(found[row]), 2) for row in rows),
+        np.array([doc for doc, _ in owners], "<i8").tobytes(), np.array([at for _, at in owners], "<u4").tobytes(), None,
     )
 
 
-def _read_run(run) -> Iterator[tuple[int, bytes, tuple[bytes, np.ndarray, np.ndarray]]]:
-    docs, places = np.frombuffer(run.docs, "<i8"), np.frombuffer(run.places, "<u4")
-    suffix, tail, before, owner = b"", 0, 0, 0
-    for shared, size, before_size, copies in zip(run.shared, run.sizes, run.before_sizes, np.frombuffer(run.copies, "<u4").tolist()):
+def _settled(task: int, found: dict[int, dict[tuple[bytes, bytes], list[tuple[int, int]]]]) -> tuple:
+    """The spans of all copies but the first, in a bucket of the task's own, which is negative."""
+    spans = [
+        (doc, at - len(before), at + len(suffix))
+        for own in found.values() for (suffix, before), owners in own.items() for doc, at in owners[1:]
+    ]
+    docs, starts, ends = zip(*spans) if spans else ((), (), ())
+    return (-1 - task, *[None] * 6, np.array(docs, "<i8").tobytes(), np.array(starts, "<u4").tobytes(), np.array(ends, "<u4").tobytes())
+
+
+def _read_run(run) -> Iterator[tuple[int, bytes, tuple[bytes, int, int, int]]]:
+    docs, places = np.frombuffer(run.docs, "<i8").tolist(), np.frombuffer(run.places, "<u4").tolist()
+    suffix, tail, before = b"", 0, 0
+    for shared, size, before_size, *owner in zip(run.shared, run.sizes, run.before_sizes, run.copies, docs, places):
         suffix = suffix[:shared] + run.tails[tail : tail + size]
-        value = run.before[before : before + before_size], docs[owner : owner + copies], places[owner : owner + copies]
-        yield shared, suffix, value
-        tail, before, owner = tail + size, before + before_size, owner + copies
+        yield shared, suffix, (run.before[before : before + before_size], *owner)
+        tail, before = tail + size, before + before_size
 
 
 def _repeated(shared: np.ndarray, sizes: np.ndarray, before: list[bytes], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,21 +169,22 @@ def _repeated(shared: np.ndarray, sizes: np.ndarray, before: list[bytes], copies
 
 
 def _merge_bucket(runs: pd.DataFrame) -> pd.DataFrame:
+    if runs["bucket"].iat[0] < 0:
+        columns = {"doc_id": ("docs", "<i8"), "start": ("places", "<u4"), "end": ("ends", "<u4")}
+        return pd.DataFrame({name: np.frombuffer(b"".join(runs[own]), kind).astype(np.int64) for name, (own, kind) in columns.items()})
     merged = list(merge_runs([_read_run(run) for run in runs.itertuples(index=False)]))
     # The same suffix with the same bytes before it may come from several tasks: their copies add up.
     rows: dict[tuple[bytes, bytes], int] = {}
-    row_of = [rows.setdefault((suffix, before), len(rows)) for _, suffix, (before, _, _) in merged]
+    row_of = [rows.setdefault((suffix, before), len(rows)) for _, suffix, (before, *_) in merged]
     kept = np.unique(row_of, return_index=True)[1]
-    copies = np.bincount(row_of, [len(docs) for _, _, (_, docs, _) in merged]).astype(np.int64)
+    copies = np.bincount(row_of, [count for _, _, (_, count, _, _) in merged]).astype(np.int64)
     shared = np.array([s for s, _, _ in merged])
     # Copies of one suffix stand among equal suffixes, so leaving some out keeps all shared lengths but the first of a stretch.
     first_of = np.minimum.reduceat(shared, np.concatenate(([0], kept[:-1] + 1))) if len(kept) > 1 else shared[:1]
     sizes = np.array([len(merged[i][1]) for i in kept])
     first, last = _repeated(first_of, sizes, [merged[i][2][0] for i in kept], copies)
-    row_of = np.array(row_of)
-    owners = np.array([len(docs) for _, _, (_, docs, _) in merged])
-    docs, at = (np.concatenate([value[i] for _, _, value in merged]).astype(np.int64) for i in (1, 2))
-    first, last = np.repeat(first[row_of], owners), np.repeat(last[row_of], owners)
+    docs, at = (np.array([value[i] for _, _, value in merged], np.int64) for i in (2, 3))
+    first, last = first[row_of], last[row_of]
     found = first >= 0
     return pd.DataFrame({"doc_id": docs, "start": at - first, "end": at + PASSAGE - last})[found]
 
@@ -200,7 +213,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         found, count = defaultdict(lambda: defaultdict(list)), 0
 
         def coded() -> pd.DataFrame:
-            return pd.DataFrame([_front_coded(*own) for own in found.items()], columns=[f.split()[0] for f in RUN_SCHEMA.split(", ")])
+            rows = [_settled(TaskContext.get().partitionId(), found), *(_front_coded(*own) for own in found.items())]
+            return pd.DataFrame(rows, columns=[f.split()[0] for f in RUN_SCHEMA.split(", ")])
 
         for batch in batches:
             for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
