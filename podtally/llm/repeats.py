@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 PASSAGE = 200
 GRAM = 48
 BEFORE = PASSAGE - GRAM
+#: Parts that the places of one frequent hash are dealt over; a part is a bit of a long.
+PARTS = 64
 #: Suffixes that a task sorts at a time.
 RUN_ROWS = 200_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -249,8 +251,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     texts = docs.select("doc_id", "text")
     own = texts.mapInPandas(_anchor_rows, "doc_id long, place int, gram long")
-    again = own.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    places = own.join(again, "gram").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    # A hash may belong to a third of all texts: it is joined part by part, and only with the parts it has.
+    part = F.pmod(F.hash("doc_id"), F.lit(PARTS))
+    taken = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), part)).alias("taken")
+    again = own.groupBy("gram").agg(F.count("*").alias("n"), taken).where("n > 1")
+    parts = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.getbit("taken", i) == 1)
+    again = again.select(F.col("gram").alias("again"), F.explode(parts).alias("part"))
+    repeated = own.join(again, (F.col("gram") == F.col("again")) & (part == F.col("part")))
+    places = repeated.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     # A left join, as at the end, so that Spark shuffles the texts once for both.
     sorted_runs = texts.join(places, "doc_id", "left").mapInPandas(runs, RUN_SCHEMA)
     spans = sorted_runs.groupBy("bucket").applyInPandas(_merge_bucket, "doc_id long, start int, end int")
