@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Inputs of fewer splits than this, about 2 GB, are small enough to deal anew.
+FEW_SPLITS = 16
+
+
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``).
 
@@ -14,13 +18,12 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin an input that has fewer partitions than the cluster has
-    cores, so per-row work before the first shuffle runs on every core.
+    """Round-robin an input of a few splits, so per-row work before the first
+    shuffle runs on every core.
 
-    A large table read from many files or row groups already has far more
-    partitions than cores and is returned unchanged; only a small input that
-    arrives as one or a few splits pays the (small) extra shuffle."""
+    Other inputs are returned unchanged: shuffling them whole would cost more
+    than idle cores do, however many cores the cluster has."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
         return df.repartition(cores)
     return df

@@ -12,6 +12,7 @@ from podtally.schemas import ACCESS_LOG
 from podtally.sources import exchange as ex
 from podtally.sources import logs
 from podtally.sources import reports as rs
+from podtally.sources import tables
 
 # Made-up text that stresses quoting: commas, quotes, line breaks, padding, non-ASCII.
 AWKWARD = ['plain', 'a,b', 'say "hi"', 'two\nlines', '  padded  ', 'café 收听', '', '"', ',', 'tab\there']
@@ -152,3 +153,10 @@ def test_utc_texts_in_the_hour_that_a_zone_skips(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert tuple(row) == ("2026-03-08T02:30:00.000001+00:00", "2026-03-08T02:00:00+00:00", "2026-03-08")
+
+
+def test_only_inputs_of_a_few_splits_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert tables.spread_over_cores(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
+    many = spark.range(0, 100, 1, tables.FEW_SPLITS)
+    assert tables.spread_over_cores(many) is many
