@@ -24,8 +24,8 @@ BROADCAST_SEEDS = 2_000_000
 
 
 def normal_words(text: Column) -> Column:
-    """Lower-case words without punctuation; an empty word may stand at either end."""
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS)
+    """Lower-case words without punctuation."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
 def _with_seeds(rows: DataFrame, key: str) -> DataFrame:

@@ -124,6 +124,18 @@ def test_leaks_are_found_with_words_replaced_and_others_left(spark):
     assert find_leaks(docs.limit(0), benchmark).count() == find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_punctuation_around_short_items_is_no_word(spark):
+    pick = random.Random(6)
+    items = [words(pick, n) for n in (6, 7, 8, 11, 5)]
+    forms = ["{}?", "\"{}\"", "({}).", "{}", "... {} ?!"]
+    benchmark = spark.createDataFrame([(i, forms[i].format(" ".join(item))) for i, item in enumerate(items)], "item_id long, text string")
+    rows = []
+    for i, item in enumerate(items):
+        rows += [(10 * i, " ".join(words(pick, 30) + item)), (10 * i + 1, " ".join(words(pick, 30)) + " " + forms[i].format(" ".join(item)) + " " + " ".join(words(pick, 30)))]
+    found = {(r.doc_id, r.item_id, r.common_words) for r in find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert found == {(10 * i + k, i, len(items[i])) for i in range(4) for k in (0, 1)}
+
+
 def test_the_pipeline_drops_copies_toxic_texts_and_leaks_only(spark, scratch):
     pick = random.Random(5)
     clean = {i: words(pick, 90) for i in range(300)}
