@@ -19,7 +19,7 @@ SEPARATORS = r"[\s\p{Punct}\u00A0\u00AB\u00BB\u2000-\u206F\u3000-\u303F]+"
 MASKS = ("111011", "1101011", "11001101")
 #: A passage is a leak if so many words in a row have at least this share in common.
 PASSAGE_WORDS, SIMILARITY = 12, 0.8
-#: Hashes of benchmark items that every executor may hold; above, both sides are shuffled.
+#: Hashes of benchmark items, of a few bytes each, that every executor may hold; above, both sides are shuffled.
 BROADCAST_SEEDS = 2_000_000
 
 
@@ -29,7 +29,7 @@ def normal_words(text: Column) -> Column:
 
 
 def _with_seeds(rows: DataFrame, key: str) -> DataFrame:
-    """``key, words, at, seed``: for every place and mask the hash of the words selected.
+    """``key, at, seed``: for every place and mask the hash of the words selected.
 
     Only functions that Spark compiles are used here, no lambdas: this part
     runs for every word of the corpus."""
@@ -41,7 +41,7 @@ def _with_seeds(rows: DataFrame, key: str) -> DataFrame:
         return F.when(chosen[-1].isNotNull(), F.xxhash64(F.lit(number), *chosen))
 
     seeds = F.array(*[seed(number, mask) for number, mask in enumerate(MASKS)])
-    return places.select(key, "words", "at", F.explode(seeds).alias("seed"))
+    return places.select(key, "at", F.explode(seeds).alias("seed"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -50,18 +50,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``.  Items of
     fewer than ``PASSAGE_WORDS`` words must occur whole; those of fewer than
     six, and null or empty texts on either side, give no leaks."""
-    items = _with_seeds(benchmark.select("item_id", "text").distinct(), "item_id").select(
-        "item_id", "seed", F.col("words").alias("item"), F.col("at").alias("item_at")
-    ).where("seed is not null")
-    if items.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
-        items = F.broadcast(items)
-    seeds = _with_seeds(docs, "doc_id").select("doc_id", "at", "seed")
+    # The same id may stand for several texts.  The texts are joined to the hits only, not to every hash.
+    items = benchmark.select("item_id", "text").distinct().withColumn("item_key", F.xxhash64("item_id", "text"))
+    item_seeds = _with_seeds(items, "item_key").select("item_key", F.col("at").alias("item_at"), "seed").where("seed is not null")
+    if item_seeds.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
+        item_seeds = F.broadcast(item_seeds)
     ensure_checkpoint_dir(docs.sparkSession)
     shift = (F.col("at") - F.col("item_at")).alias("shift")
-    hits = seeds.join(items, "seed").select("doc_id", "item_id", "item", shift).distinct().checkpoint()
+    hits = _with_seeds(docs, "doc_id").join(item_seeds, "seed").select("doc_id", "item_key", shift).distinct().checkpoint()
 
     hit = docs.select("doc_id", "text").join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
     words = hit.select("doc_id", F.inline(F.array(F.struct(normal_words(F.col("text")).alias("words")))))
+    item_words = items.select("item_key", "item_id", F.inline(F.array(F.struct(normal_words(F.col("text")).alias("item")))))
     # The part of the item that lies on the document when both are laid on one another.
     first = F.greatest(F.lit(0), -F.col("shift"))
     length = F.least(F.size("item"), F.size("words") - F.col("shift")) - first
@@ -69,7 +69,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.slice("item", first + 1, length).alias("ours"), F.slice("words", F.col("shift") + first + 1, length).alias("theirs"),
         F.least(F.size("item"), F.lit(PASSAGE_WORDS)).alias("least"),
     )
-    laid = words.join(hits, "doc_id").select("doc_id", "item_id", F.inline(F.array(parts)))
+    laid = words.join(hits.join(item_words, "item_key"), "doc_id").select("doc_id", "item_id", F.inline(F.array(parts)))
     same = laid.select("doc_id", "item_id", "least", F.zip_with("ours", "theirs", lambda a, b: (a == b).cast("int")).alias("same"))
     total = lambda flags: F.aggregate(flags, F.lit(0), lambda count, flag: count + flag)
     starts = F.slice("same", F.lit(1), F.greatest(F.size("same") - F.col("least") + 1, F.lit(0)))

@@ -136,6 +136,19 @@ def test_punctuation_around_short_items_is_no_word(spark):
     assert found == {(10 * i + k, i, len(items[i])) for i in range(4) for k in (0, 1)}
 
 
+def test_long_items_are_broadcast_without_their_words(spark):
+    pick = random.Random(7)
+    items = [words(pick, 1_500) for _ in range(4)]
+    benchmark = spark.createDataFrame([(i // 2, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(item[700:800])) for i, item in enumerate(items)], "doc_id long, text string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "16m")
+    try:
+        found = {(r.doc_id, r.item_id, r.common_words) for r in find_leaks(docs, benchmark).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == {(i, i // 2, 100) for i in range(4)}
+
+
 def test_the_pipeline_drops_copies_toxic_texts_and_leaks_only(spark, scratch):
     pick = random.Random(5)
     clean = {i: words(pick, 90) for i in range(300)}
