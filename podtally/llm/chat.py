@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Render = Callable[[list[Turn]], str]
 
-#: Earlier turns that a template sees once a conversation has more than these.
+#: Earlier turns that a template sees if it formats each turn by itself.
 CONTEXT_TURNS = 32
 #: A private-use character that stands in for a turn's text to find its place.
 PROBE = "\ue000"
@@ -69,7 +69,7 @@ def _added(render: Render, before: list[Turn], turn: Turn) -> tuple[str, int, in
     return new[len(old) :], start - len(old), len(new) - tail - len(old), False
 
 
-def format_conversations(turns: DataFrame, render: Render = marked_turns, context: int = CONTEXT_TURNS) -> DataFrame:
+def format_conversations(turns: DataFrame, render: Render = marked_turns, context: int = CONTEXT_TURNS, turn_by_turn: bool = False) -> DataFrame:
     """One row per turn of ``turns`` (``conv_id, turn, role, text``).
 
     ``formatted`` is what the turn adds to its conversation's output: joined by
@@ -80,22 +80,20 @@ def format_conversations(turns: DataFrame, render: Render = marked_turns, contex
     has changed earlier output: ``formatted`` is then the whole output up to
     this turn, without a text span.
 
-    Rows stream through the tasks sorted, so that no conversation is held as a
-    whole.  From the turn after ``context`` on, the template sees the last
-    ``context`` turns only.  A template must therefore not look further back;
-    one that does shows it by adding something else when the oldest turn is
-    left out, and gets the whole conversation instead."""
+    A template sees all turns up to the newest, so its work grows with the
+    square of a conversation's length.  ``turn_by_turn`` declares that it formats
+    each turn by itself, as ``marked_turns`` does: it then sees the last
+    ``context`` turns only, and no conversation is held as a whole."""
+    kept = context if turn_by_turn or render is marked_turns else None
 
     def formatted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
         out = []
         for conv_id, own in groupby(rows, key=lambda row: row[0]):
-            seen: deque[Turn] | list[Turn] = []
+            seen: deque[Turn] = deque(maxlen=kept)
             for position, (_, role, text) in enumerate(own):
                 turn = (role, text)
                 added = _added(render, list(seen), turn)
-                if len(seen) == context and isinstance(seen, list) and added == _added(render, seen[1:], turn):
-                    seen = deque(seen, maxlen=context)
                 seen.append(turn)
                 out.append((conv_id, position, role, *added))
                 if len(out) == 1_000:

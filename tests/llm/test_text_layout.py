@@ -123,3 +123,20 @@ def test_a_template_that_rewrites_history_is_reported(spark):
     last_only = lambda turns: "".join(f"({text if i == len(turns) - 1 else '...'})" for i, (_, text) in enumerate(turns))
     rows = format_conversations(turns, last_only).orderBy("position").collect()
     assert [(r.rewrites_history, r.formatted) for r in rows] == [(False, "(text 0)"), (True, "(...)(text 1)"), (True, "(...)(...)(text 2)")]
+
+
+def test_a_template_sees_the_whole_of_a_long_conversation(spark):
+    # Made-up turns; the template puts the system prompt before the newest user turn.
+    turns = [("system", "Be brief."), *((("user", "assistant")[i % 2], f"text {i}") for i in range(60))]
+
+    def prompt_last(turns):
+        newest = max((i for i, (role, _) in enumerate(turns) if role == "user"), default=0)
+        prompt = "".join(f"[{text}]" for role, text in turns if role == "system")
+        return "".join((prompt if i == newest else "") + f"({text})" for i, (role, text) in enumerate(turns) if role != "system")
+
+    rows = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    whole = [prompt_last(turns[:i]) for i in range(len(turns) + 1)]
+    expected = [(not b.startswith(a), b.removeprefix(a)) for a, b in zip(whole, whole[1:])]
+    found = format_conversations(rows, prompt_last).orderBy("position").collect()
+    assert [(r.rewrites_history, r.formatted) for r in found] == expected
+    assert sum(r.rewrites_history for r in found) == 29
