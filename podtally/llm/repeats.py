@@ -9,7 +9,11 @@ receiving task merges runs with a loser tree that starts each comparison behind
 the prefix that is already known to be equal.  The shared lengths it gives and
 the bytes left of the anchors tell which passages are equal.  Copies that a task
 finds among its own suffixes are settled there and all but one stay behind, so a
-passage that a third of all texts share costs the merge one suffix for each run."""
+passage that a third of all texts share costs the merge one suffix for each run.
+
+A common line shorter than a passage gives suffixes that begin alike and are no
+copies.  If the first ``GRAM`` bytes of an anchor are that frequent, the passages
+around it are hashed as wholes instead, and dealt out and counted by their hashes."""
 
 from __future__ import annotations
 
@@ -20,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +34,10 @@ GRAM = 48
 BEFORE = PASSAGE - GRAM
 #: Parts that the places of one frequent hash are dealt over; a part is a bit of a long.
 PARTS = 64
-#: Suffixes that a task sorts at a time.
-RUN_ROWS = 200_000
+#: Places that may begin with the same ``GRAM`` bytes and be merged in one task.
+MERGED_PLACES = 20_000
+#: Suffixes that a task sorts at a time, and hashed passages that take the room of one.
+RUN_ROWS, PASSAGES_A_ROW = 200_000, 10
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 PLACE = np.uint64((1 << 28) - 1)
 RUN_SCHEMA = "bucket int, shared binary, sizes binary, tails binary, before_sizes binary, before binary, copies binary, docs binary, places binary, ends binary"
@@ -47,8 +54,8 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
 _LETTERS = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64)
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of all passages in ``text``."""
+def _anchor_of_each(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor's place for each passage in ``text``, and the hashes at all places."""
     if len(text) < PASSAGE:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     powers, inverse = _powers(1 << (len(text) + 1).bit_length())
@@ -63,7 +70,12 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     rest = BEFORE + 1 - width
     least = np.minimum(least[: len(least) - rest], least[rest:])
-    places = (least & PLACE).astype(np.int64)
+    return (least & PLACE).astype(np.int64), hashes
+
+
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the anchors of all passages in ``text``."""
+    places, hashes = _anchor_of_each(text)
     places = places[np.flatnonzero(np.diff(places, prepend=-1))]
     return places, hashes[places].view(np.int64)
 
@@ -136,6 +148,60 @@ def _settled(task: int, found: dict[int, dict[tuple[bytes, bytes], list[tuple[in
     return (-1 - task, *[None] * 6, np.array(docs, "<i8").tobytes(), np.array(starts, "<u4").tobytes(), np.array(ends, "<u4").tobytes())
 
 
+def _hashed(text: bytes, places: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and 128-bit hashes of the passages whose anchors are at ``places``."""
+    starts = np.flatnonzero(np.isin(_anchor_of_each(text)[0], places))
+    digests = b"".join(xxhash.xxh3_128_digest(text[at : at + PASSAGE]) for at in starts.tolist())
+    return starts, np.frombuffer(digests, "<u8").reshape(-1, 2)
+
+
+def _covered(docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``doc_id, start, end`` of what the passages at ``starts`` cover."""
+    order = np.lexsort((starts, docs))
+    docs, starts = docs[order], starts[order]
+    first, last = np.ones(len(docs), bool), np.ones(len(docs), bool)
+    first[1:] = (docs[1:] != docs[:-1]) | (starts[1:] > starts[:-1] + PASSAGE)
+    last[:-1] = first[1:]
+    return docs[first], starts[first], starts[last] + PASSAGE
+
+
+def _hash_runs(task: int, buckets: int, hashed: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple]:
+    """The passages of ``hashed``, one of each kind, in buckets behind those of the
+    suffixes.  What occurs twice here is settled in the task's own bucket."""
+    if not hashed:
+        return
+    docs = np.repeat(np.array([doc for doc, _, _ in hashed], np.int64), [len(starts) for _, starts, _ in hashed])
+    starts, hashes = (np.concatenate([own[i] for own in hashed]) for i in (1, 2))
+    bucket, key = (hashes[:, 1] % np.uint64(buckets)).astype(np.int64), hashes[:, 0]
+    order = np.lexsort((key, bucket))
+    docs, starts, bucket, key = docs[order], starts[order], bucket[order], key[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (bucket[1:] != bucket[:-1])
+    kinds = np.flatnonzero(new)
+    counts = np.diff(kinds, append=len(key))
+    several = np.repeat(counts > 1, counts)
+    own, begins, ends = _covered(docs[several], starts[several])
+    yield (-1 - task, *[None] * 6, own.astype("<i8").tobytes(), begins.astype("<u4").tobytes(), ends.astype("<u4").tobytes())
+    copies = np.minimum(counts, 2).astype(np.uint8)
+    edges = np.flatnonzero(np.diff(bucket[kinds], prepend=-1))
+    for a, b in zip(edges, np.append(edges[1:], len(kinds))):
+        rows = kinds[a:b]
+        yield (
+            buckets + int(bucket[rows[0]]), None, None, key[rows].tobytes(), None, None, copies[a:b].tobytes(),
+            docs[rows].astype("<i8").tobytes(), starts[rows].astype("<u4").tobytes(), None,
+        )
+
+
+def _count_hashes(runs: pd.DataFrame) -> pd.DataFrame:
+    keys, copies, docs, starts = (
+        np.frombuffer(b"".join(runs[name]), kind) for name, kind in (("tails", "<u8"), ("copies", "u1"), ("docs", "<i8"), ("places", "<u4"))
+    )
+    which = np.unique(keys, return_inverse=True)[1]
+    # Those with copies in their own task are settled there.
+    found = (np.bincount(which, copies)[which] > 1) & (copies == 1)
+    return pd.DataFrame(dict(zip(("doc_id", "start", "end"), _covered(docs[found], starts[found].astype(np.int64)))))
+
+
 def _read_run(run) -> Iterator[tuple[int, bytes, tuple[bytes, int, int, int]]]:
     docs, places = np.frombuffer(run.docs, "<i8").tolist(), np.frombuffer(run.places, "<u4").tolist()
     suffix, tail, before = b"", 0, 0
@@ -174,6 +240,8 @@ def _merge_bucket(runs: pd.DataFrame) -> pd.DataFrame:
     if runs["bucket"].iat[0] < 0:
         columns = {"doc_id": ("docs", "<i8"), "start": ("places", "<u4"), "end": ("ends", "<u4")}
         return pd.DataFrame({name: np.frombuffer(b"".join(runs[own]), kind).astype(np.int64) for name, (own, kind) in columns.items()})
+    if runs["shared"].iat[0] is None:
+        return _count_hashes(runs)
     merged = list(merge_runs([_read_run(run) for run in runs.itertuples(index=False)]))
     # The same suffix with the same bytes before it may come from several tasks: their copies add up.
     rows: dict[tuple[bytes, bytes], int] = {}
@@ -201,21 +269,16 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"doc_id": part["doc_id"].repeat(counts).to_numpy(), "place": places, "gram": grams})
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_bytes, removed, kept`` for each row of ``docs`` (``doc_id, text``).
-
-    A byte goes if a passage of 200 bytes covers it that also starts anywhere
-    else, in the same text or another.  Passages are judged on the texts as they
-    came, as UTF-8, and never cross texts.  ``removed`` lists the longest spans
-    of such bytes (``start, end``), ``kept`` has the others.  A null text is
-    empty.  Ids must not be null; a repeated row is a copy."""
-    buckets = 16 * docs.rdd.getNumPartitions()
+def sorted_runs(texts: DataFrame) -> DataFrame:
+    """What may repeat in ``texts`` (``doc_id, text``), in buckets that can be searched one by one."""
+    buckets = 16 * texts.rdd.getNumPartitions()
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, count = defaultdict(lambda: defaultdict(list)), 0
+        found, hashed, count = defaultdict(lambda: defaultdict(list)), [], 0
 
         def coded() -> pd.DataFrame:
-            rows = [_settled(TaskContext.get().partitionId(), found), *(_front_coded(*own) for own in found.items())]
+            task = TaskContext.get().partitionId()
+            rows = [_settled(task, found), *(_front_coded(*own) for own in found.items()), *_hash_runs(task, buckets, hashed)]
             return pd.DataFrame(rows, columns=[f.split()[0] for f in RUN_SCHEMA.split(", ")])
 
         for batch in batches:
@@ -223,7 +286,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 if places is None:
                     continue
                 data = text.encode()
-                for at in places.tolist():
+                frequent = [-1 - at for at in places.tolist() if at < 0]
+                if frequent:
+                    hashed.append((doc_id, *_hashed(data, frequent)))
+                    count += len(hashed[-1][1]) // PASSAGES_A_ROW
+                for at in places[places >= 0].tolist():
                     suffix = data[at : at + PASSAGE]
                     bucket = zlib.crc32(suffix[:GRAM]) % buckets
                     found[bucket][suffix, data[max(0, at - BEFORE) : at]].append((doc_id, at))
@@ -231,9 +298,34 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 if count >= RUN_ROWS:
                     yield coded()
                     found.clear()
+                    hashed.clear()
                     count = 0
         yield coded()
 
+    own = texts.mapInPandas(_anchor_rows, "doc_id long, place int, gram long")
+    # A hash may belong to a third of all texts: it is joined part by part, and only with the parts it has.
+    part = F.pmod(F.hash("doc_id"), F.lit(PARTS))
+    taken = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), part)).alias("taken")
+    again = own.groupBy("gram").agg(F.count("*").alias("n"), taken).where("n > 1")
+    parts = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.getbit("taken", i) == 1)
+    again = again.select(F.col("gram").alias("again"), (F.col("n") > MERGED_PLACES).alias("frequent"), F.explode(parts).alias("part"))
+    repeated = own.join(again, (F.col("gram") == F.col("again")) & (part == F.col("part")))
+    # Places of frequent hashes are negative from here on.
+    place = F.when(F.col("frequent"), -1 - F.col("place")).otherwise(F.col("place"))
+    places = repeated.groupBy("doc_id").agg(F.collect_set(place).alias("places"))
+    # A left join, as at the end, so that Spark shuffles the texts once for both.
+    return texts.join(places, "doc_id", "left").mapInPandas(runs, RUN_SCHEMA)
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_bytes, removed, kept`` for each row of ``docs`` (``doc_id, text``).
+
+    A byte goes if a passage of 200 bytes covers it that also starts anywhere
+    else, in the same text or another.  Passages are judged on the texts as they
+    came, as UTF-8, and never cross texts.  ``removed`` lists the longest spans
+    of such bytes (``start, end``), ``kept`` has the others.  A null text is
+    empty.  Ids must not be null; a repeated row is a copy."""
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -250,18 +342,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "removed", "kept"])
 
     texts = docs.select("doc_id", "text")
-    own = texts.mapInPandas(_anchor_rows, "doc_id long, place int, gram long")
-    # A hash may belong to a third of all texts: it is joined part by part, and only with the parts it has.
-    part = F.pmod(F.hash("doc_id"), F.lit(PARTS))
-    taken = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), part)).alias("taken")
-    again = own.groupBy("gram").agg(F.count("*").alias("n"), taken).where("n > 1")
-    parts = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.getbit("taken", i) == 1)
-    again = again.select(F.col("gram").alias("again"), F.explode(parts).alias("part"))
-    repeated = own.join(again, (F.col("gram") == F.col("again")) & (part == F.col("part")))
-    places = repeated.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    # A left join, as at the end, so that Spark shuffles the texts once for both.
-    sorted_runs = texts.join(places, "doc_id", "left").mapInPandas(runs, RUN_SCHEMA)
-    spans = sorted_runs.groupBy("bucket").applyInPandas(_merge_bucket, "doc_id long, start int, end int")
+    spans = sorted_runs(texts).groupBy("bucket").applyInPandas(_merge_bucket, "doc_id long, start int, end int")
     by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary"
     return texts.join(by_doc, "doc_id", "left").mapInPandas(cut, schema)

@@ -5,7 +5,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from podtally.llm.repeats import PASSAGE, merge_runs, remove_repeats, shared_length
+import pytest
+from pyspark.sql import functions as F
+
+from podtally.llm import repeats
+from podtally.llm.repeats import PASSAGE, merge_runs, remove_repeats, shared_length, sorted_runs
 
 
 def expected(texts: list[bytes]) -> list[bytes]:
@@ -28,7 +32,9 @@ def test_runs_merge_in_order_and_tell_shared_lengths():
         assert list(merge_runs([iter(coded(own)) for own in keys])) == coded([k for own in keys for k in own])
 
 
-def test_what_is_left_equals_a_plain_search(spark):
+@pytest.mark.parametrize("merged_places", [repeats.MERGED_PLACES, 8, 1])
+def test_what_is_left_equals_a_plain_search(spark, monkeypatch, merged_places):
+    monkeypatch.setattr(repeats, "MERGED_PLACES", merged_places)
     pick = random.Random(2)
     plain = lambda n: "".join(pick.choice("abcdefghij é") for _ in range(n))
     shared = [plain(n) for n in (199, 200, 201, 260, 420, 900)]
@@ -49,3 +55,17 @@ def test_what_is_left_equals_a_plain_search(spark):
         assert bytes(r.kept) == want[r.doc_id], r.doc_id
         assert sum(s.end - s.start for s in r.removed) == r.n_bytes - len(r.kept)
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_common_line_in_different_texts_is_spread_over_buckets(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MERGED_PLACES", 50)
+    pick = random.Random(3)
+    plain = lambda n: "".join(pick.choice("abcdefghij ") for _ in range(n))
+    line, passage = plain(150), plain(230)
+    texts = [plain(200) + line + plain(200) for _ in range(600)] + [plain(90) + passage + plain(90) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    held = sorted_runs(docs).where("bucket >= 0").groupBy("bucket").agg(F.sum(F.octet_length("docs") / 8).alias("n"))
+    sizes = [r.n for r in held.collect()]
+    assert max(sizes) < 3 * sum(sizes) / len(sizes)
+    want = expected([text.encode() for text in texts])
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeats(docs).collect()} == dict(enumerate(want))
