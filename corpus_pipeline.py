@@ -28,16 +28,23 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id; one row of it if it is repeated."""
-    classes = near_duplicates(docs)
-    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept"]), "left_semi").dropDuplicates(["doc_id"])
+    """Of each group of near duplicates the document with the smallest id; one row of it if it is repeated.
+
+    Rows without an id, or with the same one, are documents of their own if their texts differ."""
+    # Null ids come last.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), F.hash("text").alias("more"))
+    keyed = docs.withColumn("_key", key)
+    classes = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    kept = classes.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["leaked"], "left_anti")
+    # Ids may be missing or stand for several texts.
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    leaks = find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

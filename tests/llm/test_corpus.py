@@ -176,3 +176,17 @@ def test_the_pipeline_drops_copies_toxic_texts_and_leaks_only(spark, scratch):
     assert set(kept) == {*clean, 402, 404}
     assert key not in kept[404].text and kept[404].n_chars == len(kept[404].text)
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == set(kept)
+
+
+def test_different_texts_with_one_id_or_none_are_documents_of_their_own(spark, scratch):
+    pick = random.Random(8)
+    item, texts = words(pick, 30), [" ".join(words(pick, 90)) for _ in range(5)]
+    leak = " ".join(words(pick, 40) + item + words(pick, 40))
+    clean = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])]
+    rows = [*clean, clean[0], clean[2], (None, texts[4]), (9, texts[4]), (None, leak), (7, leak)]
+    spark.createDataFrame([(1, " ".join(item))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    stages = dict(corpus_pipeline.STAGES)
+    by_text = lambda rows: sorted(rows, key=lambda row: (row[1], row[0] or 0))
+    assert by_text(map(tuple, stages["near duplicates"](spark, docs, scratch).collect())) == by_text([*clean, (7, leak)])
+    assert by_text(map(tuple, stages["benchmark passages"](spark, docs, scratch).collect())) == by_text(rows[:-2])
