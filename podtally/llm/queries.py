@@ -16,22 +16,25 @@ from ..session import new_work_dir
 from ..sources.tables import read_table
 from .chat import format_conversations, read_marked_turn, unescaped
 from .decontamination import find_leaks
+from .fill_in_middle import fill_in_middle, restored
 from .packing import pack_documents
 from .quality import judge_quality
 from .repeats import remove_repeats
 from .secrets import SECRET_RULES, scan_secrets
+from .sharding import write_shards
 from .simhash import near_duplicates
 from .token_counts import count_tokens
 from .tokens import vocabulary_path
 from .toxicity import learn_toxicity, score_documents
 from .urls import UrlRule, judge_urls
+from .vector_codes import codebooks_digest, compress_vectors
 
 VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_LIMIT = 1024
 URL_RULES = [
     UrlRule("org", "/", "allow"),
     UrlRule("example.org", "/es/", "block"),
-    UrlRule("example.org", "/en/1", "allow"),
+    UrlRule("example.org", "/en/1", "block"),
     UrlRule("com", "/fr/", "allow"),
     UrlRule("com", "/de/", "block"),
 ]
@@ -123,3 +126,29 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeats(read_table(spark, folder, "documents"))
     removed = (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed")
     return cut.select("doc_id", "n_bytes", removed, F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document and its place there, read back from the shards written."""
+    text = F.coalesce("text", F.lit(""))
+    none = F.lit(None).cast("int").alias("grown_shard")  # the place in a ninth shard isn't kept by this law
+    shards = write_shards(read_table(spark, folder, "documents"), new_work_dir(spark, "shards"))
+    size = (F.octet_length(text) + 1).cast("long").alias("size")
+    return shards.select("doc_id", size, F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", none)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as a short code, with the error this leaves by vector and by label."""
+    coded, books = compress_vectors(read_table(spark, folder, "embeddings"))
+    code = F.array_join(F.transform("codes", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "").alias("code")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code, "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256")
+    )
+
+
+def document_infills(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged to fill in its middle, with digests of the output and of the text rebuilt from it."""
+    moved = fill_in_middle(read_table(spark, folder, "documents"))
+    rebuilt = F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), rebuilt)
