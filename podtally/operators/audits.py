@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.times import day_start
 from .agents import AgentCatalog
 from .denylist import denylisted_flag
-from .downloads import event_groups
-from .prepare import prepare_log, resolve_columns
+from .downloads import qualifies
+from .prepare import normalize_columns, prepare_log
 
 
 def repeated_log_rows(log: DataFrame, id_col: str = "eventId") -> DataFrame:
@@ -86,41 +86,33 @@ def filter_funnel(
 ) -> DataFrame:
     """Rows surviving each step from raw request to counted download.
 
-    Every raw row is tagged with the first step that drops it, valid rows are grouped into listener-episode-day groups (all other rows
-    fall into one group per tag), and the stage counts are sums over that
-    small grouped table."""
-    flagged = _with_denylist_flag(raw, ip_ranges, aliases)
-    prepared = prepare_log(flagged, None, salt, aliases=aliases, keep={"_denylisted": "_denylisted"})
-    valid = prepared.events.withColumn("_denylisted", F.lit(False))
-    groups = event_groups(valid, offset_seconds).withColumn("_stage", F.lit("valid"))
-    invalid = prepared.rejected.groupBy(
-        F.when(F.col("_denylisted"), F.lit("denylisted")).otherwise(F.lit("invalid")).alias("_stage")
-    ).agg(F.count(F.lit(1)).alias("events"))
-    labelled = catalog.with_labels(groups)
-    per_group = labelled.select(
-        "_stage", "events", (~F.col("bot")).alias("_kept"), F.col("accepted")
-    ).unionByName(
-        invalid.select("_stage", "events", F.lit(False).alias("_kept"), F.lit(False).alias("accepted"))
+    Every raw row is tagged with the first step that drops it.  One grouping then
+    counts the valid rows by listener, episode and day and all others by tag, and
+    the stages are sums over its rows."""
+    log = normalize_columns(raw, aliases).withColumn("_denylisted", F.lit(False))
+    if "ip" in log.columns:
+        # Without an address a row fails validation; the tag tells why.
+        log = denylisted_flag(log.drop("_denylisted"), ip_ranges, "ip", "_denylisted").withColumn("ip", F.when(~F.col("_denylisted"), F.col("ip")))
+    cleaned = prepare_log(log, None, salt, keep={"_denylisted": "_denylisted"}).cleaned
+    stage = F.when(F.col("_denylisted"), "denylisted").when(F.col("_reason").isNotNull(), "invalid").otherwise("valid")
+    keys = ["encoded_ip", "user_agent", "episode_id", day_start(F.col("timestamp"), offset_seconds).alias("window_start")]
+    valid = F.col("_stage") == "valid"
+    ok = qualifies(F.col("http_method"), F.col("byte_range_start"), F.col("byte_range_end"))
+    tagged = cleaned.withColumn("_stage", stage).select(
+        "_stage", F.when(valid, F.struct(*keys)).alias("_group"), ok.alias("_ok"),
     )
-    totals = per_group.agg(
+    groups = tagged.groupBy("_stage", "_group").agg(F.count(F.lit(1)).alias("events"), F.bool_or("_ok").alias("accepted"))
+    labelled = catalog.with_labels(groups, "_group.user_agent")
+    listener = valid & ~F.col("bot")
+    totals = labelled.agg(
         F.sum("events").alias("raw"),
-        F.sum(F.when(F.col("_stage") != "denylisted", F.col("events")).otherwise(0)).alias("not_denylisted"),
-        F.sum(F.when(F.col("_stage") == "valid", F.col("events")).otherwise(0)).alias("valid"),
-        F.sum(F.when(F.col("_kept"), F.col("events")).otherwise(0)).alias("not_bot"),
-        F.sum(F.when(F.col("_kept"), 1).otherwise(0)).alias("groups"),
-        F.sum(F.when(F.col("_kept") & F.col("accepted"), 1).otherwise(0)).alias("downloads"),
+        F.sum(F.when(F.col("_stage") != "denylisted", F.col("events"))).alias("not_denylisted"),
+        F.sum(F.when(valid, F.col("events"))).alias("valid"),
+        F.sum(F.when(listener, F.col("events"))).alias("not_bot"),
+        F.count_if(listener).alias("groups"),
+        F.count_if(listener & F.col("accepted")).alias("downloads"),
     )
     stack = ", ".join(f"'{s}', coalesce(`{s}`, 0)" for s in FUNNEL_STAGES)
     return totals.selectExpr(f"stack({len(FUNNEL_STAGES)}, {stack}) AS (stage, rows)").select(
         "stage", F.col("rows").cast("long").alias("rows")
     )
-
-
-def _with_denylist_flag(raw: DataFrame, ip_ranges: DataFrame, aliases: dict[str, str] | None) -> DataFrame:
-    """Tag rows whose address is denylisted and blank their address, so that
-    validation quarantines them under the ``ip`` reason; the tag tells them
-    apart from genuinely invalid rows."""
-    fields = resolve_columns(raw.columns, aliases)
-    ip_source = fields["ip"][0]
-    flagged = denylisted_flag(raw, ip_ranges, ip_source, "_denylisted")
-    return flagged.withColumn(ip_source, F.when(F.col("_denylisted"), F.lit(None)).otherwise(F.col(f"`{ip_source}`")))

@@ -3,27 +3,20 @@
 Ranges are cut at /16 boundaries so that the lookup is an equi-join on the
 bucket plus a ``between`` check, never a nested-loop join.  The range list is
 a published lookup list of a few thousand rows that does not grow with the
-traffic; it is broadcast after its size is checked, and joined by a shuffled
-hash or sort-merge join on the bucket beyond that size.
+traffic.  Spark knows its size from its files and broadcasts it up to
+``spark.sql.autoBroadcastJoinThreshold``; a longer list is joined by bucket.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.netaddr import BUCKET_BITS, bucket_of, with_ipv4_number
 from ..sources.catalogs import load_ip_ranges, merge_bucket_pieces, range_buckets
 
-BROADCAST_PIECE_LIMIT = 2_000_000
-
-
-def _maybe_broadcast(pieces: DataFrame, limit: int = BROADCAST_PIECE_LIMIT) -> DataFrame:
-    if pieces.limit(limit + 1).count() <= limit:
-        return F.broadcast(pieces)
-    return pieces
-
-
 def coverage_intervals(ip_ranges: DataFrame) -> DataFrame:
     """Disjoint covered intervals per /16 bucket (``bucket, lo, hi``).
 
@@ -32,25 +25,27 @@ def coverage_intervals(ip_ranges: DataFrame) -> DataFrame:
     return merge_bucket_pieces(range_buckets(load_ip_ranges(ip_ranges)))
 
 
+def _as_sides(pieces: DataFrame, *keep: str) -> DataFrame:
+    return pieces.select(*keep, F.col("bucket").alias("_b"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
+
+
 class Denylist:
     """The datacenter range list prepared for lookups.
 
-    ``pieces`` (ranges cut at /16 boundaries, possibly overlapping) serve the
-    anti-join, where any covering piece drops the row; ``intervals`` (merged,
-    disjoint) serve lookups that must not duplicate rows.  Whether they are
-    small enough to broadcast is checked once, when the list is loaded."""
+    Loading it runs no job.  ``pieces`` (ranges cut at /16 boundaries, possibly
+    overlapping) serve the anti-join, where any covering piece drops the row;
+    ``intervals`` (merged, disjoint) serve lookups that must not duplicate rows."""
 
-    def __init__(self, ip_ranges: DataFrame, limit: int = BROADCAST_PIECE_LIMIT):
+    def __init__(self, ip_ranges: DataFrame):
         self.ip_ranges = ip_ranges
-        pieces = range_buckets(load_ip_ranges(ip_ranges)).select(
-            F.col("bucket").alias("_b"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi")
-        )
-        self.broadcastable = pieces.limit(limit + 1).count() <= limit
-        self.pieces = F.broadcast(pieces) if self.broadcastable else pieces
-        intervals = coverage_intervals(ip_ranges).select(
-            F.col("bucket").alias("_b"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi")
-        )
-        self.intervals = F.broadcast(intervals) if self.broadcastable else intervals
+
+    @cached_property
+    def pieces(self) -> DataFrame:
+        return _as_sides(range_buckets(load_ip_ranges(self.ip_ranges)))
+
+    @cached_property
+    def intervals(self) -> DataFrame:
+        return _as_sides(coverage_intervals(self.ip_ranges))
 
     @staticmethod
     def _keyed(df: DataFrame, ip_col: str) -> DataFrame:
@@ -95,9 +90,7 @@ def denylist_hits_by_provider(log: DataFrame, ip_ranges: DataFrame, ip_col: str
     one provider counts once, and a row covered by two providers counts for
     both."""
     per_provider = merge_bucket_pieces(range_buckets(load_ip_ranges(ip_ranges), "provider"), "provider")
-    pieces = _maybe_broadcast(per_provider).select(
-        "provider", F.col("bucket").alias("_b"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi")
-    )
+    pieces = _as_sides(per_provider, "provider")
     keyed = (
         with_ipv4_number(log.select(F.col(ip_col).alias("_ip")), "_ip", "_n")
         .where(F.col("_n").isNotNull())

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import UNKNOWN
 from ..functions.text import is_blank
+from ..session import stored_copy
 from .agents import AgentCatalog, agent_counts
 
 FEATURES = 1 << 18
@@ -36,7 +37,8 @@ def agent_tokens(ua: Column) -> Column:
 def _labelled_agents(events: DataFrame, catalog: AgentCatalog) -> DataFrame:
     agents = agent_counts(events).withColumn("_agent", F.col("user_agent"))
     with_match = agents.withColumn("_priority", catalog.first_match())
-    return catalog.with_labels(with_match).withColumn("tokens", agent_tokens(F.col("user_agent")))
+    labelled = catalog.with_labels(with_match).withColumn("tokens", agent_tokens(F.col("user_agent")))
+    return stored_copy(labelled.drop("_agent"), "labelled-agents")  # read by every fit and by the scoring
 
 
 def _held_out(ua: Column) -> Column:

@@ -7,10 +7,12 @@ with ``t - 300 < u < t``.
 
 Plan: a range-framed window partitioned by (address, time bucket) and ordered
 by seconds.  Partitioning by address alone would put a gateway address that
-carries a large share of all traffic into one task; with buckets every window
-partition holds at most one hour of one address.  Informative events in the
-last 299 seconds of a bucket are also copied into the next bucket as
-candidates only, so frames that cross a bucket boundary are complete.
+carries a large share of all traffic into one task; with buckets of five minutes
+every window partition holds little more than what a single row may have to list,
+so an address spreads over as many tasks as its requests have five-minute spans.
+Informative events in the last 299 seconds of a bucket are also copied into the
+next bucket as candidates only, so frames that cross a bucket boundary are
+complete.  A copy carries its agent and time, nothing else.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ from ..schemas import EVENT_FIELDS
 from .agents import AgentCatalog, is_generic_agent
 
 LOOKBACK_SECONDS = 300
-BUCKET_SECONDS = 3_600
+BUCKET_SECONDS = LOOKBACK_SECONDS
+# App hints keep one candidate for each second, so their buckets can be longer.
+HINT_BUCKET_SECONDS = 3_600
 
 
 def _bucketed(rows: DataFrame, candidates: DataFrame, bucket_seconds: int) -> DataFrame:
@@ -51,13 +55,16 @@ def user_agent_lookback(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
     own = F.floor(F.col("_t") / bucket_seconds)
     informative = ~is_generic_agent(F.col("user_agent"))
     spills = informative & (F.col("_t") - own * bucket_seconds >= bucket_seconds - reach)
-    both = timed.select(
+    spread = timed.select(
         *EVENT_FIELDS,
         "_t",
         informative.alias("_informative"),
         own.alias("_own"),
         F.explode(F.when(spills, F.array(own, own + 1)).otherwise(F.array(own))).alias("_bucket"),
     ).withColumn("_query", F.col("_bucket") == F.col("_own"))
+    needed = ["encoded_ip", "user_agent"]
+    only_queries = [F.when(F.col("_query"), F.col(name)).alias(name) for name in EVENT_FIELDS if name not in needed]
+    both = spread.select(*needed, *only_queries, "_t", "_informative", "_bucket", "_query")
     frame = Window.partitionBy("encoded_ip", "_bucket").orderBy("_t").rangeBetween(-reach, -1)
     seen = F.collect_list(
         F.when(F.col("_informative"), F.struct(F.col("_t").alias("unix"), F.col("user_agent").alias("user_agent")))
@@ -72,7 +79,7 @@ def user_agent_lookback(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
 
 
 def lookback_app_hints(
-    downloads: DataFrame, events: DataFrame, catalog: AgentCatalog, bucket_seconds: int = BUCKET_SECONDS
+    downloads: DataFrame, events: DataFrame, catalog: AgentCatalog, bucket_seconds: int = HINT_BUCKET_SECONDS
 ) -> DataFrame:
     """For downloads by generic media libraries, the informative agent that
     requested most recently at the same address within the five minutes

@@ -4,7 +4,9 @@ For each address, ``n(a)`` is its number of requests with agent ``a``; a pair
 of different agents (a, b) scores the sum over addresses of ``n(a) * n(b)``.
 
 Plan: requests are first counted per (address, agent), so pair generation is
-quadratic in distinct agents per address, not in requests.  A gateway address
+quadratic in distinct agents per address, not in requests.  The counts are
+stored once, because both sides of the self-join and the list of crowded
+addresses read them.  A gateway address
 can still carry many agents; its agents are split into chunks of at most
 ``CHUNK_AGENTS`` (by a hash of the agent) on one side of the self-join and its
 full agent list is repeated once per chunk on the other, so no task builds
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored_copy
+
 CHUNK_AGENTS = 256
 TOP_PAIRS = 20
 
@@ -23,11 +27,8 @@ TOP_PAIRS = 20
 def user_agent_pairs(events: DataFrame, chunk_agents: int = CHUNK_AGENTS) -> DataFrame:
     """One row per ordered pair of different agents seen at a common
     address: ``user_agent_a, user_agent_b, pairs``."""
-    counts = (
-        events.where(F.col("encoded_ip").isNotNull())
-        .groupBy("encoded_ip", "user_agent")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    known = events.where(F.col("encoded_ip").isNotNull())
+    counts = stored_copy(known.groupBy("encoded_ip", "user_agent").agg(F.count(F.lit(1)).alias("n")), "agent-counts")
     # Only addresses with many agents need chunks: a short list, joined back.
     chunks = F.ceil(F.count(F.lit(1)) / F.lit(chunk_agents))
     crowded = counts.groupBy("encoded_ip").agg(chunks.alias("_chunks")).where("_chunks > 1")

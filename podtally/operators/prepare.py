@@ -91,13 +91,6 @@ class PreparedLog:
     cleaned: DataFrame | None = None
     kept: tuple[str, ...] = ()
 
-    def checkpointed(self) -> "PreparedLog":
-        """The same outputs, both read from one checkpoint of the cleaned
-        rows, so writing both passes over the raw log once."""
-        if self.cleaned is None:
-            return self
-        return split_cleaned(self.cleaned.checkpoint(), self.kept)
-
 
 def split_cleaned(cleaned: DataFrame, kept: tuple[str, ...]) -> PreparedLog:
     events = cleaned.where(F.col("_reason").isNull()).select(*EVENT_FIELDS)
@@ -233,12 +226,8 @@ def parse_exchange_events(events: DataFrame) -> DataFrame:
         F.col("byte_range_start").cast("long").alias("byte_range_start"),
         F.col("byte_range_end").cast("long").alias("byte_range_end"),
     )
-    return with_fenced_columns(
-        trimmed,
-        ["encoded_ip", "user_agent", "http_method"],
-        [parse_trimmed_instant(F.col("_ts")).alias("timestamp"), F.col("episode_id").alias("episode_id"),
-         F.col("byte_range_start").alias("byte_range_start"), F.col("byte_range_end").alias("byte_range_end")],
-    )
+    others = [name for name in EVENT_FIELDS if name != "timestamp"]
+    return with_fenced_columns(trimmed, others, [parse_trimmed_instant(F.col("_ts")).alias("timestamp")]).select(*EVENT_FIELDS)
 
 
 def clean_timestamps(log: DataFrame, id_col: str = "eventId", time_col: str = "startedAt") -> DataFrame:

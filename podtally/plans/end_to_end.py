@@ -2,19 +2,20 @@
 
 Both raw logs are prepared with one shared salt (so a listener seen by both
 hosts gets one pseudonym), written as exchange files with their quarantine,
-and counted together with a provider's already prepared events.  Counting
-reads the written exchange files, exactly as a separate counting job would.
+and counted together with a provider's already prepared events.  Counting takes
+the prepared rows as they are, without reading their exchange files again.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.agents import AgentCatalog
 from ..operators.denylist import Denylist
-from ..operators.prepare import parse_exchange_events
-from ..sources.exchange import read_exchange_events
-from .prepare_job import prepare_job
+from ..operators.prepare import parse_exchange_events, prepare_log
+from .prepare_job import PrepareOutputs, written_log
 from .report_job import count_and_report
 
 
@@ -35,9 +36,9 @@ def raw_logs_to_reports(
     root = out_dir.rstrip("/")
     denylist = ip_ranges if isinstance(ip_ranges, Denylist) else Denylist(ip_ranges)
     catalog = ua_rules if isinstance(ua_rules, AgentCatalog) else AgentCatalog.from_rules(ua_rules)
-    patterns = []
-    for name, (rows, aliases, keep) in raw_logs.items():
-        outputs = prepare_job(spark, rows, denylist, salt, f"{root}/prepared/{name}", aliases=aliases, keep=keep)
-        patterns.append(f"{outputs.events_path}/*.avro")
-    events = parse_exchange_events(read_exchange_events(spark, patterns).unionByName(prepared_events))
-    return count_and_report(spark, events, catalog, f"{root}/reports", offset_seconds)
+    events = parse_exchange_events(prepared_events)
+    with ExitStack() as logs:
+        for name, (rows, aliases, keep) in raw_logs.items():
+            prepared = prepare_log(rows, denylist, salt, aliases=aliases, keep=keep)
+            events = events.unionByName(logs.enter_context(written_log(prepared, PrepareOutputs.below(f"{root}/prepared/{name}"))).events)
+        return count_and_report(spark, events, catalog, f"{root}/reports", offset_seconds)

@@ -6,9 +6,10 @@ Outputs under one folder:
 * ``hourly.csv``, ``episodes.csv``, ``apps.csv``: ``value,count`` lines
 * ``count.txt``: the total
 
-The downloads are computed once and checkpointed to the cluster's checkpoint
-folder; every output is then written from the checkpoint, so the events are
-read and grouped a single time however many outputs there are.
+The downloads are computed once and stored in the shared folder; every output is
+then written from there, so the events are read and grouped a single time however
+many outputs there are.  The store is deleted at the end: the downloads that the
+job returns are read from the download files.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from ..operators.agents import AgentCatalog
 from ..operators.downloads import downloads as count_downloads
 from ..operators.prepare import parse_exchange_events
 from ..operators.reports import report_counts
-from ..session import ensure_checkpoint_dir
-from ..sources.exchange import read_exchange_events, write_download_files
+from ..functions.times import day_start, with_instant
+from ..schemas import DOWNLOAD_COLUMNS
+from ..session import stored
+from ..sources.exchange import read_download_files, read_exchange_events, write_download_files
 from ..sources.reports import write_report_csv, write_total_text
 
 
@@ -57,28 +60,32 @@ class ReportPaths:
 def write_reports(spark: SparkSession, downloads: DataFrame, out_dir: str) -> ReportPaths:
     """Write the download files, the three reports and the total.
 
-    The three reports come from one grouping-sets aggregation, checkpointed
-    (it has one row per hour, episode and app); each report file and the
-    total are then cut from that small table."""
+    The three reports come from one grouping-sets aggregation (it has one row
+    per hour, episode and app); each report file and the total are then cut
+    from that small table."""
     paths = ReportPaths(out_dir.rstrip("/"))
     write_download_files(downloads, paths.downloads)
-    counts = report_counts(downloads).checkpoint()
-    for name, path in (("hourly", paths.hourly), ("episodes", paths.episodes), ("apps", paths.apps)):
-        write_report_csv(spark, counts.where(F.col("report") == name).select("value", "count"), path)
-    total = counts.where(F.col("report") == "hourly").agg(F.sum("count").alias("downloads"))
-    write_total_text(spark, total, paths.total)
+    with stored(report_counts(downloads), "report-counts") as counts:
+        for name, path in (("hourly", paths.hourly), ("episodes", paths.episodes), ("apps", paths.apps)):
+            write_report_csv(spark, counts.where(F.col("report") == name).select("value", "count"), path)
+        total = counts.where(F.col("report") == "hourly").agg(F.sum("count").alias("downloads"))
+        write_total_text(spark, total, paths.total)
     return paths
 
 
+def reported_downloads(spark: SparkSession, paths: ReportPaths, offset_seconds: int = 0) -> DataFrame:
+    """The downloads of a finished report job, read from its download files."""
+    written = with_instant(read_download_files(spark, f"{paths.downloads}/downloads*"), "timestamp", "timestamp")
+    return written.withColumn("window_start", day_start(F.col("timestamp"), offset_seconds)).select(*DOWNLOAD_COLUMNS)
+
+
 def count_and_report(
     spark: SparkSession, events: DataFrame, catalog: AgentCatalog, out_dir: str, offset_seconds: int = 0
 ) -> DataFrame:
     """Count downloads of prepared events (times as instants), write every
-    output, and return the downloads (read from their checkpoint)."""
-    ensure_checkpoint_dir(spark)
-    counted = count_downloads(events, catalog, offset_seconds).checkpoint()
-    write_reports(spark, counted, out_dir)
-    return counted
+    output, and return the downloads (read from their files)."""
+    with stored(count_downloads(events, catalog, offset_seconds), "downloads") as counted:
+        return reported_downloads(spark, write_reports(spark, counted, out_dir), offset_seconds)
 
 
 def report_job(

@@ -386,8 +386,8 @@ def raw_logs_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     downloads, write all outputs, and return the downloads."""
     src = Inputs(spark, folder)
     raw_logs = {
-        "access_log": (src.table("access_log"), ACCESS_LOG_ALIASES, {"eventId": "event_id"}),
-        "csv_log": (src.table("csv_log"), None, {"RequestID": "request_id"}),
+        "access_log": (src.table("access_log", spread=True), ACCESS_LOG_ALIASES, {"eventId": "event_id"}),
+        "csv_log": (src.table("csv_log", spread=True), None, {"RequestID": "request_id"}),
     }
     return ee.raw_logs_to_reports(
         spark, raw_logs, src.table("prepared_events"), src.denylist, src.catalog, DEFAULT_SALT,

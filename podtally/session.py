@@ -9,8 +9,10 @@ reads it from the session and never falls back to a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every podtally job relies on: UTC session time, adaptive execution
 # with skew-join splitting, and a broadcast limit for runtime conversions.
@@ -68,3 +70,23 @@ def remove_work_dir(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def stored_copy(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, written to the shared folder and read back.
+
+    The files stay, because the returned frame reads them."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def stored(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``stored_copy``, but the files are deleted when the block ends."""
+    path = new_work_dir(df.sparkSession, purpose)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        remove_work_dir(df.sparkSession, path)

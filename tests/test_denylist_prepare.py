@@ -91,9 +91,11 @@ def test_overlap_counts_match_brute_force(spark):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_denylist_plan_is_an_equi_join(spark, ranges):
+def test_denylist_plan_is_an_equi_join(spark, ranges, scratch):
     df = spark.createDataFrame([("3.121.0.5",)], "ip string")
-    plan = dn.filter_ip_denylist(df, ranges, "ip")._jdf.queryExecution().executedPlan().toString()
+    ranges.write.parquet(f"{scratch}/ranges")  # Spark knows a list's size from its files
+    listed = spark.read.parquet(f"{scratch}/ranges")
+    plan = dn.filter_ip_denylist(df, listed, "ip")._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan
     assert "BroadcastHashJoin" in plan
 
