@@ -91,6 +91,11 @@ class PreparedLog:
     cleaned: DataFrame | None = None
     kept: tuple[str, ...] = ()
 
+    @property
+    def events_with_kept(self) -> DataFrame:
+        """The events with the kept columns beside them, for reports by these."""
+        return self.cleaned.where(F.col("_reason").isNull()).select(*EVENT_FIELDS, *self.kept)
+
 
 def split_cleaned(cleaned: DataFrame, kept: tuple[str, ...]) -> PreparedLog:
     events = cleaned.where(F.col("_reason").isNull()).select(*EVENT_FIELDS)
@@ -109,7 +114,7 @@ def prepare_log(
     """Prepare a raw log into exchange events (see the module docstring).
 
     ``keep`` maps raw columns to extra names carried into the quarantine
-    table (a request id, for example); they never reach the events.  The
+    table (a request id, for example); they never reach the exchange events.  The
     address column is dropped after hashing.  With ``quarantine`` off, the
     events fail the job at the first invalid row (the message names the
     failing field only) and the quarantine table is empty."""

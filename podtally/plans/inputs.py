@@ -51,10 +51,11 @@ class Inputs:
         """The provider's prepared events with times parsed to instants."""
         return parse_exchange_events(self.table("prepared_events", spread=True))
 
-    def prepare_access_log(self, salt: str = DEFAULT_SALT) -> PreparedLog:
+    def prepare_access_log(self, *more: str, salt: str = DEFAULT_SALT) -> PreparedLog:
+        """The access log prepared; ``more`` names further columns that its rows keep."""
         return prepare_log(
             self.table("access_log", spread=True), self.denylist, salt,
-            aliases=ACCESS_LOG_ALIASES, keep={"eventId": "event_id"},
+            aliases=ACCESS_LOG_ALIASES, keep={"eventId": "event_id"} | {name: name for name in more},
         )
 
     def prepare_csv_log(self, salt: str = DEFAULT_SALT) -> PreparedLog:

@@ -414,6 +414,113 @@ FROM f WHERE f.timestamp IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM f o WHERE o.side <> f.side AND o.id = f.id AND o.timestamp = f.timestamp)"""
 
 
+# Events that can be counted and aren't bots', with whether each makes a download.
+_HEARD = "WITH RECURSIVE " + _EVENTS + "," + _LABELS.format(events="ev") + """,
+heard AS (
+  SELECT e.encoded_ip, e.user_agent, e.episode_id, e.ts,
+         coalesce(lower(e.http_method) = 'get' AND (coalesce(e.byte_range_end, 0) = 0 OR
+                  (e.byte_range_end <> 1 AND e.byte_range_end IS DISTINCT FROM e.byte_range_start)), false) AS ok
+  FROM ev e JOIN labels l USING (user_agent)
+  WHERE NOT l.bot AND e.encoded_ip IS NOT NULL AND e.episode_id IS NOT NULL AND e.ts IS NOT NULL
+)"""
+
+LISTENING_SESSIONS = _HEARD + """,
+begun AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM heard WINDOW w AS (PARTITION BY encoded_ip, user_agent, episode_id ORDER BY ts)),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY encoded_ip, user_agent, episode_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS n FROM begun)
+SELECT encoded_ip, user_agent, episode_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests, bool_or(ok) AS accepted
+FROM numbered GROUP BY encoded_ip, user_agent, episode_id, n"""
+
+FIXED_AND_ROLLING_DAYS = _HEARD + """,
+opened AS (
+  SELECT encoded_ip, user_agent, episode_id, min(ts) AS start FROM heard GROUP BY ALL
+  UNION ALL
+  SELECT * FROM (
+    SELECT o.encoded_ip, o.user_agent, o.episode_id,
+           (SELECT min(h.ts) FROM heard h WHERE h.encoded_ip = o.encoded_ip AND h.user_agent = o.user_agent
+               AND h.episode_id = o.episode_id AND h.ts >= o.start + INTERVAL 1 DAY) AS start
+    FROM opened o) WHERE start IS NOT NULL),
+rolling AS (
+  SELECT episode_id, count(*) AS n FROM opened o
+  WHERE EXISTS (SELECT 1 FROM heard h WHERE h.encoded_ip = o.encoded_ip AND h.user_agent = o.user_agent
+                  AND h.episode_id = o.episode_id AND h.ok AND h.ts >= o.start AND h.ts < o.start + INTERVAL 1 DAY)
+  GROUP BY episode_id),
+fixed AS (
+  SELECT episode_id, count(*) AS n
+  FROM (SELECT DISTINCT encoded_ip, user_agent, episode_id, date_trunc('day', ts) FROM heard WHERE ok) GROUP BY episode_id)
+SELECT episode_id, coalesce(fixed.n, 0) AS fixed_downloads, coalesce(rolling.n, 0) AS rolling_downloads
+FROM fixed FULL JOIN rolling USING (episode_id)"""
+
+LOG_OUTAGES = """
+WITH f AS (
+  SELECT DISTINCT provider, id, timezone('UTC', try_cast(timestamp AS TIMESTAMPTZ)) AS ts
+  FROM (SELECT 'host' AS provider, id, timestamp FROM host_downloads UNION ALL SELECT 'prefix', id, timestamp FROM prefix_downloads)),
+h AS (SELECT provider, date_trunc('hour', ts) AS hour, count(*) AS n FROM f WHERE ts IS NOT NULL GROUP BY ALL),
+span AS (SELECT provider, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM h GROUP BY provider),
+every AS (SELECT provider, hour, coalesce(n, 0) AS n FROM span LEFT JOIN h USING (provider, hour)),
+usual AS (SELECT provider, extract('hour' FROM hour) AS clock, median(n) AS expected FROM every GROUP BY ALL),
+judged AS (
+  SELECT e.*, u.expected, e.n < 0.5 * u.expected AS low
+  FROM every e JOIN usual u ON u.provider = e.provider AND u.clock = extract('hour' FROM e.hour)),
+runs AS (
+  SELECT *, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY provider ORDER BY hour) AS run FROM judged WHERE low)
+SELECT provider, min(hour) AS outage_start, max(hour) + INTERVAL 1 HOUR AS outage_end, sum(n) AS downloads, sum(expected) AS expected
+FROM runs GROUP BY provider, run HAVING sum(expected) - sum(n) >= 15"""
+
+# The show of an episode id: the folder of its URL, or the name in a short id.
+_SHOW = """(CASE WHEN contains(string_split(episode_id, '?')[1], '/') THEN string_split(string_split(episode_id, '?')[1], '/')[-2]
+       ELSE nullif(regexp_extract(string_split(episode_id, '?')[1], '^ep-(.+)-[0-9]+$', 1), '') END)"""
+
+LISTENER_RETENTION = _GROUPS + f""",
+weekly AS (SELECT DISTINCT {_SHOW} AS title, encoded_ip, user_agent, date_trunc('week', window_start) AS week FROM dl),
+won AS (SELECT title, encoded_ip, user_agent, min(week) AS cohort_week FROM weekly WHERE title IS NOT NULL GROUP BY ALL),
+cohorts AS (SELECT title, cohort_week, count(*) AS listeners FROM won GROUP BY ALL),
+every AS (
+  SELECT c.*, unnest(range(0, 1 + date_diff('week', cohort_week, (SELECT max(week) FROM weekly WHERE title IS NOT NULL)))) AS later
+  FROM cohorts c)
+SELECT e.title AS show, e.cohort_week, CAST(e.later AS INT) AS weeks_later, e.listeners, count(w.week) AS returned, count(w.week) / e.listeners AS share
+FROM every e
+LEFT JOIN won o ON o.title = e.title AND o.cohort_week = e.cohort_week
+LEFT JOIN weekly w ON w.title = o.title AND w.encoded_ip = o.encoded_ip AND w.user_agent = o.user_agent
+     AND w.week = e.cohort_week + to_days(CAST(7 * e.later AS INT))
+GROUP BY e.title, e.cohort_week, e.later, e.listeners"""
+
+DOWNLOADS_BY_MARKET = "WITH " + _prepared(
+    "access_log", "ipAddress", "userAgent", "method", "startedAt", "enclosureUrl", "byteRangeStart", "byteRangeEnd", "false", "false",
+    "struct_pack(country := country, region := region, city := city)",
+) + ", p AS (SELECT *, md5(ip || '|test') AS encoded_ip FROM c WHERE reason IS NULL)," + _LABELS.format(events="p") + """,
+placed AS (
+  SELECT encoded_ip, user_agent, episode_id,
+         first(kept ORDER BY timestamp, kept.country NULLS LAST, kept.region NULLS LAST, kept.city NULLS LAST) AS place
+  FROM p GROUP BY encoded_ip, user_agent, episode_id, date_trunc('day', timestamp)
+  HAVING bool_or(lower(http_method) = 'get' AND (coalesce(byte_range_end, 0) = 0 OR
+                 (byte_range_end <> 1 AND byte_range_end IS DISTINCT FROM byte_range_start)))),
+d AS (
+  SELECT place.country AS country, place.region AS region, place.city AS city, encoded_ip, user_agent
+  FROM placed JOIN labels l USING (user_agent) WHERE NOT l.bot)
+SELECT CASE grouping(country, region, city) WHEN 7 THEN 'all' WHEN 3 THEN 'country' WHEN 1 THEN 'region' ELSE 'city' END AS level,
+       country, region, city, count(*) AS downloads, count(DISTINCT (encoded_ip, user_agent)) AS listeners
+FROM d GROUP BY ROLLUP (country, region, city)"""
+
+SUGGEST_DATACENTER_RANGES = f"""
+WITH r AS ({LOAD_IP_RANGES}),
+a AS (
+  SELECT DISTINCT eventId, {_quad_number('ipAddress')} AS n, {_trim("coalesce(userAgent, '')")} AS user_agent FROM access_log),
+u AS (SELECT * FROM a WHERE n IS NOT NULL AND NOT EXISTS (SELECT 1 FROM r WHERE a.n BETWEEN r.lo AND r.hi)),""" + _LABELS.format(events="u") + """,
+b AS (
+  SELECT n // 256 AS block, count(*) AS requests, count(*) FILTER (l.bot) AS bots, count(DISTINCT n) AS addresses
+  FROM u JOIN labels l USING (user_agent) GROUP BY 1 HAVING count(*) >= 5 AND 2 * count(*) FILTER (l.bot) > count(*)),
+i AS (SELECT *, block - row_number() OVER (ORDER BY block) AS run FROM b),
+s AS (
+  SELECT min(block) AS lo, max(block) AS hi, sum(requests) AS requests, sum(bots) AS bot_requests, sum(addresses) AS addresses
+  FROM i GROUP BY run)
+SELECT concat_ws('.', lo // 65536, lo // 256 % 256, lo % 256, 0) AS range_start,
+       concat_ws('.', hi // 65536, hi // 256 % 256, hi % 256, 255) AS range_end, requests, bot_requests, addresses
+FROM s"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Map job names to their SQL text."""
     return {
@@ -458,4 +565,10 @@ def oracle_queries() -> dict[str, str]:
         "handoff_double_counts": HANDOFF_DOUBLE_COUNTS,
         "show_audience_overlap": SHOW_AUDIENCE_OVERLAP,
         "reconcile_download_files": RECONCILE_DOWNLOAD_FILES,
+        "listening_sessions": LISTENING_SESSIONS,
+        "fixed_and_rolling_days": FIXED_AND_ROLLING_DAYS,
+        "log_outages": LOG_OUTAGES,
+        "listener_retention": LISTENER_RETENTION,
+        "downloads_by_market": DOWNLOADS_BY_MARKET,
+        "suggest_datacenter_ranges": SUGGEST_DATACENTER_RANGES,
     }

@@ -11,18 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import agents as ag
+from ..operators import audience as ad
 from ..operators import audits as au
 from ..operators import components as cc
 from ..operators import denylist as dn
 from ..operators import downloads as dl
 from ..operators import learning as ml
 from ..operators import lookback as lb
+from ..operators import outages as ot
 from ..operators import pairs as pa
 from ..operators import prepare as pr
 from ..operators import reconcile as rc
 from ..operators import reports as rp
+from ..operators import sessions as se
 from ..operators import shows as sh
 from ..operators import sketches as sk
+from ..operators import suggestions as sg
 from ..session import ensure_checkpoint_dir, new_work_dir
 from ..sources import exchange as ex
 from ..sources import reports as rs
@@ -127,6 +131,47 @@ def reconcile_download_files(spark: SparkSession, folder: str) -> DataFrame:
     return rc.reconcile_downloads({"host": src.table("host_downloads"), "prefix": src.table("prefix_downloads")})
 
 
+def log_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which the host's or the prefix's download file lost traffic."""
+    src = Inputs(spark, folder)
+    return ot.log_outages({"host": src.table("host_downloads"), "prefix": src.table("prefix_downloads")})
+
+
+def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's requests for an episode, divided where they pause for over 30 minutes."""
+    src = Inputs(spark, folder)
+    return se.listening_sessions(src.prepared_events, src.catalog)
+
+
+def fixed_and_rolling_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per episode, downloads by UTC days and by days that begin with a listener's first request."""
+    src = Inputs(spark, folder)
+    return se.fixed_and_rolling_days(src.prepared_events, src.catalog)
+
+
+def listener_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per show and week, how many of its new listeners came back in later weeks."""
+    return ad.listener_retention(_downloads(spark, folder))
+
+
+def downloads_by_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloads and listeners of the access log by country, region and city, with totals."""
+    src = Inputs(spark, folder)
+    return ad.downloads_by_market(src.prepare_access_log(*ad.PLACE).events_with_kept, src.catalog)
+
+
+def suggest_datacenter_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges that the datacenter list lacks and whose requests come mostly from bots."""
+    src = Inputs(spark, folder)
+    return sg.suggest_datacenter_ranges(src.table("access_log"), src.denylist, src.catalog)
+
+
+def suggest_agent_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty words that would name the most requests by unrecognised agents."""
+    src = Inputs(spark, folder)
+    return sg.suggest_agent_patterns(spark, src.table("prepared_events"), src.catalog)
+
+
 def downloads_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return rp.downloads_by_hour(_downloads(spark, folder))
 
