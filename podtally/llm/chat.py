@@ -25,7 +25,7 @@ CONTEXT_TURNS = 32
 #: A private-use character that stands in for a turn's text to find its place.
 PROBE = "\ue000"
 FORMATTED_SCHEMA = (
-    "conv_id long, position long, role string, formatted string, text_start int, text_end int, rewrites_history boolean"
+    "conv_id string, position long, role string, formatted string, text_start int, text_end int, rewrites_history boolean"
 )
 
 
@@ -105,4 +105,6 @@ def format_conversations(turns: DataFrame, render: Render = marked_turns, contex
     empty = F.lit("")
     plain = turns.select("conv_id", "turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
     ordered = plain.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.select("conv_id", "role", "text").mapInPandas(formatted, FORMATTED_SCHEMA)
+    # As text, because pandas turns whole numbers beside a null into floating-point ones.
+    named = ordered.select(F.col("conv_id").cast("string").alias("conv_id"), "role", "text")
+    return named.mapInPandas(formatted, FORMATTED_SCHEMA).withColumn("conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType))

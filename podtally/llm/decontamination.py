@@ -62,17 +62,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hit = docs.select("doc_id", "text").join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
     words = hit.select("doc_id", F.inline(F.array(F.struct(normal_words(F.col("text")).alias("words")))))
     item_words = items.select("item_key", "item_id", F.inline(F.array(F.struct(normal_words(F.col("text")).alias("item")))))
-    # The part of the item that lies on the document when both are laid on one another.
-    first = F.greatest(F.lit(0), -F.col("shift"))
-    length = F.least(F.size("item"), F.size("words") - F.col("shift")) - first
-    parts = F.struct(
-        F.slice("item", first + 1, length).alias("ours"), F.slice("words", F.col("shift") + first + 1, length).alias("theirs"),
-        F.least(F.size("item"), F.lit(PASSAGE_WORDS)).alias("least"),
-    )
-    laid = words.join(hits.join(item_words, "item_key"), "doc_id").select("doc_id", "item_id", F.inline(F.array(parts)))
-    same = laid.select("doc_id", "item_id", "least", F.zip_with("ours", "theirs", lambda a, b: (a == b).cast("int")).alias("same"))
+    # All places of one item in a document are compared beside its words, which so are joined once.
+    laid = words.join(hits.groupBy("doc_id", "item_key").agg(F.collect_set("shift").alias("shifts")).join(item_words, "item_key"), "doc_id")
+    found = laid.select("doc_id", "item_id", F.array_max(F.transform("shifts", _words_in_common)).alias("common_words"))
+    return found.where("common_words > 0").groupBy("doc_id", "item_id").agg(F.max("common_words").alias("common_words"))
+
+
+def _words_in_common(shift: Column) -> Column:
+    """Words that ``words`` and ``item`` share if the item begins at ``shift``; 0 if no stretch is alike enough."""
     total = lambda flags: F.aggregate(flags, F.lit(0), lambda count, flag: count + flag)
-    starts = F.slice("same", F.lit(1), F.greatest(F.size("same") - F.col("least") + 1, F.lit(0)))
-    common = F.transform(starts, lambda _, at: total(F.slice("same", at + 1, F.col("least"))))
-    alike = F.exists(common, lambda count: count >= F.ceil(SIMILARITY * F.col("least")))
-    return same.where(alike).groupBy("doc_id", "item_id").agg(F.max(total(F.col("same"))).alias("common_words"))
+    least = F.least(F.size("item"), F.lit(PASSAGE_WORDS))
+    # The part of the item that lies on the document.
+    first = F.greatest(F.lit(0), -shift)
+    length = F.least(F.size("item"), F.size("words") - shift) - first
+    ours, theirs = F.slice("item", first + 1, length), F.slice("words", shift + first + 1, length)
+
+    def judged(same: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(same) - least + 1)
+        alike = F.exists(starts, lambda at: total(F.slice(same, at, least)) >= F.ceil(SIMILARITY * least))
+        return F.when((F.size(same) >= least) & alike, total(same)).otherwise(0)
+
+    return F.transform(F.array(F.zip_with(ours, theirs, lambda a, b: (a == b).cast("int"))), judged)[0]

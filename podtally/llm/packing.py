@@ -16,12 +16,13 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from .tokens import token_ids
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 2048
-PACKED_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+PACKED_SCHEMA = "doc_id string, piece int, start long, length long, ids binary, sequence_id long, offset long"
 ROWS_OUT = 2_000
 
 
@@ -86,4 +87,7 @@ def pack_documents(
                 rows = [(*p, *bins.place(p[3])) for p in pieces[at : at + ROWS_OUT]]
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
-    return docs.select("doc_id", "text").mapInPandas(pack, PACKED_SCHEMA)
+    # As text, because pandas turns whole numbers beside a null into floating-point ones.
+    named = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    packed = named.mapInPandas(pack, PACKED_SCHEMA)
+    return packed.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

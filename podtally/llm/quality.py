@@ -19,7 +19,7 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 #: Rows that costs and selectivity are estimated on.
-SAMPLE_ROWS = 2_000
+SAMPLE_ROWS = 1_000
 
 
 def _with(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -77,17 +77,18 @@ def repeated_words(words: Column) -> Column:
 
 
 class QualityRule(NamedTuple):
-    """``rejects`` is true for documents that fail the rule; it reads the measures of ``measured``."""
+    """``rejects`` is true for documents that fail the rule; it reads ``text``, ``words`` and the ``measures`` named."""
 
     name: str
     rejects: Column
+    measures: tuple[str, ...] = ("n_words",)
 
 
 def base_rules() -> list[QualityRule]:
     """Too short, or mostly repeated passages."""
     return [
         QualityRule("short", F.col("n_words") < 20),
-        QualityRule("repeated_passages", 100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
+        QualityRule("repeated_passages", 100 * F.col("n_repeat_words") > 30 * F.col("n_words"), ("n_words", "n_repeat_words")),
     ]
 
 
@@ -98,39 +99,50 @@ def prose_rules() -> list[QualityRule]:
     lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     capitals = F.length(F.regexp_replace(text, r"\P{Lu}+", ""))
     return [
-        QualityRule("symbols", 10 * F.col("n_symbols") > n_words),
-        QualityRule("repeated_lines", (F.col("n_dup_lines") >= 3) & (100 * F.col("n_dup_lines") > 30 * lines)),
-        QualityRule("word_length", (F.col("word_chars") < 2 * n_words) | (F.col("word_chars") > 20 * n_words)),
-        QualityRule("capitals", 2 * capitals > letters),
-        QualityRule("few_letters", 10 * letters < 6 * F.col("word_chars")),
+        QualityRule("symbols", 10 * F.col("n_symbols") > n_words, ("n_words", "n_symbols")),
+        QualityRule("repeated_lines", (F.col("n_dup_lines") >= 3) & (100 * F.col("n_dup_lines") > 30 * lines), ("n_dup_lines",)),
+        QualityRule("word_length", (F.col("word_chars") < 2 * n_words) | (F.col("word_chars") > 20 * n_words), ("n_words", "word_chars")),
+        QualityRule("capitals", 2 * capitals > letters, ()),
+        QualityRule("few_letters", 10 * letters < 6 * F.col("word_chars"), ("word_chars",)),
         QualityRule("words_in_a_row", 100 * F.size(F.filter("words", lambda w, i: w == F.get("words", i - 1))) > 30 * n_words),
     ]
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, words`` and the counts that rules read, for each row of ``docs``."""
-    text = F.col("text")
-    words = docs.select("doc_id", "text", F.inline(F.array(F.struct(words_of(text).alias("words")))))
-    counts = F.struct(
-        F.size("words").cast("long").alias("n_words"), word_chars(text).alias("word_chars"), symbol_count(text).alias("n_symbols"),
-        duplicate_lines(text).alias("n_dup_lines"), repeated_words(F.col("words")).alias("n_repeat_words"),
-    )
-    return words.select("doc_id", "text", "words", F.inline(F.array(counts)))
+MEASURES = {
+    "n_words": lambda: F.size("words").cast("long"),
+    "word_chars": lambda: word_chars(F.col("text")),
+    "n_symbols": lambda: symbol_count(F.col("text")),
+    "n_dup_lines": lambda: duplicate_lines(F.col("text")),
+    "n_repeat_words": lambda: repeated_words(F.col("words")),
+}
+
+
+def measured(docs: DataFrame, *names: str) -> DataFrame:
+    """``doc_id, text, words`` and the measures named for each row of ``docs``."""
+    words = docs.select("doc_id", "text", F.inline(F.array(F.struct(words_of(F.col("text")).alias("words")))))
+    counts = [F.inline(F.array(F.struct(*(MEASURES[name]().alias(name) for name in names))))] if names else []
+    return words.select("doc_id", "text", "words", *counts)
 
 
 def order_rules(docs: DataFrame, rules: list[QualityRule]) -> list[QualityRule]:
-    """``rules`` by rejected share per second on the first ``SAMPLE_ROWS`` of ``docs`` (``doc_id, text``)."""
-    texts = docs.select("doc_id", "text")
-    sample = measured(docs.sparkSession.createDataFrame(texts.take(SAMPLE_ROWS), texts.schema)).persist()
-    try:
-        rows = sample.count()
-        worth = {}
-        for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.where(rule.rejects).count()
-            worth[rule.name] = rejected / max(rows, 1) / (time.perf_counter() - began)
-    finally:
-        sample.unpersist()
+    """``rules`` by rejected share per second on the first ``SAMPLE_ROWS`` of ``docs`` (``doc_id, text``).
+
+    Each rule runs on the texts themselves, with all measures that it reads, and
+    only its verdicts come back.  It runs twice, as the first run compiles it.  What
+    reading the texts takes is left out."""
+
+    def judged(rejects: Column, measures: tuple[str, ...]) -> tuple[float, float]:
+        verdicts = measured(docs, *measures).select(F.coalesce(rejects, F.lit(False)))
+        verdicts.take(SAMPLE_ROWS)
+        began = time.perf_counter()
+        rows = verdicts.take(SAMPLE_ROWS)
+        return sum(row[0] for row in rows) / max(len(rows), 1), time.perf_counter() - began
+
+    _, reading = judged(F.octet_length("text") < 0, ())
+    worth = {}
+    for rule in rules:
+        rejected, seconds = judged(rule.rejects, rule.measures)
+        worth[rule.name] = rejected / max(seconds - reading, 0.001)
     return sorted(rules, key=lambda rule: -worth[rule.name])
 
 
@@ -146,10 +158,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """``doc_id``, the counts, ``base_failed`` and ``kept`` for each row of ``docs`` (``doc_id, text``).
 
     A null or empty text has no words and fails.  Repeated rows are judged each."""
-    rows = measured(docs)
+    rows = measured(docs, *MEASURES)
     base = F.lit(False)
     for rule in base_rules():
         base = base | rule.rejects
     cascade = order_rules(docs, base_rules() + prose_rules())
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return rows.select("doc_id", *counts, base.alias("base_failed"), keeps(cascade).alias("kept"))
+    return rows.select("doc_id", *MEASURES, base.alias("base_failed"), keeps(cascade).alias("kept"))

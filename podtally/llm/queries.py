@@ -41,7 +41,7 @@ URL_RULES = [
 BASE_SECRETS = ("assign", "access", "hex")
 
 
-DIGEST_SCHEMA = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+DIGEST_SCHEMA = "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 def _conversation_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,7 +68,8 @@ def _conversation_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format ``turns`` and read them back: sizes and digests of the turns and
     of the assistant's texts, which a model learns from, for each conversation."""
-    return format_conversations(turns).mapInPandas(_conversation_digests, DIGEST_SCHEMA)
+    formatted = format_conversations(turns).withColumn("conv_id", F.col("conv_id").cast("string"))
+    return formatted.mapInPandas(_conversation_digests, DIGEST_SCHEMA).withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

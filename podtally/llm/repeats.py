@@ -40,6 +40,8 @@ MERGED_PLACES = 20_000
 RUN_ROWS, PASSAGES_A_ROW = 200_000, 10
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 PLACE = np.uint64((1 << 28) - 1)
+#: Bytes of a text whose passages are searched for anchors at a time; fewer than there are places.
+STRETCH = 1 << 24
 RUN_SCHEMA = "bucket int, shared binary, sizes binary, tails binary, before_sizes binary, before binary, copies binary, docs binary, places binary, ends binary"
 
 
@@ -58,6 +60,13 @@ def _anchor_of_each(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The anchor's place for each passage in ``text``, and the hashes at all places."""
     if len(text) < PASSAGE:
         return np.empty(0, np.int64), np.empty(0, np.int64)
+    starts = range(0, len(text) - PASSAGE + 1, STRETCH)
+    found = [_anchors_of_stretch(text[at : at + STRETCH + PASSAGE - 1]) for at in starts]
+    places = np.concatenate([at + own for at, (own, _) in zip(starts, found)])
+    return places, np.concatenate([*(hashes[:STRETCH] for _, hashes in found[:-1]), found[-1][1]])
+
+
+def _anchors_of_stretch(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     powers, inverse = _powers(1 << (len(text) + 1).bit_length())
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum(_LETTERS[np.frombuffer(text, np.uint8)] * powers[: len(text)], out=sums[1:])
@@ -324,12 +333,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     else, in the same text or another.  Passages are judged on the texts as they
     came, as UTF-8, and never cross texts.  ``removed`` lists the longest spans
     of such bytes (``start, end``), ``kept`` has the others.  A null text is
-    empty.  Ids must not be null; a repeated row is a copy."""
+    empty, and a repeated row is a copy.  Rows without an id are told apart by
+    their texts."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
+            for doc_id, unnamed, text, spans in zip(batch["doc_id"], batch["unnamed"], batch["text"], batch["spans"]):
                 data, merged = (text or "").encode(), []
                 for span in sorted((s["start"], s["end"]) for s in (spans if spans is not None else [])):
                     if merged and span[0] <= merged[-1][1]:
@@ -338,11 +348,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                         merged.append([*span])
                 ends = [0, *(x for span in merged for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(ends[::2], ends[1::2]))
-                rows.append((doc_id, len(data), [{"start": a, "end": b} for a, b in merged], kept))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "removed", "kept"])
+                rows.append((doc_id, unnamed, len(data), [{"start": a, "end": b} for a, b in merged], kept))
+            yield pd.DataFrame(rows, columns=["doc_id", "unnamed", "n_bytes", "removed", "kept"])
 
-    texts = docs.select("doc_id", "text")
-    spans = sorted_runs(texts).groupBy("bucket").applyInPandas(_merge_bucket, "doc_id long, start int, end int")
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    texts = docs.select(key.alias("doc_id"), "text", F.col("doc_id").isNull().alias("unnamed"))
+    spans = sorted_runs(texts.drop("unnamed")).groupBy("bucket").applyInPandas(_merge_bucket, "doc_id long, start int, end int")
     by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    schema = "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary"
-    return texts.join(by_doc, "doc_id", "left").mapInPandas(cut, schema)
+    schema = "doc_id long, unnamed boolean, n_bytes long, removed array<struct<start:int,end:int>>, kept binary"
+    cut_texts = texts.join(by_doc, "doc_id", "left").mapInPandas(cut, schema)
+    return cut_texts.select(F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"), "n_bytes", "removed", "kept")

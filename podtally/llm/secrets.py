@@ -107,8 +107,11 @@ def find_secrets(text: str | None, rules: tuple[SecretRule, ...] = SECRET_RULES)
     spans = _scanner(rules).spans(data)
     if not spans or len(data) == len(text):
         return spans
-    place = lambda at: len(data[:at].decode())
-    return [(place(start), place(end), kind) for start, end, kind in spans]
+    places, chars, last = {}, 0, 0
+    for at in sorted({at for start, end, _ in spans for at in (start, end)}):
+        chars, last = chars + len(data[last:at].decode()), at
+        places[at] = chars
+    return [(places[start], places[end], kind) for start, end, kind in spans]
 
 
 def without_secrets(text: str | None) -> str | None:

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import math
 import re
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from pathlib import Path
 
 import ahocorasick
 import pandas as pd
@@ -24,7 +26,7 @@ LOOKALIKES = str.maketrans("авеікмнорстухѕјԁһԛԝαεικνορ
 DIGITS = str.maketrans("013457", "oieast")
 INVISIBLE = dict.fromkeys([0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF])
 FOLDING = LOOKALIKES | DIGITS | INVISIBLE
-EXCEPTIONS = ("clown fish", "idiot proof", "pathetic fallacy", "trash bag", "trash bin", "trash can")
+EXCEPTIONS_FILE = Path(__file__).with_name("harmless_phrases.txt")
 
 #: Labelled rows that the lexicon is learned from, at most, by label.
 TOXIC_ROWS, CLEAN_ROWS = 4_000, 16_000
@@ -41,6 +43,13 @@ def folded(text: str) -> str:
     return text
 
 
+@lru_cache(maxsize=4)
+def read_phrases(path: Path = EXCEPTIONS_FILE) -> tuple[str, ...]:
+    """The phrases of a text file, one a line; lines that begin with ``#`` are notes."""
+    lines = path.read_text(encoding="utf-8").splitlines()
+    return tuple(line.strip() for line in lines if line.strip() and not line.startswith("#"))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """``entries`` gives the weight of folded words (ending in a space) and word
@@ -48,7 +57,7 @@ class ToxicityModel:
 
     entries: tuple[tuple[str, float], ...] = ()
     threshold: float = 1.0
-    exceptions: tuple[str, ...] = field(default=EXCEPTIONS)
+    exceptions: tuple[str, ...] = field(default_factory=read_phrases)
 
     def density(self, text: str | None) -> float:
         """Weight found for each thousand characters of ``text``, counted as a hundred at least."""
@@ -64,7 +73,11 @@ class ToxicityModel:
                 excused.append((first, last))
             elif entry[-1] != " " or not text[last + 1 : last + 2].isalnum():
                 hits[first] = max(weight, hits.get(first, 0.0))
-        total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in excused))
+        total, reach, excused = 0.0, -1, deque(sorted(excused))
+        for at in sorted(hits):
+            while excused and excused[0][0] <= at:
+                reach = max(reach, excused.popleft()[1])
+            total += hits[at] if at > reach else 0
         return 1000 * total / max(len(text), 100)
 
     def score(self, text: str | None) -> float:
@@ -130,9 +143,12 @@ def _threshold(densities: list[tuple[float, int]]) -> float:
     return threshold or 1.0
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] | None = None) -> ToxicityModel:
     """Learn a lexicon and its threshold from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``).
 
+    ``exceptions`` are phrases whose words are harmless together; by default those
+    of ``EXCEPTIONS_FILE``, in English, French, German and Spanish.
+
     At most ``TOXIC_ROWS`` and ``CLEAN_ROWS`` labelled rows are used.  An entry's
     support is the number of different words before it, so that many copies of
     one text count once.  Without toxic rows the lexicon is empty."""
@@ -151,12 +167,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
         usual = max(totals[0], 1) / max(totals[0] + totals[1], 1)
         found = counts.where((F.col("toxic") > 0) & (share >= 0.9)).where(F.col("toxic") * F.log(share / usual) >= EVIDENCE)
-        model = ToxicityModel(_entries(found.collect(), *totals))
+        phrases = read_phrases() if exceptions is None else exceptions
+        model = ToxicityModel(_entries(found.collect(), *totals), exceptions=phrases)
     finally:
         words.unpersist()
     density = F.pandas_udf(lambda texts: texts.map(model.density), "double")
     rows = texts.select(density(F.col("text")).alias("density"), "toxic").collect()
-    return ToxicityModel(model.entries, _threshold([tuple(row) for row in rows]))
+    return ToxicityModel(model.entries, _threshold([tuple(row) for row in rows]), phrases)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

@@ -8,6 +8,7 @@ digit), so that a place name that contains one is left alone."""
 from __future__ import annotations
 
 from functools import lru_cache
+from pathlib import Path
 from typing import NamedTuple
 
 import ahocorasick
@@ -16,11 +17,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REJECT_WEIGHT = 2
-STRICT_TERMS = ("adult", "casino", "escort", "escorts", "porn", "viagra", "xxx")
-SOFT_TERMS = (
-    "bet", "bets", "bonus", "cheap", "dating", "farm", "free", "loan", "loans", "pills", "poker", "replica", "sex", "spam", "win"
-)
-VOCABULARY = dict.fromkeys(SOFT_TERMS, 1) | dict.fromkeys(STRICT_TERMS, REJECT_WEIGHT)
+TERMS_FILE = Path(__file__).with_name("url_terms.txt")
+
+
+@lru_cache(maxsize=4)
+def _read_terms(path: Path) -> tuple[tuple[str, int], ...]:
+    lines = [line.split() for line in path.read_text(encoding="utf-8").splitlines() if line.strip() and not line.startswith("#")]
+    weights = {"soft": 1, "strict": REJECT_WEIGHT}
+    return tuple((term, weights[kind]) for kind, *terms in lines for term in terms)
+
+
+def read_terms(path: Path = TERMS_FILE) -> dict[str, int]:
+    """The weight of each term in a text file.
+
+    A line begins with ``strict`` (one such term rejects an address) or ``soft``
+    and goes on with terms in lower case; lines that begin with ``#`` are notes."""
+    return dict(_read_terms(path))
 
 
 class UrlRule(NamedTuple):
@@ -61,12 +73,15 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)\A.*?://[^/?#]*([^?#]*)", 1)
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], vocabulary: dict[str, int] = VOCABULARY) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[UrlRule], vocabulary: dict[str, int] | None = None) -> DataFrame:
     """``page_id, host, path, rule, term_weight, verdict`` for each row of ``pages`` (``page_id, url``).
 
     Of the rules that fit, the longest decides (``rule`` names it).  Without
     one, terms anywhere in the address decide: ``block`` from a total weight of
-    ``REJECT_WEIGHT`` on.  A null or empty address has no terms and is allowed."""
+    ``REJECT_WEIGHT`` on.  ``vocabulary`` is by default that of ``TERMS_FILE``, in
+    English, French, German and Spanish.  A null or empty address has no terms and
+    is allowed."""
+    vocabulary = read_terms() if vocabulary is None else vocabulary
 
     @F.pandas_udf("int")
     def weight(urls: pd.Series) -> pd.Series:
