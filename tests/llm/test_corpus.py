@@ -190,3 +190,18 @@ def test_different_texts_with_one_id_or_none_are_documents_of_their_own(spark, s
     by_text = lambda rows: sorted(rows, key=lambda row: (row[1], row[0] or 0))
     assert by_text(map(tuple, stages["near duplicates"](spark, docs, scratch).collect())) == by_text([*clean, (7, leak)])
     assert by_text(map(tuple, stages["benchmark passages"](spark, docs, scratch).collect())) == by_text(rows[:-2])
+
+
+def test_the_pipeline_takes_empty_tables_long_texts_and_any_column(spark, scratch):
+    long_text = " ".join(f"word{i * i % 99_991}" for i in range(120_000))
+    docs = spark.createDataFrame([(1, long_text, "a"), (2, None, "b"), (3, "", "c")], "doc_id long, text string, _key string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    for name, table in {"some": docs, "none": docs.limit(0)}.items():
+        table.write.parquet(f"{scratch}/{name}/documents.parquet")
+        labels.write.parquet(f"{scratch}/{name}/labels.parquet")
+        spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/{name}/benchmark.parquet")
+    assert corpus_pipeline.without_near_copies(spark, docs, scratch).columns == docs.columns
+    assert {r._key for r in corpus_pipeline.without_near_copies(spark, docs, scratch).collect()} == {"a", "b"}  # 3 is a copy of 2: no words
+    packed = corpus_pipeline.run(spark, f"{scratch}/some").collect()
+    assert {r.doc_id for r in packed} == {1, 2} and sum(r.length for r in packed if r.doc_id == 1) > 120_000
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
