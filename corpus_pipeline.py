@@ -21,6 +21,12 @@ from podtally.sources.tables import read_table
 VOCABULARY = "byte_bpe_50k.json"
 
 
+def _free_name(docs: DataFrame) -> str:
+    """A name that no column of ``docs`` has."""
+    taken = max(map(len, docs.columns))
+    return "k" * (taken + 1)
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a lexicon learned from the labelled ones doesn't call toxic."""
     model = learn_toxicity(docs, read_table(spark, folder, "labels"))
@@ -33,18 +39,20 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     Rows without an id, or with the same one, are documents of their own if their texts differ."""
     # Null ids come last.
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), F.hash("text").alias("more"))
-    keyed = docs.withColumn("_key", key)
-    classes = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    kept = classes.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key"))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    name = _free_name(docs)
+    keyed = docs.withColumn(name, key)
+    classes = near_duplicates(keyed.select(F.col(name).alias("doc_id"), "text"))
+    kept = classes.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(name))
+    return keyed.join(kept, name, "left_semi").dropDuplicates([name]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     # Ids may be missing or stand for several texts.
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    leaks = find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
+    name = _free_name(docs)
+    keyed = docs.withColumn(name, F.xxhash64("doc_id", "text"))
+    leaks = find_leaks(keyed.select(F.col(name).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias(name)).distinct(), name, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
