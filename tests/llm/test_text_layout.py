@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import pytest
 from tokenizers import Tokenizer
@@ -56,6 +57,16 @@ def test_only_texts_without_a_stored_count_are_encoded(docs, vocabulary, scratch
     assert count_tokens(docs.limit(0), vocabulary, cache).count() == 0
 
 
+@pytest.mark.parametrize("frequent_texts", [token_counts.FREQUENT_TEXTS, 2])
+def test_a_text_with_a_third_of_all_rows_is_counted_like_others(spark, vocabulary, scratch, monkeypatch, frequent_texts):
+    monkeypatch.setattr(token_counts, "FREQUENT_TEXTS", frequent_texts)
+    texts = ["the same notice" if i % 3 else f"text number {i}" for i in range(600)]
+    rows = [*enumerate(texts), (None, "the same notice"), (None, None), (2**60 + 1, "")]
+    counts = count_tokens(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary, os.path.join(scratch, "cache"))
+    expected = Counter((i, len((t or "").encode()), len(token_ids(t or "", vocabulary))) for i, t in rows)
+    assert Counter(map(tuple, counts.collect())) == expected
+
+
 def test_packed_ids_give_back_every_document(docs, vocabulary):
     rows = pack_documents(docs, vocabulary, length=16).collect()
     assert pack_documents(docs.limit(0), vocabulary).count() == 0
