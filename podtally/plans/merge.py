@@ -8,12 +8,15 @@ any order gives the same table as one run over all events; a group rejected
 in one batch becomes a download when a later batch adds a qualifying event,
 with the earliest time over all batches.
 
-Storage is a Parquet table partitioned by day.  A merge reads only the days
-the batch touches (partition pruning), combines them with the batch, writes
-the result to a staging folder, then replaces just those day partitions
-(dynamic partition overwrite).  The staging folder is kept until the
-replacement commits and is re-applied by the next merge if a run dies in
-between, so state is never lost.
+Storage is a Parquet table partitioned by day, to which a merge appends the
+batch's groups: it writes nothing twice and reads nothing that is stored.  Rows
+of one group are combined when the table is read.  ``compact`` replaces the rows
+of given days by one per group, best once few late events still arrive for them.
+
+A merge that dies half-way may leave some of its rows; merging the batch again
+completes it.  ``compact`` keeps its result in a staging folder until the old
+rows are replaced, and the next merge or ``compact`` finishes what one has left
+undone.  One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -26,12 +29,11 @@ from pyspark.sql import functions as F
 from ..functions.keys import download_id
 from ..functions.times import utc_date
 from ..operators.agents import AgentCatalog
-from ..session import ensure_checkpoint_dir
 from ..operators.downloads import GROUP_KEY, event_groups
 from ..schemas import DOWNLOAD_COLUMNS
 
 DAY = "day"
-STATE_COLUMNS = [*GROUP_KEY, "timestamp", "accepted"]
+STATE_SCHEMA = "encoded_ip string, user_agent string, episode_id string, window_start timestamp, timestamp timestamp, accepted boolean, day string"
 
 
 class DownloadsTable:
@@ -42,7 +44,6 @@ class DownloadsTable:
         self.path = path.rstrip("/")
         self.catalog = catalog
         self.offset_seconds = offset_seconds
-        ensure_checkpoint_dir(spark)
 
     # storage helpers -----------------------------------------------------
     def _fs(self):
@@ -50,35 +51,25 @@ class DownloadsTable:
         path = jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def _exists(self, sub: str = "") -> bool:
-        fs, jvm = self._fs()
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path + sub))
-
     def _state_path(self) -> str:
         return f"{self.path}/state"
 
     def state(self) -> DataFrame | None:
-        """The stored group state, or None before the first merge."""
-        if not self._exists("/state"):
+        """One row per group of all batches, or None before the first merge."""
+        fs, jvm = self._fs()
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(self._state_path())):
             return None
-        return self.spark.read.parquet(self._state_path())
+        rows = self.spark.read.schema(STATE_SCHEMA).parquet(self._state_path())
+        return rows.groupBy(*GROUP_KEY, DAY).agg(F.min("timestamp").alias("timestamp"), F.bool_or("accepted").alias("accepted"))
 
     # merging ---------------------------------------------------------------
-    def _batch_state(self, events: DataFrame) -> DataFrame:
-        groups = self.catalog.drop_bots(event_groups(events, self.offset_seconds))
-        return groups.select(*STATE_COLUMNS).withColumn(DAY, utc_date(F.col("window_start")).cast("string"))
-
     def _replace_days(self, staged_path: str) -> None:
-        staged = self.spark.read.parquet(staged_path)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.write.mode("overwrite").partitionBy(DAY).parquet(self._state_path())
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        staged = self.spark.read.schema(STATE_SCHEMA).parquet(staged_path)
+        replacing = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replacing.partitionBy(DAY).parquet(self._state_path())
 
     def _recover(self) -> None:
-        """Re-apply staged merges whose replacement may not have committed."""
+        """Replace the days of staged results that may not have got there."""
         fs, jvm = self._fs()
         staging = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_staging")
         if not fs.exists(staging):
@@ -92,23 +83,21 @@ class DownloadsTable:
                 fs.create(applied, True).close()
 
     def merge(self, events: DataFrame) -> None:
-        """Upsert one batch of prepared events (times as instants)."""
+        """Add one batch of prepared events (times as instants)."""
         self._recover()
-        batch = self._batch_state(events).checkpoint()
-        days = [r[0] for r in batch.select(DAY).distinct().collect()]
-        if not days:
+        groups = self.catalog.drop_bots(event_groups(events, self.offset_seconds))
+        batch = groups.select(*GROUP_KEY, "timestamp", "accepted", utc_date(F.col("window_start")).cast("string").alias(DAY))
+        batch.write.mode("append").partitionBy(DAY).parquet(self._state_path())
+
+    def compact(self, days: list[str]) -> None:
+        """Keep one row per group of ``days``, UTC dates such as ``2019-07-22``."""
+        self._recover()
+        state = self.state()
+        if state is None:
             return
-        current = self.state()
-        if current is None:
-            combined = batch
-        else:
-            combined = current.where(F.col(DAY).isin(days)).select(*STATE_COLUMNS, DAY).unionByName(batch)
-        merged = combined.groupBy(*GROUP_KEY, DAY).agg(
-            F.min("timestamp").alias("timestamp"), F.bool_or("accepted").alias("accepted")
-        )
         fs, jvm = self._fs()
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        merged.write.partitionBy(DAY).parquet(staged)
+        state.where(F.col(DAY).isin(days)).write.partitionBy(DAY).parquet(staged)
         fs.create(jvm.org.apache.hadoop.fs.Path(staged, "_READY"), True).close()
         self._replace_days(staged)
         fs.delete(jvm.org.apache.hadoop.fs.Path(staged), True)
