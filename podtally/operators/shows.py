@@ -37,6 +37,38 @@ def show_audience_overlap(downloads: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "show_a").join(side("b"), "show_b").select("show_a", "show_b", "listeners_a", "listeners_b", "shared")
 
 
+def related_shows(downloads: DataFrame, most: int = 10, doubt: int = 10) -> DataFrame:
+    """``show, rank, related_show, score``: up to ``most`` shows that the listeners of
+    a show are likely to enjoy, best first, ties in text order.
+
+    The score is the cosine between two audiences, with ``doubt`` added to its
+    denominator, so that a few common listeners of small shows say little."""
+    pairs = show_audience_overlap(downloads)
+    size = F.sqrt(F.col("listeners_a").cast("double") * F.col("listeners_b"))
+    scored = pairs.withColumn("score", F.col("shared") / (size + doubt))
+    way = lambda a, b: F.struct(F.col(a).alias("show"), F.col(b).alias("related_show"))
+    both = F.array(way("show_a", "show_b"), way("show_b", "show_a"))
+    best = Window.partitionBy("show").orderBy(F.desc("score"), "related_show")
+    ranked = scored.select(F.inline(both), "score").withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= most).select("show", "rank", "related_show", "score")
+
+
+def download_delay_quantiles(downloads: DataFrame) -> DataFrame:
+    """``show, downloads, median_hours, p90_hours``: how long after an episode's
+    launch its downloads come, in clock hours since that of its first download.
+
+    Downloads are counted by episode and hour first; the exact quantiles then take
+    one row per episode and hour, however popular the show is.  Variants of an
+    episode are one.  Quantiles between two delays are interpolated."""
+    hour = F.floor(F.unix_seconds("timestamp") / 3600)
+    hourly = downloads.groupBy(show_and_episode(F.col("episode_id")).alias("title"), hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    delay = F.col("hour") - F.min("hour").over(Window.partitionBy("title"))
+    delays = hourly.where("title.show is not null").select("title.show", "n", delay.alias("delay"))
+    return delays.groupBy("show").agg(
+        F.sum("n").alias("downloads"), F.percentile("delay", 0.5, F.col("n")).alias("median_hours"), F.percentile("delay", 0.9, F.col("n")).alias("p90_hours")
+    )
+
+
 def episode_launch_curve(downloads: DataFrame) -> DataFrame:
     """``episode_id, day_number, downloads, cumulative``: an episode's downloads
     by days since the day of its first one.  Days without downloads have no row."""

@@ -403,6 +403,22 @@ SELECT a.title AS show_a, b.title AS show_b,
 FROM s a JOIN s b ON a.encoded_ip = b.encoded_ip AND a.user_agent = b.user_agent AND a.title < b.title
 GROUP BY ALL"""
 
+RELATED_SHOWS = f"""
+WITH o AS ({SHOW_AUDIENCE_OVERLAP}),
+b AS (SELECT show_a AS "show", show_b AS related_show, shared / (sqrt(CAST(listeners_a AS DOUBLE) * listeners_b) + 10) AS score FROM o
+      UNION ALL SELECT show_b, show_a, shared / (sqrt(CAST(listeners_a AS DOUBLE) * listeners_b) + 10) FROM o)
+SELECT "show", row_number() OVER (PARTITION BY "show" ORDER BY score DESC, related_show) AS rank, related_show, score
+FROM b QUALIFY rank <= 10"""
+
+DOWNLOAD_DELAY_QUANTILES = _GROUPS + """,
+p AS (SELECT date_trunc('hour', timestamp) AS hour, split_part(episode_id, '?', 1) AS plain FROM dl),
+e AS (SELECT hour, CASE WHEN contains(plain, '/') THEN string_split(plain, '/')[-2:]
+                        WHEN regexp_full_match(plain, 'ep-.+-[0-9]+') THEN regexp_extract_all(plain, '^ep-(.+)-[0-9]+$', 1) || [string_split(plain, '-')[-1]] END AS title
+      FROM p),
+d AS (SELECT title[1] AS "show", date_diff('hour', min(hour) OVER (PARTITION BY title), hour) AS delay FROM e WHERE title IS NOT NULL)
+SELECT "show", count(*) AS downloads, quantile_cont(delay, 0.5) AS median_hours, quantile_cont(delay, 0.9) AS p90_hours
+FROM d GROUP BY ALL"""
+
 RECONCILE_DOWNLOAD_FILES = """
 WITH f AS (
   SELECT DISTINCT side, id, timezone('UTC', try_cast(timestamp AS TIMESTAMPTZ)) AS timestamp, encoded_ip, user_agent, episode_id, app
@@ -564,6 +580,8 @@ def oracle_queries() -> dict[str, str]:
         "episode_launch_curve": EPISODE_LAUNCH_CURVE,
         "handoff_double_counts": HANDOFF_DOUBLE_COUNTS,
         "show_audience_overlap": SHOW_AUDIENCE_OVERLAP,
+        "related_shows": RELATED_SHOWS,
+        "download_delay_quantiles": DOWNLOAD_DELAY_QUANTILES,
         "reconcile_download_files": RECONCILE_DOWNLOAD_FILES,
         "listening_sessions": LISTENING_SESSIONS,
         "fixed_and_rolling_days": FIXED_AND_ROLLING_DAYS,

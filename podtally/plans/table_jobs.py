@@ -115,6 +115,16 @@ def show_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return sh.show_audience_overlap(_downloads(spark, folder))
 
 
+def related_shows(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten shows that each show's listeners are most likely to enjoy."""
+    return sh.related_shows(_downloads(spark, folder))
+
+
+def download_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per show, the median and 90th percentile of hours from launch to download."""
+    return sh.download_delay_quantiles(_downloads(spark, folder))
+
+
 def episode_launch_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative downloads of each episode by days since its first one."""
     return sh.episode_launch_curve(_downloads(spark, folder))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from podtally.functions.keys import show_and_episode
 from podtally.operators.downloads import downloads
 from podtally.operators.reconcile import reconcile_downloads
-from podtally.operators.shows import downloads_by_show, episode_launch_curve, handoff_double_counts, show_audience_overlap
+from podtally.operators.shows import (
+    download_delay_quantiles, downloads_by_show, episode_launch_curve, handoff_double_counts, related_shows, show_audience_overlap,
+)
 from podtally.sources import catalogs
 from podtally.sources.exchange import read_exchange_events, read_show_events, write_show_events
 from podtally.streaming.download_stream import download_stream, exchange_event_stream, rejected_group_stream, start_download_stream
@@ -54,6 +56,24 @@ def test_audiences_that_overlap(spark):
     assert {tuple(r) for r in got} == {("x", "y", 32, 31, 30), ("x", "z", 32, 1, 1)}
 
 
+def test_related_shows_share_most_of_their_audience(spark):
+    audiences = {"x": range(40), "y": range(30), "big": range(400), "one": [0], "alone": [999]}
+    rows = [(f"ip{i}", PLAYER, utc(1, 9), f"ep-{show}-1") for show, ips in audiences.items() for i in ips]
+    got = related_shows(downloads(requests(spark, *rows), catalog(spark)), most=2).collect()
+    assert {(r.show, r["rank"], r.related_show) for r in got} == {
+        ("x", 1, "y"), ("x", 2, "big"), ("y", 1, "x"), ("y", 2, "big"), ("big", 1, "x"), ("big", 2, "y"), ("one", 1, "y"), ("one", 2, "x"),
+    }
+    assert {r.score for r in got if r.show == "x" and r.related_show == "y"} == {30 / (1200 ** 0.5 + 10)}
+
+
+def test_delays_count_from_the_first_download_of_any_variant(spark):
+    rows = [("a", PLAYER, utc(1, 9, 59), "ep-x-1"), ("b", PLAYER, utc(1, 10, 1), "ep-x-1?v=2"), ("c", PLAYER, utc(1, 14), "ep-x-1")]
+    rows += [("a", PLAYER, utc(5, 9), "ep-x-2"), ("a", PLAYER, utc(5, 9), "ep-y-1"), ("a", PLAYER, utc(5, 9), "odd")]
+    got = download_delay_quantiles(downloads(requests(spark, *rows), catalog(spark))).collect()
+    # The delays of x are 0, 0, 1 and 5 hours.
+    assert {r.show: (r.downloads, r.median_hours, round(r.p90_hours, 6)) for r in got} == {"x": (4, 0.5, 3.8), "y": (1, 0.0, 0.0)}
+
+
 def test_launch_curve_counts_days_without_downloads(spark):
     rows = [("a", PLAYER, utc(1, 23), "e"), ("b", PLAYER, utc(1, 9), "e"), ("a", PLAYER, utc(4, 0), "e"), ("a", PLAYER, utc(9, 0), "f")]
     got = episode_launch_curve(downloads(requests(spark, *rows), catalog(spark))).collect()
