@@ -353,7 +353,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     key = F.coalesce("doc_id", F.xxhash64("text"))
     texts = docs.select(key.alias("doc_id"), "text", F.col("doc_id").isNull().alias("unnamed"))
-    spans = sorted_runs(texts.drop("unnamed")).groupBy("bucket").applyInPandas(_merge_bucket, "doc_id long, start int, end int")
+    # Both joins take the same columns, so Spark shuffles the texts once.
+    spans = sorted_runs(texts).groupBy("bucket").applyInPandas(_merge_bucket, "doc_id long, start int, end int")
     by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     schema = "doc_id long, unnamed boolean, n_bytes long, removed array<struct<start:int,end:int>>, kept binary"
     cut_texts = texts.join(by_doc, "doc_id", "left").mapInPandas(cut, schema)

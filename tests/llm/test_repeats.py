@@ -69,3 +69,17 @@ def test_a_common_line_in_different_texts_is_spread_over_buckets(spark, monkeypa
     assert max(sizes) < 3 * sum(sizes) / len(sizes)
     want = expected([text.encode() for text in texts])
     assert {r.doc_id: bytes(r.kept) for r in remove_repeats(docs).collect()} == dict(enumerate(want))
+
+
+def test_texts_are_shuffled_once_for_both_joins(spark, capsys):
+    docs = spark.createDataFrame([(1, "a"), (None, "b")], "doc_id long, text string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        remove_repeats(docs).explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert any("ReusedExchange" in line and "text#" in line for line in capsys.readouterr().out.splitlines())
